@@ -12,17 +12,19 @@ checkpoint rather than from a half-written table.
 from __future__ import annotations
 
 import functools
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str, partition_name: str) -> bool:
+    """Whether the table holds any partition yet (dynamic overwrites leave no root marker)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    if not fs.exists(hpath):
+        return False
+    return any(s.getPath().getName().startswith(f"{partition_name}=") for s in fs.listStatus(hpath))
 
 
 def upsert(
@@ -31,7 +33,7 @@ def upsert(
     """Write ``new_rows`` into the keyed table at ``path``, replacing equal keys."""
     spark = new_rows.sparkSession
     new = new_rows.withColumn(partition_name, partition_value)
-    if _exists(spark, path):
+    if _exists(spark, path, partition_name):
         stored = spark.read.parquet(path)
         touched = new.select(partition_name).distinct()
         stored = stored.join(touched, partition_name, "left_semi")
