@@ -152,3 +152,23 @@ def _archive_sql(as_of: str | None, hourly: bool) -> str:
 
 TRADE_SEARCH_ARCHIVE_SQL = _archive_sql(S.default_as_of("search_request_second"), hourly=False)
 TRADE_SEARCH_ARCHIVE_HOURLY_SQL = _archive_sql(None, hourly=True)
+
+
+def _typed(sql: str) -> str:
+    """The archive table's column types over a rollup statement."""
+    return (
+        "SELECT * REPLACE (CASE WHEN regexp_full_match(arrival_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+        f"THEN try_strptime(arrival_date, '%Y-%m-%d')::DATE END AS arrival_date) FROM ({sql})"
+    )
+
+
+_KEY = ", ".join(ARCHIVE_KEY)
+TRADE_SEARCH_ARCHIVE_RUN_SQL = _typed(TRADE_SEARCH_ARCHIVE_SQL)
+STREAM_ARCHIVE_REFRESH_SQL = _typed(_archive_sql(None, hourly=False))
+_LATER = _typed(TRADE_SEARCH_ARCHIVE_SQL)
+_EARLIER = _typed(_archive_sql(f"({S.default_as_of('search_request_second')} - 150)", hourly=False))
+ARCHIVE_UPSERT_SQL = f"""
+    SELECT * FROM ({_EARLIER})
+    UNION ALL
+    SELECT * FROM ({_LATER}) l WHERE NOT EXISTS (
+      SELECT 1 FROM ({_EARLIER}) e WHERE {" AND ".join(f"e.{k} IS NOT DISTINCT FROM l.{k}" for k in ARCHIVE_KEY)})"""

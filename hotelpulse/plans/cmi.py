@@ -93,22 +93,26 @@ def _batch_sql() -> str:
 _CMI = _cmi_sql()
 ENRICH_CMI_BATCH_SQL = _batch_sql()
 CMI_REQUEST_COUNT_SQL = f"""
-    SELECT time, coalesce(login, 'stub'), coalesce(property_code, 'stub'), cmi_query_type, count(*)
+    SELECT time, coalesce(login, 'stub') AS login, coalesce(property_code, 'stub') AS property_code,
+           cmi_query_type, count(*) AS cmi_count
     FROM ({_CMI}) WHERE time IS NOT NULL GROUP BY time, login, property_code, cmi_query_type"""
 CMI_SUCCESS_COUNT_SQL = f"""
-    SELECT coalesce(login, 'stub'), coalesce(property_code, 'stub'), cmi_query_type, count(*)
+    SELECT coalesce(login, 'stub') AS login, coalesce(property_code, 'stub') AS property_code, cmi_query_type,
+           count(*) AS cmi_success_count
     FROM ({_CMI}) WHERE success IS NOT NULL GROUP BY login, property_code, cmi_query_type"""
 CMI_RESPONSE_TIME_SQL = f"""
-    SELECT coalesce(login, 'stub'), coalesce(property_code, 'stub'), cmi_query_type,
-           min(response_time_ms), max(response_time_ms), quantile_disc(response_time_ms, 0.5)::DOUBLE
+    SELECT coalesce(login, 'stub') AS login, coalesce(property_code, 'stub') AS property_code, cmi_query_type,
+           min(response_time_ms) AS min_response_time_ms, max(response_time_ms) AS max_response_time_ms,
+           quantile_disc(response_time_ms, 0.5)::DOUBLE AS perc_response_time_ms
     FROM ({_CMI}) GROUP BY login, property_code, cmi_query_type"""
 CMI_BATCH_REQUEST_COUNT_SQL = f"""
-    SELECT time, login, property_code, cmi_query_type, count(*)
+    SELECT time, login, property_code, cmi_query_type, count(*) AS cmi_count
     FROM ({ENRICH_CMI_BATCH_SQL}) WHERE time IS NOT NULL GROUP BY time, login, property_code, cmi_query_type"""
 CMI_BATCH_SUCCESS_COUNT_SQL = f"""
-    SELECT login, property_code, cmi_query_type, count(*)
+    SELECT login, property_code, cmi_query_type, count(*) AS cmi_success_count
     FROM ({ENRICH_CMI_BATCH_SQL}) WHERE success IS NOT NULL GROUP BY login, property_code, cmi_query_type"""
 CMI_BATCH_RESPONSE_TIME_SQL = f"""
-    SELECT login, property_code, cmi_query_type, min(total_processing_time_ms),
-           max(total_processing_time_ms), quantile_disc(processing_time_ms, 0.5)::DOUBLE
+    SELECT login, property_code, cmi_query_type, min(total_processing_time_ms) AS min_response_time_ms,
+           max(total_processing_time_ms) AS max_response_time_ms,
+           quantile_disc(processing_time_ms, 0.5)::DOUBLE AS perc_response_time_ms
     FROM ({ENRICH_CMI_BATCH_SQL}) GROUP BY login, property_code, cmi_query_type"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,16 +15,20 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs that persist tables, stream checkpoints or sink output put them under
     this folder, so they survive the loss of any executor.  The setting is read
-    from the session; there is deliberately no machine-local fallback.
+    from the session.  Only a local-mode session without the setting gets a
+    fresh temporary folder; on a cluster the setting is required.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
-            "before running jobs that write tables or checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
+                "before running jobs that write tables or checkpoints"
+            )
+        path = tempfile.mkdtemp(prefix="hotelpulse-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
