@@ -24,14 +24,25 @@ TRADE_COLUMNS = [
 ]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+_SIZE_CHECKS: dict[tuple[str, str], bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, name: str | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned unchanged and Spark plans a shuffle
     join (adaptive execution may still pick a broadcast from runtime sizes).
+    With ``name`` the check runs once per application and table, since
+    dimensions grow with accounts, not with traffic.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, name) if name else None
+    if key is not None and key in _SIZE_CHECKS:
+        small = _SIZE_CHECKS[key]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 @dataclass(frozen=True)
@@ -49,7 +60,16 @@ def load_dimensions(spark: SparkSession, tables: str, trade: DataFrame | None =
     """
     brand = read_table(spark, tables, "brand").select("brand_id", "brand_name")
     channel = read_table(spark, tables, "sales_channel").select("sales_channel_id", "sales_channel")
+    trade_given = trade is not None
     if trade is None:
         trade = read_table(spark, tables, "trade")
     trade = trade.select("trade_id", "trade_name", "trade_group", "trade_parent_group")
-    return Dimensions(bounded_broadcast(brand), bounded_broadcast(channel), bounded_broadcast(trade))
+    if trade_given:
+        trade_checked = bounded_broadcast(trade)
+    else:
+        trade_checked = bounded_broadcast(trade, name=f"{tables}/trade")
+    return Dimensions(
+        bounded_broadcast(brand, name=f"{tables}/brand"),
+        bounded_broadcast(channel, name=f"{tables}/sales_channel"),
+        trade_checked,
+    )
