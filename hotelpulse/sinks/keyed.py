@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -27,12 +27,23 @@ def _exists(spark: SparkSession, path: str, partition_name: str) -> bool:
     return any(s.getPath().getName().startswith(f"{partition_name}=") for s in fs.listStatus(hpath))
 
 
+def one_row_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key within a write, deterministically (smallest other values first).
+
+    Rows of one write can share a key when a conversion to the table's column
+    types maps different values to one (e.g. two unreadable dates to NULL).
+    """
+    others = [c for c in rows.columns if c not in key]
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in others])
+    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+
+
 def upsert(
     new_rows: DataFrame, path: str, key: list[str], partition_name: str, partition_value: Column
 ) -> None:
     """Write ``new_rows`` into the keyed table at ``path``, replacing equal keys."""
     spark = new_rows.sparkSession
-    new = new_rows.withColumn(partition_name, partition_value)
+    new = one_row_per_key(new_rows, key).withColumn(partition_name, partition_value)
     if _exists(spark, path, partition_name):
         stored = spark.read.parquet(path)
         touched = new.select(partition_name).distinct()
