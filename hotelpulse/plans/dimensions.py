@@ -63,3 +63,11 @@ TRADE_DIMENSION_DEDUP_SQL = """
         trade_name ASC NULLS FIRST, trade_group ASC NULLS FIRST,
         trade_parent_group ASC NULLS FIRST, booking_country ASC NULLS FIRST,
         selling_country ASC NULLS FIRST) = 1"""
+
+# Empty text and NULL both travel as an empty CSV field, so both read back as NULL.
+CSV_DIMENSION_SCAN_SQL = """
+    SELECT trade_id, nullif(trade_name, '') AS trade_name, nullif(trade_group, '') AS trade_group,
+           nullif(trade_parent_group, '') AS trade_parent_group, booking_country_id,
+           nullif(booking_country, '') AS booking_country, selling_country_id,
+           nullif(selling_country, '') AS selling_country
+    FROM trade"""

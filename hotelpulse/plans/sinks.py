@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotelpulse.operators.metrics import K7
-from hotelpulse.plans.requests import book_request_count, resolve_as_of
+from hotelpulse.plans import sqltext as S
+from hotelpulse.plans.requests import BOOK_REQUEST_COUNT_SQL, book_request_count, resolve_as_of
 from hotelpulse.session import run_dir
 from hotelpulse.sinks import keyed
 
@@ -50,3 +51,29 @@ def count_table_sink(spark: SparkSession, tables: str, as_of=None, table: str |
     for when in (as_of, as_of + 300):
         write_counts(book_request_count(spark, tables, when), table)
     return keyed.read_keyed(spark, table, COUNT_TABLE_PARTITION)
+
+
+# -- the same results in SQL ------------------------------------------------
+
+def _counts_sql(as_of: str) -> str:
+    return BOOK_REQUEST_COUNT_SQL.replace(S.default_as_of("book_request_second"), as_of)
+
+
+def _sql() -> tuple[str, str]:
+    as_of = S.default_as_of("book_request_second")
+    first, second = _counts_sql(as_of), _counts_sql(f"({as_of} + 300)")
+    key = ["time", "brand_name", "sales_channel", "trade_group", "trade_name", "trade_parent_group",
+           "xml_booking_login"]
+    same = " AND ".join(f"f.{k} IS NOT DISTINCT FROM s.{k}" for k in key)
+    table = f"""
+    SELECT * FROM ({second})
+    UNION ALL
+    SELECT * FROM ({first}) f WHERE NOT EXISTS (SELECT 1 FROM ({second}) s WHERE {same})"""
+    lines = f"""
+    SELECT concat_ws(',', book_count::VARCHAR, strftime(time, '%Y-%m-%d %H:%M:%S'), brand_name, sales_channel,
+                     trade_group, trade_name, trade_parent_group, xml_booking_login) AS value
+    FROM ({first})"""
+    return table, lines
+
+
+COUNT_TABLE_SINK_SQL, TEXT_FILE_SINK_SQL = _sql()

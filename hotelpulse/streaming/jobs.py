@@ -173,3 +173,6 @@ def stream_archive_refresh(spark: SparkSession, tables: str, archive: str | None
     )
     run(writer, checkpoint)
     return read_archive(spark, archive)
+
+
+PARQUET_APPEND_SINK_SQL = "SELECT query_uuid, xml_booking_login FROM query_proxy_request_second"

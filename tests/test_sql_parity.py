@@ -7,7 +7,8 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
-from hotelpulse.plans import archive, backfill, cmi, dimensions, requests, suppliers, tables
+from hotelpulse.plans import archive, backfill, cmi, dimensions, requests, sinks, suppliers, tables
+from hotelpulse.streaming import jobs
 from hotelpulse.plans import sqltext as S
 
 # 2026-11-02 02:40:00 UTC: the lagged slice covers a traffic burst and two windows.
@@ -51,6 +52,10 @@ WHOLE_HISTORY = {
     "request_metrics_backfill": backfill,
     "book_outer_outcomes": backfill,
     "book_outer_response_time": backfill,
+    "csv_dimension_scan": dimensions,
+    "parquet_append_sink": jobs,
+    "text_file_sink": sinks,
+    "count_table_sink": sinks,
 }
 
 
