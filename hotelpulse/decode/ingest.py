@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from hotelpulse.decode import codec
 from hotelpulse.decode.messages import QUEUES, struct_type
+from hotelpulse.functions.labels import normalize_rooms
 from hotelpulse.functions.time import epoch_second
 from hotelpulse.sources.tables import latest_rows, read_table
 
@@ -44,6 +45,8 @@ def stored_rows(decoded: DataFrame, queue: str) -> DataFrame:
     message = QUEUES[queue][0]
     fields = [f.name for f in struct_type(message).fields]
     ok = decoded.where(F.col("decoded") & F.col("query_second").isNotNull())
+    if "rooms" in fields and message in ("BookRequest", "PreBookRequest"):
+        ok = ok.withColumn("rooms", normalize_rooms("rooms"))
     return ok.select("query_second", *fields, "ingest_seq")
 
 

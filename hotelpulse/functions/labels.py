@@ -47,3 +47,42 @@ def fill_null_text(df: DataFrame, columns: list[str], label: str) -> DataFrame:
     """
     present = [c for c in columns if c in df.columns]
     return df.na.fill(label, subset=present) if present else df
+
+
+def error_flag(c: str | Column) -> Column:
+    """0 when the error text is NULL, else 1 (an empty text counts as an error)."""
+    text = F.col(c) if isinstance(c, str) else c
+    return F.when(text.isNull(), F.lit(0)).otherwise(F.lit(1))
+
+
+#: Booked-room fields in message order, with their defaults for absent values.
+BOOKED_ROOM_DEFAULTS = [
+    ("adults", 0), ("children", 0), ("child_ages", None), ("meal_basis_id", 0), ("booking_token", ""),
+    ("property_room_type_id", 0), ("price_diff", ""), ("room_count", 0), ("pre_booking_token", ""),
+]
+
+
+def normalize_rooms(rooms: str | Column) -> Column:
+    """Booked rooms as complete 9-field structs in order, absent values given their defaults.
+
+    Child ages keep their order; a NULL list becomes empty.  A NULL rooms list
+    becomes an empty one.
+    """
+    arr = F.col(rooms) if isinstance(rooms, str) else rooms
+
+    def fill(r):
+        fields = []
+        for name, default in BOOKED_ROOM_DEFAULTS:
+            value = r[name]
+            if default is None:
+                value = F.coalesce(value, F.array().cast("array<int>"))
+            else:
+                value = F.coalesce(value, F.lit(default))
+            fields.append(value.alias(name))
+        return F.struct(*fields)
+
+    empty = F.array().cast(
+        "array<struct<adults:int,children:int,child_ages:array<int>,meal_basis_id:int,booking_token:string,"
+        "property_room_type_id:int,price_diff:string,room_count:int,pre_booking_token:string>>"
+    )
+    return F.coalesce(F.transform(arr, fill), empty)

@@ -46,6 +46,11 @@ def elapsed_ms(start: str | Column, end: str | Column) -> Column:
     return F.floor(micros / F.lit(1000)).cast("bigint")
 
 
+def elapsed(start: str | Column, end: str | Column, unit: str = "MILLISECOND") -> Column:
+    """Whole ``unit``s (e.g. ``MILLISECOND``, ``SECOND``, ``MINUTE``) from start to end text."""
+    return F.timestamp_diff(unit, parse_event_time(start), parse_event_time(end))
+
+
 def window_end(ts: Column, seconds: int) -> Column:
     """End of the epoch-aligned tumbling window of ``seconds`` holding ``ts``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotelpulse.functions.labels import fill_null_text
+from hotelpulse.functions.labels import error_flag, fill_null_text
 from hotelpulse.functions.time import latency_seconds
 from hotelpulse.operators.enrich import LABELS
 
@@ -94,7 +94,8 @@ def supplier_search_stats(joined: DataFrame, corrected: bool = False) -> DataFra
     else:
         latency = latency_seconds("start_utc_timestamp", "end_utc_timestamp")
         success = F.count("success")
-        errors = F.count(F.lit(1))
+        # The flag is 0 or 1, never NULL, so counting it counts every row.
+        errors = F.count(error_flag("error_message"))
     df = joined.withColumn("_latency", latency)
     out = df.groupBy(*K_SUPPLIER_SEARCH).agg(
         F.count(F.lit(1)).alias("client_search_number"),

@@ -77,3 +77,33 @@ def test_null_labels_filled_after_grouping_stay_apart(spark):
     df = spark.createDataFrame([(None, 1), ("stub", 1)], "label string, n int")
     grouped = fill_null_text(df.groupBy("label").agg(F.sum("n").alias("n")), ["label"], "stub")
     assert sorted(tuple(r) for r in grouped.collect()) == [("stub", 1), ("stub", 1)]
+
+
+def test_elapsed_in_units(spark):
+    from hotelpulse.functions import elapsed
+
+    df = spark.createDataFrame([("2026-11-02 00:00:00.5", "2026-11-02 00:01:01.4")], "a string, b string")
+    row = df.select(elapsed("a", "b"), elapsed("a", "b", "SECOND"), elapsed("a", "b", "MINUTE")).first()
+    assert tuple(row) == (60900, 60, 1)
+
+
+def test_error_flag(spark):
+    from hotelpulse.functions import error_flag
+
+    df = spark.createDataFrame([(None,), ("",), ("boom",)], "e string")
+    assert [r[0] for r in df.select(error_flag("e")).collect()] == [0, 1, 1]
+
+
+def test_normalize_rooms_fills_defaults_and_keeps_order(spark):
+    from hotelpulse.functions import normalize_rooms
+
+    room_type = (
+        "array<struct<adults:int,children:int,child_ages:array<int>,meal_basis_id:int,booking_token:string,"
+        "property_room_type_id:int,price_diff:string,room_count:int,pre_booking_token:string>>"
+    )
+    rooms = [(2, None, [10, 5], 3, None, 101, None, None, "t"), (1, 1, None, None, "b", None, "n/a", 1, None)]
+    df = spark.createDataFrame([(rooms,), (None,)], f"rooms {room_type}").select(normalize_rooms("rooms").alias("r"))
+    first, second = [row.r for row in df.collect()]
+    assert [(x.adults, x.children, x.child_ages, x.price_diff, x.room_count) for x in first] == [
+        (2, 0, [10, 5], "", 0), (1, 1, [], "n/a", 1)]
+    assert second == []
