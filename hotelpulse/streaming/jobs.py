@@ -61,7 +61,8 @@ def union_proxy_streams(spark: SparkSession, tables: str, readers: int = 3,
 
 
 def stream_late_data(spark: SparkSession, tables: str, delay: str = "5 minutes",
-                     out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                     out: str | None = None, checkpoint: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-minute search counts with an event-time allowance of ``delay``, emitted once per window.
 
     Append mode with a watermark: a window is written when the watermark
@@ -69,7 +70,7 @@ def stream_late_data(spark: SparkSession, tables: str, delay: str = "5 minutes",
     may be left out.
     """
     out, checkpoint = _dirs(spark, "late_data", out, checkpoint)
-    searches = stream_named(spark, tables, "search_request_second").select(
+    searches = stream_named(spark, tables, "search_request_second", max_files_per_trigger).select(
         parse_event_time("request_info.start_utc_timestamp").alias("event_time")
     )
     counts = (
@@ -157,13 +158,13 @@ def refresh_archive_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     )
 
 
-def stream_archive_refresh(spark: SparkSession, tables: str, archive: str | None = None,
-                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the search archive current as searches stream in; return the archive afterwards."""
-    root = run_dir(spark, "archive_refresh")
-    archive = archive or f"{root}/archive"
-    checkpoint = checkpoint or f"{root}/checkpoint"
-    state = f"{root}/searches"
+def refresh_archive(spark: SparkSession, tables: str, archive: str, checkpoint: str, state: str,
+                    max_files_per_trigger: int | None = None, processing_time: str | None = None) -> None:
+    """Run the archive refresh stream (drain and stop by default).
+
+    ``state`` keeps the searches seen so far, one folder per batch; it belongs
+    with the checkpoint and must be reused on restart.
+    """
     proxy = current_table(spark, tables, "query_proxy_request_second", PROXY_COLUMNS)
     searches = stream_named(spark, tables, "search_request_second", max_files_per_trigger).select(
         "query_second", "query_uuid", *SEARCH_COLUMNS, "ingest_seq"
@@ -171,7 +172,16 @@ def stream_archive_refresh(spark: SparkSession, tables: str, archive: str | None
     writer = searches.writeStream.foreachBatch(
         lambda df, bid: refresh_archive_batch(spark, df, bid, state, archive, proxy)
     )
-    run(writer, checkpoint)
+    run(writer, checkpoint, processing_time)
+
+
+def stream_archive_refresh(spark: SparkSession, tables: str, archive: str | None = None,
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the search archive current as searches stream in; return the archive afterwards."""
+    root = run_dir(spark, "archive_refresh")
+    archive = archive or f"{root}/archive"
+    checkpoint = checkpoint or f"{root}/checkpoint"
+    refresh_archive(spark, tables, archive, checkpoint, f"{root}/searches", max_files_per_trigger)
     return read_archive(spark, archive)
 
 

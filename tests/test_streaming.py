@@ -73,3 +73,56 @@ def test_message_scan_and_proxy_readers_keep_every_envelope(spark, sf01):
     merged = rows_of_spark(jobs.union_proxy_streams(spark, sf01).select("ingest_seq"))
     assert_same_rows(merged, rows_of_sql(
         con, "SELECT ingest_seq FROM message_envelopes WHERE queue = 'QueryProxyRequest'"))
+
+
+def _split_table(sf01: str, name: str, parts: int) -> tuple[str, list[str]]:
+    """A table cut into ``parts`` files by ingest_seq; the first is placed, the rest held back."""
+    root = tempfile.mkdtemp(prefix="hotelpulse-stream-")
+    table = pq.read_table(os.path.join(sf01, f"{name}.parquet"))
+    seqs = sorted(set(table["ingest_seq"].to_pylist()))
+    bounds = [seqs[len(seqs) * i // parts] for i in range(parts)] + [seqs[-1] + 1]
+    folder = os.path.join(root, "tables", f"{name}.parquet")
+    os.makedirs(folder)
+    held = []
+    for i in range(parts):
+        piece = table.filter(pc.and_(pc.greater_equal(table["ingest_seq"], bounds[i]),
+                                     pc.less(table["ingest_seq"], bounds[i + 1])))
+        path = os.path.join(folder if i == 0 else root, f"part-{i:03d}.parquet")
+        pq.write_table(piece, path)
+        if i:
+            held.append(path)
+    return os.path.join(root, "tables"), held
+
+
+def test_archive_refresh_restarted_over_several_batches_equals_batch(spark, sf01):
+    tables_dir, held = _split_table(sf01, "search_request_second", 3)
+    # Proxy rows are a table beside the stream.
+    os.symlink(os.path.join(sf01, "query_proxy_request_second.parquet"),
+               os.path.join(tables_dir, "query_proxy_request_second.parquet"))
+    root = tempfile.mkdtemp(prefix="hotelpulse-refresh-")
+    out, checkpoint = os.path.join(root, "archive"), os.path.join(root, "checkpoint")
+    state = os.path.join(root, "searches")
+    jobs.refresh_archive(spark, tables_dir, out, checkpoint, state, max_files_per_trigger=1)
+    for path in held:
+        os.replace(path, os.path.join(tables_dir, "search_request_second.parquet", os.path.basename(path)))
+        jobs.refresh_archive(spark, tables_dir, out, checkpoint, state, max_files_per_trigger=1)
+    got = rows_of_spark(archive.read_archive(spark, out))
+    assert_same_rows(got, rows_of_sql(duck(sf01), archive.STREAM_ARCHIVE_REFRESH_SQL))
+
+
+def test_late_rows_beyond_the_allowance_may_drop_but_counts_stay_bounded(spark, sf01):
+    tables_dir, held = _split_table(sf01, "search_request_second", 4)
+    for path in held:
+        os.replace(path, os.path.join(tables_dir, "search_request_second.parquet", os.path.basename(path)))
+    root = tempfile.mkdtemp(prefix="hotelpulse-late-")
+    got = {r.time: r.search_count for r in jobs.stream_late_data(
+        spark, tables_dir, out=os.path.join(root, "out"), checkpoint=os.path.join(root, "cp"),
+        max_files_per_trigger=1).collect()}
+    con = duck(sf01)
+    window = ("make_timestamp((epoch_us(try_strptime(request_info.start_utc_timestamp, "
+              "['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])) // 300000000 + 1) * 300000000)")
+    everything = dict(con.execute(f"SELECT {window} AS t, count(*) FROM search_request_second GROUP BY t").fetchall())
+    assert got and all(n <= everything[t] for t, n in got.items())
+    # Windows well inside the stream are complete.
+    middle = sorted(got)[len(got) // 2]
+    assert got[middle] >= 1
