@@ -29,28 +29,51 @@ def _field_map(fields: dict[str, Column], spark_type: str) -> Column:
     return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
 
 
-def to_points(
-    rows: DataFrame,
+def _tag_map(tags: list[str | tuple[str, Column]]) -> Column:
+    pairs = []
+    for tag in tags:
+        name, value = (tag, F.col(tag)) if isinstance(tag, str) else tag
+        pairs += [F.lit(name), value.cast("string")]
+    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+
+
+def point(
     measurement: str,
     tags: list[str | tuple[str, Column]],
     int_fields: dict[str, Column],
     float_fields: dict[str, Column],
     time: Column,
-) -> DataFrame:
-    """Reshape metric rows into points of one measurement."""
-    tag_pairs = []
-    for tag in tags:
-        name, value = (tag, F.col(tag)) if isinstance(tag, str) else tag
-        tag_pairs += [F.lit(name), value.cast("string")]
-    tag_map = F.map_filter(F.create_map(*tag_pairs), lambda k, v: v.isNotNull())
-    points = rows.select(
+) -> Column:
+    """One point as a struct column, for building several points from one row."""
+    return F.struct(
         F.lit(measurement).alias("measurement"),
         time.alias("time"),
-        tag_map.alias("tags"),
+        _tag_map(tags).alias("tags"),
         _field_map(int_fields, "bigint").alias("int_fields"),
         _field_map(float_fields, "double").alias("float_fields"),
     )
-    return points.where((F.size("int_fields") + F.size("float_fields")) > 0)
+
+
+def explode_points(rows: DataFrame, points: list[Column]) -> DataFrame:
+    """Each row becomes the given points; points without fields are dropped.
+
+    Deriving several measurements from one aggregate this way keeps a single
+    plan: the aggregate is computed once rather than once per measurement.
+    """
+    out = rows.select(F.explode(F.array(*points)).alias("p")).select("p.*")
+    return out.where((F.size("int_fields") + F.size("float_fields")) > 0)
+
+
+def to_points(
+    rows: DataFrame,
+    measurement: str,
+    tags: list[str | tuple[str, Column]],
+    int_fields: dict[str, Column],
+    float_fields: dict[str, Column],
+    time: Column,
+) -> DataFrame:
+    """Reshape metric rows into points of one measurement."""
+    return explode_points(rows, [point(measurement, tags, int_fields, float_fields, time)])
 
 
 def _escape(c: Column) -> Column:

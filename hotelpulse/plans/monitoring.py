@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotelpulse.functions.labels import fill_null_text
 from hotelpulse.operators import metrics
 from hotelpulse.operators.enrich import BOOK, LABELS, PRE_BOOK, SEARCH, Family
-from hotelpulse.operators.points import line_protocol, to_points
+from hotelpulse.operators.points import explode_points, line_protocol, point, to_points
 from hotelpulse.plans import cmi as cmi_plans
 from hotelpulse.plans import suppliers
 from hotelpulse.plans.requests import enriched_slice, resolve_as_of
@@ -34,28 +33,33 @@ def _deliver(points: DataFrame, sink, as_of: int) -> DataFrame:
 
 def family_points(enriched: DataFrame, prefix: str, count_field: str, count_fill: str,
                   abs_min: bool, null_latency: int | None) -> DataFrame:
-    """Count, success, error and latency points of one request family."""
+    """Count, success, error and latency points of one request family, from one aggregate.
+
+    A group with no successes (or no errors) has a NULL field there, so that
+    point has no fields and is dropped, as the filtered count has no row.
+    """
     m = metrics.family_measures(enriched)
     time = F.col("time")
 
-    def labelled(df: DataFrame, fill: str) -> DataFrame:
-        return fill_null_text(df, LABELS, fill)
+    def labels(fill: str) -> list[tuple[str, Column]]:
+        return [(c, F.coalesce(F.col(c), F.lit(fill))) for c in LABELS]
+
+    def positive(c: str) -> Column:
+        return F.when(F.col(c) > 0, F.col(c))
 
-    counts = to_points(labelled(m, count_fill), f"{prefix}_request_count", LABELS,
-                       {count_field: F.col("request_count")}, {}, time)
-    successes = to_points(labelled(m.where("success_count > 0"), "stub"), f"{prefix}_success_count", LABELS,
-                          {"success_count": F.col("success_count")}, {}, time)
-    errors = to_points(labelled(m.where("errors_count > 0"), "stub"), f"{prefix}_errors_count", LABELS,
-                       {"errors_count": F.col("errors_count")}, {}, time)
     mn, mx, md = F.col("min_response_time_ms"), F.col("max_response_time_ms"), F.col("perc_response_time_ms")
     if null_latency is not None:
         mn, mx = F.coalesce(mn, F.lit(null_latency)), F.coalesce(mx, F.lit(null_latency))
         md = F.coalesce(md, F.lit(float(null_latency)))
     if abs_min:
         mn = F.abs(mn)
-    latency = to_points(labelled(m, "stub"), f"{prefix}_response_time", LABELS,
-                        {"min_response_time": mn, "max_response_time": mx, "perc_response_time": md}, {}, time)
-    return counts.unionByName(successes).unionByName(errors).unionByName(latency)
+    return explode_points(m, [
+        point(f"{prefix}_request_count", labels(count_fill), {count_field: F.col("request_count")}, {}, time),
+        point(f"{prefix}_success_count", labels("stub"), {"success_count": positive("success_count")}, {}, time),
+        point(f"{prefix}_errors_count", labels("stub"), {"errors_count": positive("errors_count")}, {}, time),
+        point(f"{prefix}_response_time", labels("stub"),
+              {"min_response_time": mn, "max_response_time": mx, "perc_response_time": md}, {}, time),
+    ])
 
 
 def _family_run(spark, tables, family: Family, as_of, sink, **kw) -> DataFrame:
@@ -129,32 +133,44 @@ def supplier_pre_book_monitoring_run(spark: SparkSession, tables: str, as_of=Non
     )
 
 
-def _cmi_points(counts: DataFrame, successes: DataFrame, latency: DataFrame, prefix: str, as_of: int) -> DataFrame:
-    tags = [
-        "login",
-        ("property_code", F.when(F.col("property_code") == "", F.lit("no")).otherwise(F.col("property_code"))),
-        ("cmi_query_type", F.col("cmi_query_type").cast("string")),
-    ]
+def _cmi_points(calls: DataFrame, prefix: str, as_of: int, min_max: str, median: str,
+                label_fill: str | None) -> DataFrame:
+    """Per-minute count points, then success and latency points from one aggregate per group."""
+    def tags(df_fill: str | None) -> list:
+        def label(c: str) -> Column:
+            return F.coalesce(F.col(c), F.lit(df_fill)) if df_fill else F.col(c)
+
+        code = label("property_code")
+        return [
+            ("login", label("login")),
+            ("property_code", F.when(code == "", F.lit("no")).otherwise(code)),
+            ("cmi_query_type", F.col("cmi_query_type").cast("string")),
+        ]
+
     c, t = F.col, _ts(as_of - 300)
-    return (
-        to_points(counts, f"{prefix}_count", tags, {"cmi_count": c("cmi_count")}, {}, c("time"))
-        .unionByName(to_points(successes, f"{prefix}_success_count", tags,
-                               {"cmi_success_count": c("cmi_success_count")}, {}, t))
-        .unionByName(to_points(latency, f"{prefix}_response_time", tags,
-                               {"min_response_time": c("min_response_time_ms"),
-                                "max_response_time": c("max_response_time_ms")},
-                               {"perc_response_time": c("perc_response_time_ms")}, t))
+    counts = to_points(metrics.cmi_count(calls, fill=None), f"{prefix}_count", tags(label_fill),
+                       {"cmi_count": c("cmi_count")}, {}, c("time"))
+    per_group = calls.groupBy(*metrics.KC).agg(
+        F.count("success").alias("cmi_success_count"),
+        F.min(min_max).alias("min_response_time_ms"),
+        F.max(min_max).alias("max_response_time_ms"),
+        metrics.approx_percentile(median, 0.5).cast("double").alias("perc_response_time_ms"),
     )
+    rest = explode_points(per_group, [
+        point(f"{prefix}_success_count", tags(label_fill),
+              {"cmi_success_count": F.when(c("cmi_success_count") > 0, c("cmi_success_count"))}, {}, t),
+        point(f"{prefix}_response_time", tags(label_fill),
+              {"min_response_time": c("min_response_time_ms"), "max_response_time": c("max_response_time_ms")},
+              {"perc_response_time": c("perc_response_time_ms")}, t),
+    ])
+    return counts.unionByName(rest)
 
 
 def cmi_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
     """CMI count, success and latency points for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, cmi_plans.CMI_TABLE)
-    cmi = cmi_plans._cmi(spark, tables, as_of)
-    points = _cmi_points(
-        metrics.cmi_count(cmi), metrics.cmi_success_count(cmi),
-        metrics.cmi_response_time(cmi, "response_time_ms", "response_time_ms"), "cmi_request", as_of,
-    )
+    calls = cmi_plans._cmi(spark, tables, as_of)
+    points = _cmi_points(calls, "cmi_request", as_of, "response_time_ms", "response_time_ms", "stub")
     return _deliver(points, sink, as_of)
 
 
@@ -162,11 +178,7 @@ def cmi_batch_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=
     """CMI batch count, success and latency points for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, cmi_plans.BATCH_TABLE)
     batches = cmi_plans._batches(spark, tables, as_of)
-    points = _cmi_points(
-        metrics.cmi_count(batches, fill=None), metrics.cmi_success_count(batches, fill=None),
-        metrics.cmi_response_time(batches, "total_processing_time_ms", "processing_time_ms", fill=None),
-        "cmi_batch_request", as_of,
-    )
+    points = _cmi_points(batches, "cmi_batch_request", as_of, "total_processing_time_ms", "processing_time_ms", None)
     return _deliver(points, sink, as_of)
 
 
