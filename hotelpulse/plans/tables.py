@@ -50,22 +50,21 @@ def current_version(spark: SparkSession, table_root: str) -> str:
     return f"{table_root}/v={max(done):08d}"
 
 
-#: Files per event hour written by compaction.  An hour is spread over this
-#: many tasks by a hash of the request id, so a burst hour does not become one
-#: oversized task, and each file holds a sorted run of seconds.
-FILES_PER_HOUR = 8
+def compact_table(spark: SparkSession, tables: str, table: str, out: str) -> str:
+    """Rewrite one table as its current state, partitioned by event hour, as a new version.
 
-
-def compact_table(spark: SparkSession, tables: str, table: str, out: str, files_per_hour: int = FILES_PER_HOUR) -> str:
-    """Rewrite one table as its current state, partitioned by event hour, as a new version."""
+    Rows are range-partitioned on the event second: Spark samples the data to
+    cut equal-sized ranges, so a burst hour is split over several tasks while a
+    quiet one shares a task, and every file holds a sorted run of seconds whose
+    row-group statistics let slices skip the rest.
+    """
     root = f"{out}/{table}"
     target = f"{root}/v={next_version(spark, root):08d}"
     rows = current_table(spark, tables, table)
     rows = rows.withColumn(HOUR_COLUMN, F.floor(F.col("query_second") / F.lit(3600)).cast("bigint"))
-    spread = F.pmod(F.hash("query_uuid"), F.lit(files_per_hour))
     (
-        rows.repartition(HOUR_COLUMN, spread)
-        .sortWithinPartitions(HOUR_COLUMN, "query_second")
+        rows.repartitionByRange("query_second", "query_uuid")
+        .sortWithinPartitions("query_second")
         .write.partitionBy(HOUR_COLUMN)
         .parquet(target)
     )

@@ -94,3 +94,49 @@ def test_rejects_and_stored_rows(spark):
     assert sorted((r.query_second, r.query_uuid, r.ingest_seq) for r in stored.collect()) == [
         (1793577601, "q1", 1), (1793577601, "q1", 4)
     ]
+
+
+def test_every_envelope_decodes_as_an_independent_wire_reader_does(spark, sf01):
+    """Brute force: the Spark decode of every envelope against a plain wire-format reader."""
+    import os
+
+    from hotelpulse.decode.messages import ENUMS, MESSAGES, QUEUES
+    from wire import WireError, read
+
+    envelopes = spark.read.parquet(os.path.join(sf01, "message_envelopes.parquet"))
+    for queue, (message, _, _, _) in QUEUES.items():
+        decoded = decode_envelopes(envelopes, queue).drop("query_second").collect()
+        bodies = {r.ingest_seq: r.body for r in envelopes.where(f"queue = '{queue}'").collect()}
+        for row in decoded:
+            try:
+                want = read(bytes(bodies[row.ingest_seq]), MESSAGES[message], MESSAGES, ENUMS)
+            except (WireError, UnicodeDecodeError):
+                want = None
+            got = row.asDict(recursive=True)
+            assert got.pop("decoded") == (want is not None), (queue, row.ingest_seq)
+            got.pop("ingest_seq")
+            if want is not None:
+                assert got == want, (queue, row.ingest_seq)
+
+
+def test_event_time_and_label_field_numbers():
+    """Bodies written byte by byte, so a field number wrong on both sides cannot pass."""
+    def text(number: int, value: str) -> bytes:
+        data = value.encode()
+        return bytes([(number << 3) | 2, len(data)]) + data
+
+    start = "2026-11-02 00:00:01"
+    assert codec.decode(text(6, start), "BookRequest")["start_utc_timestamp"] == start
+    assert codec.decode(text(5, start), "PreBookRequest")["start_utc_timestamp"] == start
+    assert codec.decode(text(4, start), "SupplierSearchRequest")["start_utc_timestamp"] == start
+    assert codec.decode(text(6, start), "QueryProxyRequest")["client_request_utc_timestamp"] == start
+    assert codec.decode(text(12, "tq1") + bytes([15 << 3, 3]), "QueryProxyRequest")["xml_booking_login"] == "tq1"
+    assert codec.decode(bytes([15 << 3, 3]), "QueryProxyRequest")["request_processor"] == 3
+    assert codec.decode(text(6, start) + text(13, "L") + text(14, "P"), "CMIRequest")["property_code"] == "P"
+    assert codec.decode(text(13, "L"), "CMIRequest")["login"] == "L"
+    assert codec.decode(text(6, start) + text(12, "L") + text(13, "P"), "CMIBatchRequest")["login"] == "L"
+    inner = text(1, start) + bytes([3 << 3, 7])
+    search = codec.decode(bytes([(4 << 3) | 2, len(inner)]) + inner, "SearchRequest")
+    assert search["request_info"]["start_utc_timestamp"] == start and search["request_info"]["trade_id"] == 7
+    supplier = codec.decode(bytes([7 << 3, 9, 13 << 3, 2]), "SupplierBookRequest")
+    assert (supplier["property_count"], supplier["request_count"]) == (9, 2)
