@@ -8,6 +8,8 @@ bucketed by the epoch second of its event time.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,8 @@ from hotelpulse.decode import codec
 from hotelpulse.decode.messages import QUEUES, struct_type
 from hotelpulse.functions.labels import normalize_rooms
 from hotelpulse.functions.time import epoch_second
-from hotelpulse.sources.tables import latest_rows, read_table
+from hotelpulse.session import run_dir
+from hotelpulse.sources.tables import merged_table, read_table
 
 ENVELOPES = "message_envelopes"
 
@@ -55,9 +58,45 @@ def decoded_queue(spark: SparkSession, tables: str, queue: str) -> DataFrame:
     return stored_rows(decode_envelopes(read_table(spark, tables, ENVELOPES), queue), queue)
 
 
-def ingest_queue(spark: SparkSession, tables: str, queue: str) -> DataFrame:
-    """Storable rows of a queue, one per stored key: the latest delivery wins."""
-    return latest_rows(decoded_queue(spark, tables, queue), QUEUES[queue][3])
+REJECTS = "rejects"
+
+
+def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) -> None:
+    """Decode one batch of envelopes; write each queue's rows and the rejects as batch folders.
+
+    Rows go to ``<out>/<table>/batch=<id>`` and rejected envelopes, with body
+    and reason, to ``<out>/rejects/batch=<id>``.  Each folder is overwritten,
+    so writing the same batch again changes nothing.  The batch is cached
+    once and read per queue.
+    """
+    batch = batch.persist()
+    try:
+        for queue in queues:
+            table = QUEUES[queue][2]
+            rows = stored_rows(decode_envelopes(batch, queue), queue)
+            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
+        bad = rejects(batch.where(F.col("queue").isin(queues))).join(
+            batch.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"]
+        )
+        bad.write.mode("overwrite").parquet(f"{out}/{REJECTS}/batch={batch_id}")
+    finally:
+        batch.unpersist()
+
+
+def _batch_id(batch_id: int | None) -> int:
+    return int(time.time() * 1000) if batch_id is None else batch_id
+
+
+def ingest_queue(spark: SparkSession, tables: str, queue: str, out: str | None = None,
+                 batch_id: int | None = None) -> DataFrame:
+    """Decode a queue's envelopes, store them under ``out`` and return them one per key.
+
+    ``out`` is a folder of delta batches (a fresh one under the checkpoint
+    folder by default); the latest delivery of each key wins.
+    """
+    out = out or run_dir(spark, "ingest")
+    store_batch(read_table(spark, tables, ENVELOPES), _batch_id(batch_id), out, [queue])
+    return merged_table(spark, None, out, QUEUES[queue][2])
 
 
 def rejects(envelopes: DataFrame) -> DataFrame:
@@ -76,51 +115,59 @@ def rejects(envelopes: DataFrame) -> DataFrame:
     return checked.select("ingest_seq", "queue", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def ingest_book(spark: SparkSession, tables: str) -> DataFrame:
-    """BookRequest messages as stored booking rows, one per key."""
-    return ingest_queue(spark, tables, "BookRequest")
+def ingest_book(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """BookRequest messages stored as booking rows, one per key."""
+    return ingest_queue(spark, tables, "BookRequest", out)
 
 
-def ingest_pre_book(spark: SparkSession, tables: str) -> DataFrame:
-    """PreBookRequest messages as stored pre-booking rows, one per key."""
-    return ingest_queue(spark, tables, "PreBookRequest")
+def ingest_pre_book(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """PreBookRequest messages stored as pre-booking rows, one per key."""
+    return ingest_queue(spark, tables, "PreBookRequest", out)
 
 
-def ingest_search(spark: SparkSession, tables: str) -> DataFrame:
-    """SearchRequest messages as stored search rows (nested request and response), one per key."""
-    return ingest_queue(spark, tables, "SearchRequest")
+def ingest_search(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """SearchRequest messages stored as search rows (nested request and response), one per key."""
+    return ingest_queue(spark, tables, "SearchRequest", out)
 
 
-def ingest_supplier_search(spark: SparkSession, tables: str) -> DataFrame:
-    """SupplierSearchRequest messages as stored call rows, one per key and supplier."""
-    return ingest_queue(spark, tables, "SupplierSearchRequest")
+def ingest_supplier_search(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """SupplierSearchRequest messages stored as call rows, one per key and supplier."""
+    return ingest_queue(spark, tables, "SupplierSearchRequest", out)
 
 
-def ingest_supplier_pre_book(spark: SparkSession, tables: str) -> DataFrame:
-    """SupplierPreBookRequest messages as stored call rows, one per key and supplier."""
-    return ingest_queue(spark, tables, "SupplierPreBookRequest")
+def ingest_supplier_pre_book(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """SupplierPreBookRequest messages stored as call rows, one per key and supplier."""
+    return ingest_queue(spark, tables, "SupplierPreBookRequest", out)
 
 
-def ingest_supplier_book(spark: SparkSession, tables: str) -> DataFrame:
-    """SupplierBookRequest messages as stored call rows, one per key and supplier."""
-    return ingest_queue(spark, tables, "SupplierBookRequest")
+def ingest_supplier_book(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """SupplierBookRequest messages stored as call rows, one per key and supplier."""
+    return ingest_queue(spark, tables, "SupplierBookRequest", out)
 
 
-def ingest_query_proxy(spark: SparkSession, tables: str) -> DataFrame:
-    """QueryProxyRequest messages as stored proxy rows (times kept as text), one per key."""
-    return ingest_queue(spark, tables, "QueryProxyRequest")
+def ingest_query_proxy(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """QueryProxyRequest messages stored as proxy rows (times kept as text), one per key."""
+    return ingest_queue(spark, tables, "QueryProxyRequest", out)
 
 
-def ingest_cmi(spark: SparkSession, tables: str) -> DataFrame:
-    """CMIRequest messages as stored CMI rows, one per key."""
-    return ingest_queue(spark, tables, "CMIRequest")
+def ingest_cmi(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """CMIRequest messages stored as CMI rows, one per key."""
+    return ingest_queue(spark, tables, "CMIRequest", out)
 
 
-def ingest_cmi_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """CMIBatchRequest messages as stored CMI batch rows, one per key."""
-    return ingest_queue(spark, tables, "CMIBatchRequest")
+def ingest_cmi_batch(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """CMIBatchRequest messages stored as CMI batch rows, one per key."""
+    return ingest_queue(spark, tables, "CMIBatchRequest", out)
 
 
-def ingest_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Envelopes of any queue that cannot be stored, with the reason."""
-    return rejects(read_table(spark, tables, ENVELOPES))
+def ingest_rejects(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Quarantine envelopes of any queue that cannot be stored; return (ingest_seq, queue, reason).
+
+    The rejects table under ``out`` keeps the body too, so a fixed decoder can
+    replay them.
+    """
+    out = out or run_dir(spark, "rejects")
+    envelopes = read_table(spark, tables, ENVELOPES)
+    bad = rejects(envelopes).join(envelopes.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"])
+    bad.write.mode("overwrite").parquet(f"{out}/{REJECTS}")
+    return spark.read.parquet(f"{out}/{REJECTS}").select("ingest_seq", "queue", "reason")

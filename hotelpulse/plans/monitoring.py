@@ -1,9 +1,10 @@
 """Monitoring runs: one ``as_of``, all measurements of a request family, as points.
 
 Each run computes its family's aggregates once (one scan, one join, one
-shuffle), splits the result into measurements and returns the points.  Given
-a sink, the points are checkpointed and sent, so sending and returning do not
-recompute the plan.
+shuffle), splits the result into measurements and returns the points.  The
+points are checkpointed and sent to the sink (line-protocol files by default,
+or any object with ``send(points, run_key)``), so sending and returning do
+not recompute the plan.
 """
 
 from __future__ import annotations
@@ -17,15 +18,27 @@ from hotelpulse.operators.points import explode_points, line_protocol, point, to
 from hotelpulse.plans import cmi as cmi_plans
 from hotelpulse.plans import suppliers
 from hotelpulse.plans.requests import enriched_slice, resolve_as_of
+from hotelpulse.session import run_dir, work_dir
+from hotelpulse.sinks.points import LineProtocolFiles
 
 
 def _ts(epoch: int) -> Column:
     return F.timestamp_seconds(F.lit(epoch))
 
 
+#: ``sink`` default of the runs: line-protocol files in a fresh folder under
+#: the session's checkpoint folder.  Pass ``sink=None`` to only compute points.
+DEFAULT_SINK = "files"
+
+
 def _deliver(points: DataFrame, sink, as_of: int) -> DataFrame:
+    """Send the points (checkpointed first, so sending and returning share one computation)."""
     if sink is None:
         return points
+    spark = points.sparkSession
+    work_dir(spark)  # checkpointing needs the shared folder
+    if sink == DEFAULT_SINK:
+        sink = LineProtocolFiles(run_dir(spark, "points"))
     points = points.checkpoint(eager=True)
     sink.send(points, f"as_of={as_of}")
     return points
@@ -62,31 +75,31 @@ def family_points(enriched: DataFrame, prefix: str, count_field: str, count_fill
     ])
 
 
-def _family_run(spark, tables, family: Family, as_of, sink, **kw) -> DataFrame:
+def _family_run(spark, tables, family: Family, as_of, sink=DEFAULT_SINK, **kw) -> DataFrame:
     as_of = resolve_as_of(spark, tables, as_of, family.table)
     points = family_points(enriched_slice(spark, tables, family, as_of), **kw)
     return _deliver(points, sink, as_of)
 
 
-def book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """Booking count, success, error and latency points for one ``as_of``."""
     return _family_run(spark, tables, BOOK, as_of, sink, prefix="book", count_field="book_count",
                        count_fill="NullValue", abs_min=False, null_latency=-1)
 
 
-def pre_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def pre_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """Pre-booking count, success, error and latency points for one ``as_of``."""
     return _family_run(spark, tables, PRE_BOOK, as_of, sink, prefix="pre_book", count_field="pre_book_count",
                        count_fill="stub", abs_min=False, null_latency=None)
 
 
-def search_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def search_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """Search count, success, error and latency points for one ``as_of`` (minimum as absolute value)."""
     return _family_run(spark, tables, SEARCH, as_of, sink, prefix="search", count_field="search_count",
                        count_fill="stub", abs_min=True, null_latency=None)
 
 
-def supplier_search_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def supplier_search_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """Supplier search fan-out points for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, SEARCH.table)
     stats = suppliers.supplier_search_stats(spark, tables, as_of)
@@ -117,14 +130,14 @@ def _supplier_booking_points(stats: DataFrame, measurement: str, count: str, as_
     )
 
 
-def supplier_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def supplier_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """Supplier book call points (count and latency percentiles) for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, BOOK.table)
     stats = suppliers.supplier_book_stats(spark, tables, as_of)
     return _deliver(_supplier_booking_points(stats, "supplier_book_request", "book_count", as_of), sink, as_of)
 
 
-def supplier_pre_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def supplier_pre_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """Supplier pre-book call points (count and latency percentiles) for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, PRE_BOOK.table)
     stats = suppliers.supplier_pre_book_stats(spark, tables, as_of)
@@ -166,7 +179,7 @@ def _cmi_points(calls: DataFrame, prefix: str, as_of: int, min_max: str, median:
     return counts.unionByName(rest)
 
 
-def cmi_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def cmi_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """CMI count, success and latency points for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, cmi_plans.CMI_TABLE)
     calls = cmi_plans._cmi(spark, tables, as_of)
@@ -174,7 +187,7 @@ def cmi_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None)
     return _deliver(points, sink, as_of)
 
 
-def cmi_batch_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=None) -> DataFrame:
+def cmi_batch_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """CMI batch count, success and latency points for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, cmi_plans.BATCH_TABLE)
     batches = cmi_plans._batches(spark, tables, as_of)
@@ -182,6 +195,12 @@ def cmi_batch_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=
     return _deliver(points, sink, as_of)
 
 
-def metric_point_sink(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    """Search monitoring points of ``as_of`` rendered as line-protocol lines."""
-    return line_protocol(search_monitoring_run(spark, tables, as_of))
+def metric_point_sink(spark: SparkSession, tables: str, as_of=None, folder: str | None = None) -> DataFrame:
+    """Write the search monitoring points of ``as_of`` as line-protocol text files; return the lines.
+
+    Files hold at most 1,000 lines each, one sender batch.
+    """
+    folder = folder or run_dir(spark, "points")
+    as_of = resolve_as_of(spark, tables, as_of, SEARCH.table)
+    target = LineProtocolFiles(folder).send(search_monitoring_run(spark, tables, as_of, sink=None), f"as_of={as_of}")
+    return spark.read.text(target).withColumnRenamed("value", "line")

@@ -95,3 +95,28 @@ def current_table(
         wanted = list(dict.fromkeys([*keys, *columns, "ingest_seq"]))
         df = df.select(*wanted)
     return latest_rows(df, keys)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def merged_table(spark: SparkSession, tables: str | None, deltas: str, name: str) -> DataFrame:
+    """A request table's current state: stored rows plus written delta batches, latest per key.
+
+    Deltas live in ``<deltas>/<name>/batch=<id>``.  A table with no stored rows
+    is made of its deltas alone.
+    """
+    parts = []
+    if path_exists(spark, f"{deltas}/{name}"):
+        parts.append(spark.read.parquet(f"{deltas}/{name}").drop("batch"))
+    if tables is not None and path_exists(spark, table_path(tables, name)):
+        parts.append(read_table(spark, tables, name))
+    if not parts:
+        raise ValueError(f"no rows for {name}")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return latest_rows(rows, key_of(name))

@@ -15,30 +15,12 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotelpulse.decode.ingest import ENVELOPES, decode_envelopes, rejects, stored_rows
+from hotelpulse.decode.ingest import ENVELOPES, store_batch
 from hotelpulse.decode.messages import QUEUES
 from hotelpulse.session import run_dir
-from hotelpulse.sources.tables import latest_rows, table_path
+from hotelpulse.sources.tables import merged_table
 from hotelpulse.streaming.common import run, stream_named
 
-REJECTS = "rejects"
-
-
-def write_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) -> None:
-    """Decode one micro-batch and write each queue's rows and the rejects as batch folders."""
-    batch = batch.persist()
-    try:
-        for queue in queues:
-            table = QUEUES[queue][2]
-            rows = stored_rows(decode_envelopes(batch, queue), queue)
-            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
-        bad = rejects(batch.where(F.col("queue").isin(queues))).join(
-            batch.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"]
-        )
-        bad.write.mode("overwrite").parquet(f"{out}/{REJECTS}/batch={batch_id}")
-    finally:
-        batch.unpersist()
-
 
 def start_ingest(spark: SparkSession, tables: str, out: str, checkpoint: str,
                  queues: list[str] | None = None, processing_time: str | None = None,
@@ -46,40 +28,27 @@ def start_ingest(spark: SparkSession, tables: str, out: str, checkpoint: str,
     """Run the ingest stream over ``message_envelopes`` (drain and stop by default)."""
     queues = list(queues or QUEUES)
     envelopes = stream_named(spark, tables, ENVELOPES, max_files_per_trigger)
-    writer = envelopes.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, out, queues))
+    writer = envelopes.writeStream.foreachBatch(lambda df, bid: store_batch(df, bid, out, queues))
     run(writer, checkpoint, processing_time)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def table_state(spark: SparkSession, tables: str | None, out: str, queue: str) -> DataFrame:
-    """Stored rows of a queue's table plus all written deltas, latest row per key.
+    """Stored rows of a queue's table plus all written deltas, latest row per key."""
+    return merged_table(spark, tables, out, QUEUES[queue][2])
 
-    A table with no stored rows (supplier pre-book calls) is made of its
-    deltas alone.
-    """
-    _, _, table, key = QUEUES[queue]
-    parts = []
-    if path_exists(spark, f"{out}/{table}"):
-        parts.append(spark.read.parquet(f"{out}/{table}").drop("batch"))
-    if tables is not None and path_exists(spark, table_path(tables, table)):
-        parts.append(spark.read.parquet(table_path(tables, table)))
-    if not parts:
-        raise ValueError(f"no rows for {table}")
-    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return latest_rows(rows, key)
 
+def stream_ingest(spark: SparkSession, tables: str, out: str | None = None, checkpoint: str | None = None,
+                  processing_time: str | None = None) -> DataFrame:
+    """Ingest all nine queues by stream; return the surviving key and ``ingest_seq`` per table.
 
-def stream_ingest(spark: SparkSession, tables: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Ingest all nine queues by stream; return the surviving key and ``ingest_seq`` per table."""
+    By default the stream drains what is available and stops; pass
+    ``processing_time`` (e.g. ``"20 seconds"``) to keep it running on a
+    schedule.  Rerunning with the same ``out`` and ``checkpoint`` resumes.
+    """
     root = run_dir(spark, "stream_ingest")
     out = out or f"{root}/tables"
     checkpoint = checkpoint or f"{root}/checkpoint"
-    start_ingest(spark, tables, out, checkpoint)
+    start_ingest(spark, tables, out, checkpoint, processing_time=processing_time)
     parts = []
     for queue, (_, _, table, key) in QUEUES.items():
         state = table_state(spark, tables, out, queue)
