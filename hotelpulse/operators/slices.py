@@ -7,10 +7,15 @@ Jobs never read the clock: ``as_of`` is an epoch second passed by the caller
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hotelpulse.sources.tables import HOUR_COLUMN
+
+_HOUR_DIR = re.compile(rf"/{HOUR_COLUMN}=(-?[0-9]+)/")
+
 #: The metric jobs trail the clock: they read ``[as_of-600, as_of-300]``.
 METRIC_LAG = 300
 METRIC_SPAN = 300
@@ -47,8 +52,17 @@ def latest_second(df: DataFrame, column: str = "query_second") -> int:
     """The latest stored event second of a table: the default ``as_of`` of batch runs.
 
     Running a job "as of the end of the stored data" reproduces what the
-    five-minute schedule would have computed right after the last event.
+    five-minute schedule would have computed right after the last event.  On
+    a table partitioned by event hour only the newest hour's files are read:
+    the hour comes from the file listing Spark already holds.
     """
+    hours = sorted({int(m.group(1)) for f in df.inputFiles() if (m := _HOUR_DIR.search(f))})
+    if HOUR_COLUMN in df.columns and hours:
+        # The hour is derived from the second, so the newest non-empty hour holds the latest second.
+        for hour in reversed(hours):
+            value = df.where(F.col(HOUR_COLUMN) == hour).agg(F.max(column)).first()[0]
+            if value is not None:
+                return int(value)
     value = df.agg(F.max(column)).first()[0]
     if value is None:
         raise ValueError("table is empty; pass as_of explicitly")

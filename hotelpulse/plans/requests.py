@@ -20,7 +20,7 @@ from hotelpulse.sources.tables import read_table
 def resolve_as_of(spark: SparkSession, tables: str, as_of, table: str) -> int:
     """``as_of`` in epoch seconds; by default the latest stored second of ``table``."""
     if as_of is None:
-        return latest_second(read_table(spark, tables, table).select("query_second"))
+        return latest_second(read_table(spark, tables, table))
     return as_epoch(as_of)
 
 

@@ -36,3 +36,13 @@ def test_compaction_twice_changes_nothing(spark, sf01):
     second = rows_of_spark(tables.request_table_compaction(spark, sf01, out))
     assert_same_rows(first, second)
     assert len(first) == len(set(r[:4] for r in first))
+
+
+def test_default_as_of_reads_only_the_newest_hour_of_a_compacted_table(spark, sf01):
+    from hotelpulse.operators.slices import latest_second
+
+    out = os.path.join(tempfile.mkdtemp(), "compacted")
+    tables.compact_table(spark, sf01, "search_request_second", out)
+    compacted = spark.read.parquet(tables.current_version(spark, f"{out}/search_request_second"))
+    stored = spark.read.parquet(os.path.join(sf01, "search_request_second.parquet"))
+    assert latest_second(compacted) == latest_second(stored)
