@@ -159,19 +159,41 @@ def _supplier_search_sql(corrected: bool) -> str:
     )"""
 
 
+def _enrich_supplier_search_sql() -> str:
+    as_of = S.default_as_of("search_request_second")
+    cond = S.between(f"{as_of} - 600", f"{as_of} - 300")
+    return f"""
+    SELECT r.query_uuid, k.source, k.timeout, k.property_count, k.request_count,
+           r.request_info.start_utc_timestamp AS start_utc_timestamp,
+           r.request_info.end_utc_timestamp AS end_utc_timestamp, r.response_info.success AS success,
+           r.response_info.error_message AS error_message, r.response_info.error_stack_trace AS error_stack_trace,
+           p.xml_booking_login, t.trade_name, t.trade_group, t.trade_parent_group, b.brand_name, c.sales_channel,
+           {S.wend('r.request_info.start_utc_timestamp', 300)} AS time
+    FROM {S.latest('search_request_second', cond)} r
+    JOIN brand b ON b.brand_id = r.request_info.brand_id
+    JOIN sales_channel c ON c.sales_channel_id = r.request_info.sales_channel_id
+    JOIN trade t ON t.trade_id = r.request_info.trade_id
+    JOIN {S.latest('supplier_search_request_second', cond, 'query_second, query_uuid, source')} k
+      ON k.query_uuid = r.query_uuid
+    JOIN {S.latest('query_proxy_request_second', cond)} p ON p.query_uuid = r.query_uuid
+    WHERE {S.ts('r.request_info.start_utc_timestamp')} IS NOT NULL"""
+
+
+ENRICH_SUPPLIER_SEARCH_SQL = _enrich_supplier_search_sql()
 SUPPLIER_SEARCH_STATS_SQL = _supplier_search_sql(False)
 SUPPLIER_SEARCH_STATS_CORRECTED_SQL = _supplier_search_sql(True)
 
 
-def _enrich_supplier_book_sql() -> str:
-    as_of = S.default_as_of("book_request_second")
+def enrich_supplier_booking_sql(calls: str, bookings: str) -> str:
+    """SQL of supplier booking calls joined to their bookings, labels and proxy rows."""
+    as_of = S.default_as_of(bookings)
     cond = S.between(f"{as_of} - 600", f"{as_of} - 300")
     return f"""
     SELECT p.query_uuid, k.source, p.xml_booking_login, t.trade_name, b.brand_name, c.sales_channel,
            {S.sec('k.end_utc_timestamp')} - {S.sec('k.start_utc_timestamp')} AS process_time_ms,
            k.success, {S.wend('r.start_utc_timestamp', 300)} AS time
-    FROM {S.latest('supplier_book_request_second', cond, 'query_second, query_uuid, source')} k
-    JOIN {S.latest('book_request_second', cond)} r ON r.query_uuid = k.query_uuid
+    FROM {S.latest(calls, cond, 'query_second, query_uuid, source')} k
+    JOIN {S.latest(bookings, cond)} r ON r.query_uuid = k.query_uuid
     JOIN brand b ON b.brand_id = r.brand_id
     JOIN sales_channel c ON c.sales_channel_id = r.sales_channel_id
     JOIN trade t ON t.trade_id = r.trade_id
@@ -179,14 +201,19 @@ def _enrich_supplier_book_sql() -> str:
     WHERE {S.ts('r.start_utc_timestamp')} IS NOT NULL"""
 
 
-ENRICH_SUPPLIER_BOOK_SQL = _enrich_supplier_book_sql()
-SUPPLIER_BOOK_STATS_SQL = f"""
+def supplier_booking_stats_sql(calls: str, bookings: str, count_name: str) -> str:
+    """SQL of per-supplier booking call statistics."""
+    return f"""
     SELECT source, coalesce(xml_booking_login, 'stub') AS xml_booking_login,
            coalesce(trade_name, 'stub') AS trade_name, coalesce(brand_name, 'stub') AS brand_name,
            coalesce(sales_channel, 'stub') AS sales_channel,
-           sum(try_cast(success AS DOUBLE)) AS success_rate, count(query_uuid) AS book_count,
+           sum(try_cast(success AS DOUBLE)) AS success_rate, count(query_uuid) AS {count_name},
            quantile_disc(process_time_ms, 0.5)::DOUBLE AS processing_time_ms_50,
            quantile_disc(process_time_ms, 0.95)::DOUBLE AS processing_time_ms_95,
            quantile_disc(process_time_ms, 0.99)::DOUBLE AS processing_time_ms_99
-    FROM ({ENRICH_SUPPLIER_BOOK_SQL}) e
+    FROM ({enrich_supplier_booking_sql(calls, bookings)}) e
     GROUP BY source, xml_booking_login, trade_name, brand_name, sales_channel"""
+
+
+ENRICH_SUPPLIER_BOOK_SQL = enrich_supplier_booking_sql("supplier_book_request_second", "book_request_second")
+SUPPLIER_BOOK_STATS_SQL = supplier_booking_stats_sql("supplier_book_request_second", "book_request_second", "book_count")

@@ -99,3 +99,10 @@ ELAPSED_TIME_SQL = f"""
              // 1000 AS elapsed_ms
     FROM {S.latest('search_request_second')}"""
 REQUEST_TABLE_SCAN_SQL = f"SELECT * FROM {S.latest('query_proxy_request_second')}"
+
+REQUEST_TABLE_COMPACTION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, query_second, query_uuid, "
+    f"{'source' if 'source' in key_of(t) else 'NULL::VARCHAR'} AS source, ingest_seq "
+    f"FROM {S.latest(t, key=', '.join(key_of(t)))}"
+    for t in STORED_TABLES
+)

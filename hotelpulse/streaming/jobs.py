@@ -17,6 +17,7 @@ from hotelpulse.plans.archive import (
     read_archive,
 )
 from hotelpulse.operators.archive import as_archive_types
+from hotelpulse.plans import sqltext as S
 from hotelpulse.session import run_dir
 from hotelpulse.sources.dimensions import load_dimensions
 from hotelpulse.sources.tables import current_table, latest_rows
@@ -186,3 +187,11 @@ def stream_archive_refresh(spark: SparkSession, tables: str, archive: str | None
 
 
 PARQUET_APPEND_SINK_SQL = "SELECT query_uuid, xml_booking_login FROM query_proxy_request_second"
+# Drained in one pass, every row is counted and a window is emitted once the
+# watermark (latest event time minus five minutes) reaches its end.
+STREAM_LATE_DATA_SQL = f"""
+    WITH e AS (SELECT {S.ts('request_info.start_utc_timestamp')} AS ts FROM search_request_second),
+    w AS (SELECT make_timestamp((epoch_us(ts) // 300000000 + 1) * 300000000) AS time FROM e WHERE ts IS NOT NULL)
+    SELECT time, count(*) AS search_count FROM w
+    WHERE time <= (SELECT max(ts) FROM e) - INTERVAL 5 MINUTE
+    GROUP BY time"""

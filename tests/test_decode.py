@@ -140,3 +140,39 @@ def test_event_time_and_label_field_numbers():
     assert search["request_info"]["start_utc_timestamp"] == start and search["request_info"]["trade_id"] == 7
     supplier = codec.decode(bytes([7 << 3, 9, 13 << 3, 2]), "SupplierBookRequest")
     assert (supplier["property_count"], supplier["request_count"]) == (9, 2)
+
+
+def test_supplier_pre_book_stats_against_calls_decoded_by_the_wire_reader(spark, sf01):
+    """Brute force: decode the pre-book calls independently, then state the statistics in SQL."""
+    import os
+    import re
+
+    import pandas as pd
+
+    from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
+    from hotelpulse.decode.messages import ENUMS, MESSAGES
+    from hotelpulse.plans import suppliers
+    from wire import WireError, read
+
+    envelopes = spark.read.parquet(os.path.join(sf01, "message_envelopes.parquet"))
+    calls = []
+    for r in envelopes.where("queue = 'SupplierPreBookRequest'").collect():
+        try:
+            call = read(bytes(r.body), MESSAGES["SupplierPreBookRequest"], MESSAGES, ENUMS)
+        except (WireError, UnicodeDecodeError):
+            continue
+        start = call["start_utc_timestamp"]
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?", start):
+            continue
+        second = int(pd.Timestamp(start[:19], tz="UTC").timestamp())
+        calls.append({**call, "query_second": second, "ingest_seq": r.ingest_seq})
+    con = duck(sf01)
+    con.register("decoded_calls", pd.DataFrame(calls))
+    con.execute("CREATE VIEW supplier_pre_book_request_second AS SELECT * FROM decoded_calls")
+    sql = suppliers.supplier_booking_stats_sql("supplier_pre_book_request_second", "pre_book_request_second",
+                                               "pre_book_count")
+    for as_of in (None, 1793587200):
+        got = rows_of_spark(suppliers.supplier_pre_book_stats(spark, sf01, as_of))
+        want_sql = sql if as_of is None else sql.replace(
+            "(SELECT max(query_second) FROM pre_book_request_second)", str(as_of))
+        assert_same_rows(got, rows_of_sql(con, want_sql))
