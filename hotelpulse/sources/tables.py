@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 REQUEST_KEY = ["query_second", "query_uuid"]
 SUPPLIER_KEY = ["query_second", "query_uuid", "source"]
@@ -40,9 +41,48 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def declared_schema(name: str) -> T.StructType | None:
+    """The schema a stored table is written with, when this library declares it.
+
+    Request tables are the message fields between ``query_second`` and
+    ``ingest_seq``; dimensions have fixed columns.  Reading with the declared
+    schema skips inferring it from file footers on every job.
+    """
+    from hotelpulse.decode.messages import QUEUES, struct_type
+
+    for message, _, table, _ in QUEUES.values():
+        if table == name:
+            return T.StructType(
+                [T.StructField("query_second", T.LongType())]
+                + list(struct_type(message).fields)
+                + [T.StructField("ingest_seq", T.LongType())]
+            )
+    return DIMENSION_SCHEMAS.get(name)
+
+
+DIMENSION_SCHEMAS = {
+    "brand": T.StructType([T.StructField("brand_id", T.IntegerType()), T.StructField("brand_name", T.StringType())]),
+    "sales_channel": T.StructType(
+        [T.StructField("sales_channel_id", T.IntegerType()), T.StructField("sales_channel", T.StringType())]
+    ),
+    "trade": T.StructType([
+        T.StructField(c, T.IntegerType() if c.endswith("_id") else T.StringType())
+        for c in ["trade_id", "trade_name", "trade_group", "trade_parent_group", "booking_country_id",
+                  "booking_country", "selling_country_id", "selling_country"]
+    ]),
+}
+
+
 def read_table(spark: SparkSession, tables: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a stored table by name (Parquet by default; any batch format works)."""
-    return spark.read.format(fmt).options(**options).load(table_path(tables, name))
+    """Read a stored table by name (Parquet by default; any batch format works).
+
+    Tables with a declared schema are read with it; others infer theirs.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    schema = declared_schema(name) if fmt == "parquet" else None
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(table_path(tables, name))
 
 
 def key_of(name: str) -> list[str]:

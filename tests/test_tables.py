@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from hotelpulse.plans import archive, sinks, tables
 
@@ -46,3 +48,14 @@ def test_default_as_of_reads_only_the_newest_hour_of_a_compacted_table(spark, sf
     compacted = spark.read.parquet(tables.current_version(spark, f"{out}/search_request_second"))
     stored = spark.read.parquet(os.path.join(sf01, "search_request_second.parquet"))
     assert latest_second(compacted) == latest_second(stored)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_declared_schemas_match_the_stored_files(spark, data_root, folder):
+    from hotelpulse.sources.tables import declared_schema
+
+    base = os.path.join(data_root, folder)
+    for name in ["brand", "sales_channel", "trade", *tables.STORED_TABLES]:
+        stored = spark.read.parquet(os.path.join(base, f"{name}.parquet")).schema
+        declared = declared_schema(name)
+        assert [(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in stored.fields], name
