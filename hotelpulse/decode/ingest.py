@@ -18,7 +18,7 @@ from hotelpulse.decode import codec
 from hotelpulse.decode.messages import QUEUES, struct_type
 from hotelpulse.functions.labels import normalize_rooms
 from hotelpulse.functions.time import epoch_second
-from hotelpulse.session import run_dir
+from hotelpulse.session import run_concurrently, run_dir
 from hotelpulse.sources.tables import merged_table, read_table
 
 ENVELOPES = "message_envelopes"
@@ -70,15 +70,19 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) ->
     once and read per queue.
     """
     batch = batch.persist()
-    try:
-        for queue in queues:
-            table = QUEUES[queue][2]
-            rows = stored_rows(decode_envelopes(batch, queue), queue)
-            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
+
+    def write_queue(queue: str) -> None:
+        rows = stored_rows(decode_envelopes(batch, queue), queue)
+        rows.write.mode("overwrite").parquet(f"{out}/{QUEUES[queue][2]}/batch={batch_id}")
+
+    def write_rejects() -> None:
         bad = rejects(batch.where(F.col("queue").isin(queues))).join(
             batch.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"]
         )
         bad.write.mode("overwrite").parquet(f"{out}/{REJECTS}/batch={batch_id}")
+
+    try:
+        run_concurrently([lambda q=q: write_queue(q) for q in queues] + [write_rejects])
     finally:
         batch.unpersist()
 

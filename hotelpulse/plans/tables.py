@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse.functions.time import elapsed_ms
 from hotelpulse.plans import sqltext as S
-from hotelpulse.session import run_dir
+from hotelpulse.session import run_concurrently, run_dir
 from hotelpulse.sources.tables import HOUR_COLUMN, REQUEST_TABLES, current_table, key_of
 
 #: The stored request tables (supplier pre-book calls have no stored table).
@@ -74,9 +74,9 @@ def compact_table(spark: SparkSession, tables: str, table: str, out: str) -> str
 def request_table_compaction(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Compact every stored request table; return the surviving key and ``ingest_seq`` per table."""
     out = out or run_dir(spark, "compaction")
+    run_concurrently([lambda t=t: compact_table(spark, tables, t, out) for t in STORED_TABLES])
     parts = []
     for table in STORED_TABLES:
-        compact_table(spark, tables, table, out)
         df = spark.read.parquet(current_version(spark, f"{out}/{table}"))
         source = F.col("source") if "source" in key_of(table) else F.lit(None).cast("string")
         parts.append(df.select(F.lit(table).alias("table_name"), "query_second", "query_uuid",

@@ -35,3 +35,19 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under :func:`work_dir`."""
     return f"{work_dir(spark)}/hotelpulse/{name}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads; return their results in order.
+
+    Each task is a no-argument callable that triggers its own job.  Spark
+    schedules jobs from different threads side by side, so small independent
+    writes fill the cluster instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
