@@ -26,7 +26,8 @@ from hotelpulse.operators.slices import metric_window
 from hotelpulse.plans import sqltext as S
 from hotelpulse.plans.requests import resolve_as_of
 from hotelpulse.sources.dimensions import load_dimensions
-from hotelpulse.sources.tables import latest_rows, second_slice
+from hotelpulse.decode.ingest import decoded_queue
+from hotelpulse.sources.tables import latest_rows, path_exists, read_table, second_slice, table_path
 
 
 def _supplier_search_joined(spark: SparkSession, tables: str, as_of, proxy_how: str) -> DataFrame:
@@ -74,21 +75,27 @@ def _supplier_booking_joined(spark: SparkSession, tables: str, calls: DataFrame,
 
 
 def _supplier_book_calls(spark: SparkSession, tables: str) -> DataFrame:
-    from hotelpulse.sources.tables import read_table
-
     return read_table(spark, tables, "supplier_book_request_second").select(
         "query_second", "query_uuid", "source", "start_utc_timestamp", "end_utc_timestamp", "success",
         "ingest_seq",
     )
 
 
+SUPPLIER_PRE_BOOK_TABLE = "supplier_pre_book_request_second"
+
+
 def _supplier_pre_book_calls(spark: SparkSession, tables: str) -> DataFrame:
-    from hotelpulse.decode.ingest import decoded_queue
+    """Supplier pre-book calls: the ingested table when one exists, else the decoded queue.
 
-    return decoded_queue(spark, tables, "SupplierPreBookRequest").select(
-        "query_second", "query_uuid", "source", "start_utc_timestamp", "end_utc_timestamp", "success",
-        "ingest_seq",
-    )
+    Stream ingest writes the calls to their own keyed table; reading it lets
+    the event-second slice reach the scan.  Without it the calls are decoded
+    from the queue envelopes, exactly as ingest would store them.
+    """
+    columns = ["query_second", "query_uuid", "source", "start_utc_timestamp", "end_utc_timestamp", "success",
+               "ingest_seq"]
+    if path_exists(spark, table_path(tables, SUPPLIER_PRE_BOOK_TABLE)):
+        return read_table(spark, tables, SUPPLIER_PRE_BOOK_TABLE).select(*columns)
+    return decoded_queue(spark, tables, "SupplierPreBookRequest").select(*columns)
 
 
 def _resolved(calls: DataFrame) -> DataFrame:

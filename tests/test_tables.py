@@ -59,3 +59,18 @@ def test_declared_schemas_match_the_stored_files(spark, data_root, folder):
         stored = spark.read.parquet(os.path.join(base, f"{name}.parquet")).schema
         declared = declared_schema(name)
         assert [(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in stored.fields], name
+
+
+def test_pre_book_stats_read_the_ingested_call_table_when_present(spark, sf01):
+    from compare import assert_same_rows, rows_of_spark
+    from hotelpulse.decode.ingest import ingest_supplier_pre_book
+    from hotelpulse.plans import suppliers
+
+    folder = tempfile.mkdtemp(prefix="hotelpulse-ingested-")
+    for name in ["brand", "sales_channel", "trade", "pre_book_request_second", "query_proxy_request_second"]:
+        os.symlink(os.path.join(sf01, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    calls = ingest_supplier_pre_book(spark, sf01, out=os.path.join(folder, "deltas"))
+    calls.write.parquet(os.path.join(folder, "supplier_pre_book_request_second.parquet"))
+    for as_of in (None, 1793587200):
+        assert_same_rows(rows_of_spark(suppliers.supplier_pre_book_stats(spark, folder, as_of)),
+                         rows_of_spark(suppliers.supplier_pre_book_stats(spark, sf01, as_of)))
