@@ -19,48 +19,50 @@ CMI_TABLE = "cmi_request_updated_second"
 BATCH_TABLE = "cmi_batch_request_updated_second"
 
 
-def _cmi(spark: SparkSession, tables: str, as_of) -> DataFrame:
+def cmi_calls(spark: SparkSession, tables: str, as_of) -> DataFrame:
+    """Current CMI calls of the lagged slice, with latency and 1-minute window."""
     return cmi_requests(spark, tables, metric_window(resolve_as_of(spark, tables, as_of, CMI_TABLE)))
 
 
-def _batches(spark: SparkSession, tables: str, as_of) -> DataFrame:
+def batch_calls(spark: SparkSession, tables: str, as_of) -> DataFrame:
+    """Current CMI batch calls of the lagged slice, labelled from their CMI request."""
     return enrich_cmi_batches(spark, tables, metric_window(resolve_as_of(spark, tables, as_of, BATCH_TABLE)))
 
 
 def cmi_request_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """CMI calls per minute, login, property code and type."""
-    return metrics.cmi_count(_cmi(spark, tables, as_of))
+    return metrics.cmi_count(cmi_calls(spark, tables, as_of))
 
 
 def cmi_success_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """CMI calls with a non-NULL success flag per login, property code and type."""
-    return metrics.cmi_success_count(_cmi(spark, tables, as_of))
+    return metrics.cmi_success_count(cmi_calls(spark, tables, as_of))
 
 
 def cmi_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Min, max and approximate median of request-minus-response seconds."""
-    return metrics.cmi_response_time(_cmi(spark, tables, as_of), "response_time_ms", "response_time_ms")
+    return metrics.cmi_response_time(cmi_calls(spark, tables, as_of), "response_time_ms", "response_time_ms")
 
 
 def enrich_cmi_batch(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Sliced batches labelled from their CMI request, with processing and total times."""
-    return _batches(spark, tables, as_of)
+    return batch_calls(spark, tables, as_of)
 
 
 def cmi_batch_request_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Batches per minute, login, property code and type."""
-    return metrics.cmi_count(_batches(spark, tables, as_of), fill=None)
+    return metrics.cmi_count(batch_calls(spark, tables, as_of), fill=None)
 
 
 def cmi_batch_success_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Batches with a non-NULL success flag per login, property code and type."""
-    return metrics.cmi_success_count(_batches(spark, tables, as_of), fill=None)
+    return metrics.cmi_success_count(batch_calls(spark, tables, as_of), fill=None)
 
 
 def cmi_batch_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Min and max of total time, approximate median of processing time."""
     return metrics.cmi_response_time(
-        _batches(spark, tables, as_of), "total_processing_time_ms", "processing_time_ms", fill=None
+        batch_calls(spark, tables, as_of), "total_processing_time_ms", "processing_time_ms", fill=None
     )
 
 

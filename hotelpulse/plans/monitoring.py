@@ -182,7 +182,7 @@ def _cmi_points(calls: DataFrame, prefix: str, as_of: int, min_max: str, median:
 def cmi_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """CMI count, success and latency points for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, cmi_plans.CMI_TABLE)
-    calls = cmi_plans._cmi(spark, tables, as_of)
+    calls = cmi_plans.cmi_calls(spark, tables, as_of)
     points = _cmi_points(calls, "cmi_request", as_of, "response_time_ms", "response_time_ms", "stub")
     return _deliver(points, sink, as_of)
 
@@ -190,7 +190,7 @@ def cmi_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAUL
 def cmi_batch_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
     """CMI batch count, success and latency points for one ``as_of``."""
     as_of = resolve_as_of(spark, tables, as_of, cmi_plans.BATCH_TABLE)
-    batches = cmi_plans._batches(spark, tables, as_of)
+    batches = cmi_plans.batch_calls(spark, tables, as_of)
     points = _cmi_points(batches, "cmi_batch_request", as_of, "total_processing_time_ms", "processing_time_ms", None)
     return _deliver(points, sink, as_of)
 

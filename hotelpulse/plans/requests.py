@@ -127,9 +127,9 @@ def search_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFr
 
 # -- the same results in SQL ------------------------------------------------
 
-def _family_sql(table: str, start: str, end: str, brand: str, channel: str, trade: str,
-                success: str, stack: str, as_of: str | None) -> str:
-    """Enriched rows of a family in SQL; ``as_of`` NULL means no slice."""
+def family_sql(table: str, start: str, end: str, brand: str, channel: str, trade: str,
+               success: str, stack: str, as_of: str | None) -> str:
+    """Enriched rows of a family in SQL; ``as_of`` None means no slice."""
     if as_of is None:
         req = S.latest(table)
         proxy = S.latest("query_proxy_request_second")
@@ -150,7 +150,7 @@ def _family_sql(table: str, start: str, end: str, brand: str, channel: str, trad
     WHERE {S.ts('r.' + start)} IS NOT NULL"""
 
 
-_FAMILY_ARGS = {
+FAMILY_SQL_ARGS = {
     "book": ("book_request_second", "start_utc_timestamp", "end_utc_timestamp", "brand_id",
              "sales_channel_id", "trade_id", "success", "error_stack_trace"),
     "pre_book": ("pre_book_request_second", "start_utc_timestamp", "end_utc_timestamp", "brand_id",
@@ -162,8 +162,8 @@ _FAMILY_ARGS = {
 
 
 def _enriched_sql(family: str) -> str:
-    args = _FAMILY_ARGS[family]
-    return _family_sql(*args, as_of=S.default_as_of(args[0]))
+    args = FAMILY_SQL_ARGS[family]
+    return family_sql(*args, as_of=S.default_as_of(args[0]))
 
 
 def _labels(fill: str) -> str:

@@ -47,13 +47,18 @@ def message_stream_scan(spark: SparkSession, tables: str, queue: str = "SearchRe
 
 def union_proxy_streams(spark: SparkSession, tables: str, readers: int = 3,
                         out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Several readers share the proxy queue (each envelope to one reader); their union, kept whole."""
+    """Several readers share the proxy queue (each envelope to one reader); their union, kept whole.
+
+    Each reader is its own stream source with its own offsets in the
+    checkpoint; envelopes are split between them by ``ingest_seq``.
+    """
     out, checkpoint = _dirs(spark, "proxy_readers", out, checkpoint)
-    envelopes = stream_named(spark, tables, ENVELOPES).where(F.col("queue") == "QueryProxyRequest")
-    parts = [
-        envelopes.where(F.pmod(F.col("ingest_seq"), F.lit(readers)) == i).select("ingest_seq", "body")
-        for i in range(readers)
-    ]
+
+    def reader(i: int) -> DataFrame:
+        envelopes = stream_named(spark, tables, ENVELOPES).where(F.col("queue") == "QueryProxyRequest")
+        return envelopes.where(F.pmod(F.col("ingest_seq"), F.lit(readers)) == i).select("ingest_seq", "body")
+
+    parts = [reader(i) for i in range(readers)]
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)
