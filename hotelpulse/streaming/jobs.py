@@ -102,19 +102,28 @@ def stream_booking_counts(spark: SparkSession, tables: str, delay: str = "5 minu
                           out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Bookings joined to the streaming proxy rows and to the dimensions, counted per window and group.
 
-    Both streams carry a watermark and the left join is bounded in event
-    time, so its state is dropped as the watermark moves; windows are then
-    emitted once, in append mode.
+    Both streams carry a watermark; repeated deliveries of a stored key are
+    dropped within it, and the left join is bounded in event time, so join
+    state is dropped as the watermark moves.  Windows are emitted once, in
+    append mode.
     """
     out, checkpoint = _dirs(spark, "booking_counts_stream", out, checkpoint)
-    books = stream_named(spark, tables, "book_request_second").select(
-        "query_uuid", "brand_id", "sales_channel_id", "trade_id",
-        parse_event_time("start_utc_timestamp").alias("book_time"),
-    ).withWatermark("book_time", delay)
-    proxy = stream_named(spark, tables, "query_proxy_request_second").select(
-        F.col("query_uuid").alias("proxy_query_uuid"), "xml_booking_login",
-        parse_event_time("client_request_utc_timestamp").alias("proxy_time"),
-    ).withWatermark("proxy_time", delay)
+    books = (
+        stream_named(spark, tables, "book_request_second")
+        .select("query_second", "query_uuid", "brand_id", "sales_channel_id", "trade_id",
+                parse_event_time("start_utc_timestamp").alias("book_time"))
+        .withWatermark("book_time", delay)
+        .dropDuplicatesWithinWatermark(["query_second", "query_uuid"])
+        .drop("query_second")
+    )
+    proxy = (
+        stream_named(spark, tables, "query_proxy_request_second")
+        .select("query_second", F.col("query_uuid").alias("proxy_query_uuid"), "xml_booking_login",
+                parse_event_time("client_request_utc_timestamp").alias("proxy_time"))
+        .withWatermark("proxy_time", delay)
+        .dropDuplicatesWithinWatermark(["query_second", "proxy_query_uuid"])
+        .drop("query_second")
+    )
     labelled = with_dimensions(books, load_dimensions(spark, tables))
     joined = labelled.join(
         proxy,

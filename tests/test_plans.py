@@ -35,3 +35,11 @@ def test_archive_and_supplier_plans_stay_in_the_jvm(spark, sf01):
                suppliers.supplier_search_stats(spark, sf01, 1793587200)):
         plan = _plan(df)
         assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_backfill_reads_and_shuffles_the_proxy_table_once(spark, sf01):
+    from hotelpulse.plans import backfill
+
+    plan = _plan(backfill.backfill_counts(spark, sf01)).split("== Initial Plan ==")[-1]
+    assert plan.count("query_proxy_request_second.parquet") == 1
+    assert "Python" not in plan and "CartesianProduct" not in plan

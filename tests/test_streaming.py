@@ -126,3 +126,36 @@ def test_late_rows_beyond_the_allowance_may_drop_but_counts_stay_bounded(spark,
     # Windows well inside the stream are complete.
     middle = sorted(got)[len(got) // 2]
     assert got[middle] >= 1
+
+
+def test_queue_scan_and_append_sink_resume_without_repeats(spark, sf01):
+    tables_dir, held = _split_envelopes(sf01)[1:]
+    root = tempfile.mkdtemp(prefix="hotelpulse-resume-")
+    out, cp = os.path.join(root, "scan"), os.path.join(root, "scan-cp")
+    jobs.message_stream_scan(spark, tables_dir, "SupplierPreBookRequest", out=out, checkpoint=cp)
+    os.replace(held, os.path.join(tables_dir, "message_envelopes.parquet", "part-1.parquet"))
+    got = jobs.message_stream_scan(spark, tables_dir, "SupplierPreBookRequest", out=out, checkpoint=cp)
+    again = jobs.message_stream_scan(spark, tables_dir, "SupplierPreBookRequest", out=out, checkpoint=cp)
+    want = rows_of_sql(duck(sf01), "SELECT ingest_seq FROM message_envelopes WHERE queue = 'SupplierPreBookRequest'")
+    assert_same_rows(rows_of_spark(got.select("ingest_seq")), want)
+    assert_same_rows(rows_of_spark(again.select("ingest_seq")), want)
+    readers = jobs.union_proxy_streams(spark, tables_dir, out=os.path.join(root, "proxy"),
+                                       checkpoint=os.path.join(root, "proxy-cp"))
+    assert_same_rows(rows_of_spark(readers.select("ingest_seq")), rows_of_sql(
+        duck(sf01), "SELECT ingest_seq FROM message_envelopes WHERE queue = 'QueryProxyRequest'"))
+
+
+def test_booking_counts_stream_counts_labelled_bookings_once(spark, sf01):
+    got = jobs.stream_booking_counts(spark, sf01).collect()
+    con = duck(sf01)
+    labelled = con.execute(
+        "SELECT count(*) FROM (SELECT * FROM book_request_second QUALIFY row_number() OVER "
+        "(PARTITION BY query_second, query_uuid ORDER BY ingest_seq DESC) = 1) b "
+        "JOIN brand USING (brand_id) JOIN sales_channel USING (sales_channel_id) JOIN trade USING (trade_id)"
+    ).fetchall()[0][0]
+    stored = con.execute("SELECT count(*) FROM book_request_second b JOIN brand USING (brand_id) "
+                         "JOIN sales_channel USING (sales_channel_id) JOIN trade USING (trade_id)").fetchall()[0][0]
+    total = sum(r.booking_count for r in got)
+    # Repeated deliveries count once; windows still open at the end are not emitted.
+    assert 0 < total <= labelled <= stored
+    assert len({(r.time, *[getattr(r, c) for c in r.__fields__[1:7]]) for r in got}) == len(got)

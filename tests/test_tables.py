@@ -74,3 +74,24 @@ def test_pre_book_stats_read_the_ingested_call_table_when_present(spark, sf01):
     for as_of in (None, 1793587200):
         assert_same_rows(rows_of_spark(suppliers.supplier_pre_book_stats(spark, folder, as_of)),
                          rows_of_spark(suppliers.supplier_pre_book_stats(spark, sf01, as_of)))
+
+
+def test_dimension_load_keeps_the_last_line_per_key(spark, sf01):
+    import pyarrow.parquet as pq
+
+    from compare import assert_same_rows, rows_of_spark
+    from hotelpulse.plans import dimensions
+
+    got = rows_of_spark(dimensions.dimension_load(spark, sf01, os.path.join(tempfile.mkdtemp(), "dims")))
+    frame = pq.read_table(os.path.join(sf01, "trade.parquet")).to_pandas()
+    last = frame.drop_duplicates(["trade_id", "booking_country_id", "selling_country_id"], keep="last")
+    want = [tuple(None if v != v else v for v in row) for row in last.itertuples(index=False)]
+    assert_same_rows(got, want)
+
+
+def test_csv_scan_can_infer_types(spark, sf01):
+    from hotelpulse.plans import dimensions
+
+    inferred = dimensions.csv_dimension_scan(spark, sf01, os.path.join(tempfile.mkdtemp(), "csv"), infer_schema=True)
+    assert dict(inferred.dtypes)["trade_id"] == "int" and inferred.count() == spark.read.parquet(
+        os.path.join(sf01, "trade.parquet")).count()
