@@ -1,4 +1,7 @@
-"""Hand-computed cases on tables the tests build, including odd rows."""
+"""Hand-computed cases on tables the tests build, including odd rows.
+
+All ids, logins, labels and times below are made up for the tests.
+"""
 
 from __future__ import annotations
 

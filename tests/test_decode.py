@@ -27,6 +27,7 @@ def test_id_only_supplier_body_decodes_with_defaults():
 
 
 def test_truncated_body_does_not_decode():
+    # A deliberately truncated body, made up for the test.
     assert codec.decode(bytes.fromhex("0a05"), "SupplierSearchRequest") is None
 
 
@@ -85,7 +86,7 @@ def test_rejects_and_stored_rows(spark):
     env = _envelopes(spark, [
         (1, "QueryProxyRequest", good),
         (2, "QueryProxyRequest", day_first),
-        (3, "QueryProxyRequest", bytes.fromhex("0a05")),
+        (3, "QueryProxyRequest", bytes.fromhex("0a05")),  # truncated on purpose, made up for the test
         (4, "QueryProxyRequest", good),  # a redelivery
     ])
     bad = sorted(tuple(r) for r in rejects(env).collect())

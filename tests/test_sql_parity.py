@@ -82,14 +82,33 @@ def test_whole_history_query_matches_sql(spark, sf01, con01, name):
     assert_same_rows(got, rows_of_sql(con01, getattr(module, name.upper() + "_SQL")))
 
 
-@pytest.mark.parametrize("name", ["search_request_count", "book_response_time", "supplier_search_stats",
-                                  "cmi_batch_response_time", "trade_search_archive", "trade_search_archive_hourly",
-                                  "request_metrics_backfill", "book_outer_outcomes"])
-def test_odd_tables_match_sql(spark, data_root, name):
-    """The small tables with NULLs, repeated rows and repeated keys."""
-    odd = os.path.join(data_root, "odd")
-    if not os.path.isdir(odd):
+@pytest.fixture(scope="module")
+def odd(data_root):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
         pytest.skip("no odd tables")
-    module = {**{k: v[0] for k, v in WITH_AS_OF.items()}, **WHOLE_HISTORY}[name]
+    return folder
+
+
+@pytest.fixture(scope="module")
+def con_odd(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name", sorted(WITH_AS_OF))
+@pytest.mark.parametrize("as_of", [None, BURST])
+def test_sliced_query_on_odd_tables(spark, odd, con_odd, name, as_of):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    module, table = WITH_AS_OF[name]
+    sql = getattr(module, name.upper() + "_SQL")
+    if as_of is not None:
+        sql = sql.replace(S.default_as_of(table), str(as_of))
+    got = rows_of_spark(getattr(module, name)(spark, odd, as_of))
+    assert_same_rows(got, rows_of_sql(con_odd, sql))
+
+
+@pytest.mark.parametrize("name", sorted(WHOLE_HISTORY))
+def test_whole_history_query_on_odd_tables(spark, odd, con_odd, name):
+    module = WHOLE_HISTORY[name]
     got = rows_of_spark(getattr(module, name)(spark, odd))
-    assert_same_rows(got, rows_of_sql(duck(odd), getattr(module, name.upper() + "_SQL")))
+    assert_same_rows(got, rows_of_sql(con_odd, getattr(module, name.upper() + "_SQL")))
