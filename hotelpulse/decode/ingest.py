@@ -19,7 +19,7 @@ from hotelpulse.decode.messages import QUEUES, struct_type
 from hotelpulse.functions.labels import normalize_rooms
 from hotelpulse.functions.time import epoch_second
 from hotelpulse.session import run_concurrently, run_dir
-from hotelpulse.sources.tables import merged_table, read_table
+from hotelpulse.sources.tables import HOUR_COLUMN, merged_table, read_table
 
 ENVELOPES = "message_envelopes"
 
@@ -64,8 +64,9 @@ REJECTS = "rejects"
 def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) -> None:
     """Decode one batch of envelopes; write each queue's rows and the rejects as batch folders.
 
-    Rows go to ``<out>/<table>/batch=<id>`` and rejected envelopes, with body
-    and reason, to ``<out>/rejects/batch=<id>``.  Each folder is overwritten,
+    Rows go to ``<out>/<table>/batch=<id>``, partitioned by event hour so
+    later slices prune, and rejected envelopes, with body and reason, to
+    ``<out>/rejects/batch=<id>``.  Each folder is overwritten,
     so writing the same batch again changes nothing.  The batch is cached
     once and read per queue.
     """
@@ -73,7 +74,11 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) ->
 
     def write_queue(queue: str) -> None:
         rows = stored_rows(decode_envelopes(batch, queue), queue)
-        rows.write.mode("overwrite").parquet(f"{out}/{QUEUES[queue][2]}/batch={batch_id}")
+        hour = F.floor(F.col("query_second") / F.lit(3600)).cast("bigint")
+        (
+            rows.withColumn(HOUR_COLUMN, hour).write.mode("overwrite").partitionBy(HOUR_COLUMN)
+            .parquet(f"{out}/{QUEUES[queue][2]}/batch={batch_id}")
+        )
 
     def write_rejects() -> None:
         bad = rejects(batch.where(F.col("queue").isin(queues))).join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hotelpulse.functions.time import elapsed_ms
 from hotelpulse.plans import sqltext as S
 from hotelpulse.session import run_concurrently, run_dir
-from hotelpulse.sources.tables import HOUR_COLUMN, REQUEST_TABLES, current_table, key_of
+from hotelpulse.sources.tables import HOUR_COLUMN, REQUEST_TABLES, current_table, key_of, merged_table
 
 #: The stored request tables (supplier pre-book calls have no stored table).
 STORED_TABLES = [t for t in REQUEST_TABLES if t != "supplier_pre_book_request_second"]
@@ -50,17 +50,18 @@ def current_version(spark: SparkSession, table_root: str) -> str:
     return f"{table_root}/v={max(done):08d}"
 
 
-def compact_table(spark: SparkSession, tables: str, table: str, out: str) -> str:
+def compact_table(spark: SparkSession, tables: str, table: str, out: str, deltas: str | None = None) -> str:
     """Rewrite one table as its current state, partitioned by event hour, as a new version.
 
     Rows are range-partitioned on the event second: Spark samples the data to
     cut equal-sized ranges, so a burst hour is split over several tasks while a
     quiet one shares a task, and every file holds a sorted run of seconds whose
-    row-group statistics let slices skip the rest.
+    row-group statistics let slices skip the rest.  With ``deltas`` (the
+    batches written by ingest) the new version folds them in.
     """
     root = f"{out}/{table}"
     target = f"{root}/v={next_version(spark, root):08d}"
-    rows = current_table(spark, tables, table)
+    rows = current_table(spark, tables, table) if deltas is None else merged_table(spark, tables, deltas, table)
     rows = rows.withColumn(HOUR_COLUMN, F.floor(F.col("query_second") / F.lit(3600)).cast("bigint"))
     (
         rows.repartitionByRange("query_second", "query_uuid")
@@ -71,10 +72,14 @@ def compact_table(spark: SparkSession, tables: str, table: str, out: str) -> str
     return target
 
 
-def request_table_compaction(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Compact every stored request table; return the surviving key and ``ingest_seq`` per table."""
+def request_table_compaction(spark: SparkSession, tables: str, out: str | None = None,
+                             deltas: str | None = None) -> DataFrame:
+    """Compact every stored request table; return the surviving key and ``ingest_seq`` per table.
+
+    ``deltas`` adds the batches written by ingest to the stored rows.
+    """
     out = out or run_dir(spark, "compaction")
-    run_concurrently([lambda t=t: compact_table(spark, tables, t, out) for t in STORED_TABLES])
+    run_concurrently([lambda t=t: compact_table(spark, tables, t, out, deltas) for t in STORED_TABLES])
     parts = []
     for table in STORED_TABLES:
         df = spark.read.parquet(current_version(spark, f"{out}/{table}"))

@@ -143,17 +143,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def merged_table(spark: SparkSession, tables: str | None, deltas: str, name: str) -> DataFrame:
+def merged_table(
+    spark: SparkSession, tables: str | None, deltas: str, name: str, window: tuple[int, int] | None = None
+) -> DataFrame:
     """A request table's current state: stored rows plus written delta batches, latest per key.
 
-    Deltas live in ``<deltas>/<name>/batch=<id>``.  A table with no stored rows
-    is made of its deltas alone.
+    Deltas live in ``<deltas>/<name>/batch=<id>/event_hour=<h>``; a ``window``
+    of event seconds prunes them by hour and the stored rows by pushed
+    filters.  A table with no stored rows is made of its deltas alone.
+    Returned columns are the stored table's.
     """
     parts = []
     if path_exists(spark, f"{deltas}/{name}"):
-        parts.append(spark.read.parquet(f"{deltas}/{name}").drop("batch"))
+        delta = spark.read.parquet(f"{deltas}/{name}")
+        if window is not None:
+            delta = second_slice(delta, *window)
+        parts.append(delta.drop("batch", HOUR_COLUMN))
     if tables is not None and path_exists(spark, table_path(tables, name)):
-        parts.append(read_table(spark, tables, name))
+        stored = read_table(spark, tables, name)
+        parts.append(second_slice(stored, *window) if window is not None else stored)
     if not parts:
         raise ValueError(f"no rows for {name}")
     rows = parts[0]

@@ -95,3 +95,22 @@ def test_csv_scan_can_infer_types(spark, sf01):
     inferred = dimensions.csv_dimension_scan(spark, sf01, os.path.join(tempfile.mkdtemp(), "csv"), infer_schema=True)
     assert dict(inferred.dtypes)["trade_id"] == "int" and inferred.count() == spark.read.parquet(
         os.path.join(sf01, "trade.parquet")).count()
+
+
+def test_compaction_folds_ingested_deltas_in(spark, sf01):
+    from compare import assert_same_rows, rows_of_spark
+    from hotelpulse.decode.ingest import ingest_cmi
+    from hotelpulse.sources.tables import merged_table
+
+    root = tempfile.mkdtemp(prefix="hotelpulse-fold-")
+    deltas = os.path.join(root, "deltas")
+    ingest_cmi(spark, sf01, out=deltas)
+    tables.compact_table(spark, sf01, "cmi_request_updated_second", os.path.join(root, "out"), deltas)
+    compacted = spark.read.parquet(tables.current_version(spark, f"{root}/out/cmi_request_updated_second"))
+    merged = merged_table(spark, sf01, deltas, "cmi_request_updated_second")
+    key = ["query_second", "query_uuid", "ingest_seq"]
+    assert_same_rows(rows_of_spark(compacted.select(*key)), rows_of_spark(merged.select(*key)))
+    stored = spark.read.parquet(os.path.join(sf01, "cmi_request_updated_second.parquet")).count()
+    assert compacted.count() > stored * 0.9
+    sliced = merged_table(spark, sf01, deltas, "cmi_request_updated_second", (1793586600, 1793586900))
+    assert all(1793586600 <= r.query_second <= 1793586900 for r in sliced.collect())
