@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse.operators import metrics
 from hotelpulse.operators.enrich import BOOK, LABELS, PRE_BOOK, SEARCH, Family
-from hotelpulse.operators.points import explode_points, line_protocol, point, to_points
+from hotelpulse.operators.points import explode_points, point, to_points
 from hotelpulse.plans import cmi as cmi_plans
 from hotelpulse.plans import suppliers
 from hotelpulse.plans.requests import enriched_slice, resolve_as_of

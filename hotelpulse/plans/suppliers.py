@@ -9,7 +9,6 @@ rows in one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hotelpulse.operators import metrics
 from hotelpulse.operators.enrich import (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse.decode.ingest import ENVELOPES
 from hotelpulse.functions.time import parse_event_time
-from hotelpulse.operators.archive import archive_rows, rollup
+from hotelpulse.operators.archive import archive_rows, as_archive_types, rollup
 from hotelpulse.operators.enrich import LABELS, with_dimensions
 from hotelpulse.plans.archive import (
     ARCHIVE_PARTITION,
@@ -16,7 +16,6 @@ from hotelpulse.plans.archive import (
     archive_hour,
     read_archive,
 )
-from hotelpulse.operators.archive import as_archive_types
 from hotelpulse.plans import sqltext as S
 from hotelpulse.session import run_dir
 from hotelpulse.sources.dimensions import load_dimensions
