@@ -19,7 +19,7 @@ from hotelpulse.plans.archive import (
 from hotelpulse.plans import sqltext as S
 from hotelpulse.session import run_dir
 from hotelpulse.sources.dimensions import load_dimensions
-from hotelpulse.sources.tables import current_table, latest_rows
+from hotelpulse.sources.tables import HOUR_COLUMN, current_table, latest_rows
 from hotelpulse.streaming.common import run, stream_named
 
 
@@ -148,23 +148,27 @@ def refresh_archive_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     Touched hours are those of the batch's searches and the hour before each
     (a proxy row's earlier request time can move a search back an hour).
     Whole hours are recomputed from all searches stored so far, so the
-    archive never holds a partial percentile.
+    archive never holds a partial percentile.  The stored searches are
+    partitioned by event hour, so the recompute reads only the hours it needs.
     """
-    batch.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-    hours = batch.select(F.floor(F.col("query_second") / F.lit(3600)).cast("bigint").alias("h")).distinct()
+    hour = F.floor(F.col("query_second") / F.lit(3600)).cast("bigint")
+    (
+        batch.withColumn(HOUR_COLUMN, hour).write.mode("overwrite").partitionBy(HOUR_COLUMN)
+        .parquet(f"{state}/batch={batch_id}")
+    )
+    stored = spark.read.parquet(state)
+    hours = stored.where(F.col("batch") == batch_id).select(F.col(HOUR_COLUMN).alias("h")).distinct()
     touched = hours.union(hours.select((F.col("h") - 1).alias("h"))).distinct()
     lo_hi = touched.agg(F.min("h"), F.max("h")).first()
     if lo_hi[0] is None:
         return
     lo, hi = int(lo_hi[0]), int(lo_hi[1])
     # Searches of the touched range plus the next hour, whose proxy time may fall earlier.
-    searches = spark.read.parquet(state).drop("batch").where(
-        F.col("query_second").between(F.lit(lo * 3600), F.lit((hi + 2) * 3600 - 1))
-    )
-    searches = latest_rows(searches.select("query_second", "query_uuid", *SEARCH_COLUMNS, "ingest_seq"),
-                           ["query_second", "query_uuid"])
+    searches = stored.where(F.col(HOUR_COLUMN).between(F.lit(lo), F.lit(hi + 1))).drop("batch", HOUR_COLUMN)
+    searches = latest_rows(searches, ["query_second", "query_uuid"])
     rows = rollup(archive_rows(searches, proxy))
     rows = as_archive_types(rows).withColumn(ARCHIVE_PARTITION, archive_hour(F.col("search_date")))
+    # ``touched`` has at most two rows per hour of the batch's event-time span.
     rows = rows.join(F.broadcast(touched.withColumnRenamed("h", ARCHIVE_PARTITION)), ARCHIVE_PARTITION, "left_semi")
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
