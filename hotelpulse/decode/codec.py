@@ -28,6 +28,14 @@ def message_class(name: str) -> type:
     return _CLASSES[name]
 
 
+def _text(value):
+    # proto2 parsing does not check UTF-8; text that is not valid UTF-8 comes
+    # back as bytes, and such a body is not a valid encoding of the message.
+    if isinstance(value, bytes):
+        raise ValueError("string field is not valid UTF-8")
+    return value
+
+
 def to_record(msg, name: str) -> dict:
     """A decoded message as nested Python values, defaults filled in."""
     out = {}
@@ -35,12 +43,16 @@ def to_record(msg, name: str) -> dict:
         fname, kind = field[0], field[1]
         value = getattr(msg, fname)
         if len(field) > 3:
-            if kind in ("string", "int32") or kind in ENUMS:
+            if kind == "string":
+                out[fname] = [_text(v) for v in value]
+            elif kind == "int32" or kind in ENUMS:
                 out[fname] = list(value)
             else:
                 out[fname] = [to_record(v, kind) for v in value]
         elif kind in MESSAGES:
             out[fname] = to_record(value, kind)
+        elif kind == "string":
+            out[fname] = _text(value)
         else:
             out[fname] = value
     return out

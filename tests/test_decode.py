@@ -177,3 +177,12 @@ def test_supplier_pre_book_stats_against_calls_decoded_by_the_wire_reader(spark,
         want_sql = sql if as_of is None else sql.replace(
             "(SELECT max(query_second) FROM pre_book_request_second)", str(as_of))
         assert_same_rows(got, rows_of_sql(con, want_sql))
+
+
+def test_text_that_is_not_utf8_makes_the_body_corrupt(spark):
+    # Made-up bodies: an id of two bytes that are not UTF-8, and the same inside a repeated text field.
+    assert codec.decode(bytes([0x0A, 2, 0xFF, 0xFE]), "CMIRequest") is None
+    info = bytes([0x22, 2, 0xFF, 0xFE])  # suppliers_searched (field 4) of the response
+    assert codec.decode(bytes([0x2A, len(info)]) + info, "SearchRequest") is None
+    env = _envelopes(spark, [(1, "CMIRequest", bytes([0x0A, 2, 0xFF, 0xFE]))])
+    assert [tuple(r) for r in rejects(env).collect()] == [(1, "CMIRequest", "corrupt")]
