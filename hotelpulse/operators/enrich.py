@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotelpulse.functions.time import epoch_second, latency_seconds, parse_event_time, window_end
+from hotelpulse.functions.time import elapsed_ms, epoch_second, latency_seconds, parse_event_time, window_end
 from hotelpulse.sources.dimensions import Dimensions
 from hotelpulse.sources.tables import current_table, key_of, latest_rows, read_table, second_slice
 
@@ -97,18 +97,23 @@ def window_time(start: str | Column, duration_seconds: int) -> Column:
 
 
 def enrich_requests(
-    requests: DataFrame, dims: Dimensions, proxy: DataFrame, outer: bool = False, latency_scale: int = 1
+    requests: DataFrame, dims: Dimensions, proxy: DataFrame, outer: bool = False, latency_scale: int = 1,
+    true_ms: bool = False,
 ) -> DataFrame:
     """Label requests, attach the caller's login, the 5-minute window and latency.
 
     ``outer`` keeps every request (unknown ids give NULL labels); otherwise an
     unknown brand, channel or trade drops the request.  Requests whose start
-    does not read have no window and drop out either way.
+    does not read have no window and drop out either way.  Latency is whole
+    seconds (end second minus start second), or true milliseconds with
+    ``true_ms``.
     """
     how = "left" if outer else "inner"
     df = with_dimensions(requests, dims, how).join(proxy, "query_uuid", "left")
     df = df.withColumn("time", window_time("start_utc_timestamp", 300)).where(F.col("time").isNotNull())
     latency = latency_seconds("start_utc_timestamp", "end_utc_timestamp")
+    if true_ms:
+        latency = elapsed_ms("start_utc_timestamp", "end_utc_timestamp")
     if latency_scale != 1:
         latency = latency * F.lit(latency_scale)
     return df.select(
@@ -118,10 +123,13 @@ def enrich_requests(
 
 def enrich_family(
     spark: SparkSession, tables: str, family: Family, window: tuple[int, int] | None, dims: Dimensions,
-    outer: bool = False, latency_scale: int = 1,
+    outer: bool = False, latency_scale: int = 1, proxy_window: tuple[int, int] | None = None,
+    true_ms: bool = False,
 ) -> DataFrame:
+    """A family's requests of ``window`` enriched; proxy rows come from ``proxy_window`` (default the same)."""
     requests = family_requests(spark, tables, family, window)
-    return enrich_requests(requests, dims, proxy_logins(spark, tables, window), outer, latency_scale)
+    proxy = proxy_logins(spark, tables, proxy_window or window)
+    return enrich_requests(requests, dims, proxy, outer, latency_scale, true_ms)
 
 
 def supplier_calls(spark: SparkSession, tables: str, table: str, window: tuple[int, int] | None) -> DataFrame:
@@ -192,8 +200,13 @@ def enrich_supplier_booking_calls(
     )
 
 
-def cmi_requests(spark: SparkSession, tables: str, window: tuple[int, int] | None) -> DataFrame:
-    """Current CMI requests with latency (request minus response) and 1-minute window."""
+def cmi_requests(spark: SparkSession, tables: str, window: tuple[int, int] | None,
+                 corrected: bool = False) -> DataFrame:
+    """Current CMI requests with latency and 1-minute window.
+
+    Latency is request minus response time (negative), or response minus
+    request with ``corrected``.
+    """
     cols = [
         "login", "property_code", "cmi_query_type", "success",
         "client_request_utc_timestamp", "client_response_utc_timestamp",
@@ -205,14 +218,23 @@ def cmi_requests(spark: SparkSession, tables: str, window: tuple[int, int] | Non
         "property_code",
         "cmi_query_type",
         "success",
-        latency_seconds("client_response_utc_timestamp", "client_request_utc_timestamp").alias("response_time_ms"),
+        (latency_seconds("client_request_utc_timestamp", "client_response_utc_timestamp") if corrected
+         else latency_seconds("client_response_utc_timestamp", "client_request_utc_timestamp")).alias(
+            "response_time_ms"),
         window_time("client_request_utc_timestamp", 60).alias("time"),
     )
 
 
-def enrich_cmi_batches(spark: SparkSession, tables: str, window: tuple[int, int] | None) -> DataFrame:
-    """CMI batch calls labelled from their CMI request, with processing and total times."""
-    batch_cols = ["cmi_query_type", "success", "request_utc_timestamp", "response_utc_timestamp"]
+def enrich_cmi_batches(spark: SparkSession, tables: str, window: tuple[int, int] | None,
+                       corrected: bool = False) -> DataFrame:
+    """CMI batch calls labelled from their CMI request, with processing and total times.
+
+    By default a batch without a CMI request is labelled ``unknown`` and its
+    total time is -1.  With ``corrected`` the batch's own login and property
+    code are the fallback and a missing total stays NULL.
+    """
+    batch_cols = ["cmi_query_type", "success", "request_utc_timestamp", "response_utc_timestamp",
+                  "login", "property_code"]
     batches = current_table(spark, tables, "cmi_batch_request_updated_second", batch_cols, window)
     cmi = current_table(
         spark, tables, "cmi_request_updated_second",
@@ -225,15 +247,16 @@ def enrich_cmi_batches(spark: SparkSession, tables: str, window: tuple[int, int]
     )
     df = batches.join(cmi, "query_uuid", "left")
     response_second = epoch_second("response_utc_timestamp")
+    total = response_second - F.col("cmi_request_second")
+    own_login = [F.col("login")] if corrected else []
+    own_code = [F.col("property_code")] if corrected else []
     return df.select(
         "query_uuid",
-        F.coalesce("cmi_login", F.lit("unknown")).alias("login"),
-        F.coalesce("cmi_property_code", F.lit("unknown")).alias("property_code"),
+        F.coalesce("cmi_login", *own_login, F.lit("unknown")).alias("login"),
+        F.coalesce("cmi_property_code", *own_code, F.lit("unknown")).alias("property_code"),
         "cmi_query_type",
         (response_second - epoch_second("request_utc_timestamp")).alias("processing_time_ms"),
-        F.coalesce(response_second - F.col("cmi_request_second"), F.lit(-1).cast("bigint")).alias(
-            "total_processing_time_ms"
-        ),
+        (total if corrected else F.coalesce(total, F.lit(-1).cast("bigint"))).alias("total_processing_time_ms"),
         "success",
         window_time("request_utc_timestamp", 60).alias("time"),
     )

@@ -8,7 +8,7 @@ group never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotelpulse.functions.labels import error_flag, fill_null_text
@@ -39,10 +39,29 @@ def request_count(enriched: DataFrame, name: str, fill: str = "stub") -> DataFra
     return fill_null_text(out, LABELS, fill)
 
 
+def succeeded(corrected: bool = False) -> Column:
+    """A request's success: any non-NULL flag, or with ``corrected`` a flag reading ``true``."""
+    if corrected:
+        return F.trim(F.lower(F.col("success"))) == "true"
+    return F.col("success").isNotNull()
+
+
+def errored(corrected: bool = False) -> Column:
+    """A request's error: any non-NULL stack trace, or with ``corrected`` a non-empty one."""
+    if corrected:
+        return F.col("error_stack_trace").isNotNull() & (F.col("error_stack_trace") != "")
+    return F.col("error_stack_trace").isNotNull()
+
+
+def counted(enriched: DataFrame, condition: Column, name: str, fill: str = "stub") -> DataFrame:
+    """Rows meeting ``condition``, per group; groups with none emit no row."""
+    out = enriched.where(condition).groupBy(*K7).agg(F.count(F.lit(1)).alias(name))
+    return fill_null_text(out, LABELS, fill)
+
+
 def non_null_count(enriched: DataFrame, column: str, name: str, fill: str = "stub") -> DataFrame:
     """Rows whose ``column`` is not NULL, per group; groups with none emit no row."""
-    out = enriched.where(F.col(column).isNotNull()).groupBy(*K7).agg(F.count(F.lit(1)).alias(name))
-    return fill_null_text(out, LABELS, fill)
+    return counted(enriched, F.col(column).isNotNull(), name, fill)
 
 
 def response_time(enriched: DataFrame, null_fill: int | None = None, fill: str = "stub") -> DataFrame:
@@ -113,11 +132,21 @@ def supplier_search_stats(joined: DataFrame, corrected: bool = False) -> DataFra
     return fill_null_text(out, [c for c in K_SUPPLIER_SEARCH if c not in ("time", "source")], "stub")
 
 
-def supplier_booking_stats(joined: DataFrame, count_name: str) -> DataFrame:
-    """Per supplier and client group: numeric success sum, proxied count, latency percentiles."""
+def supplier_booking_stats(joined: DataFrame, count_name: str, corrected: bool = False) -> DataFrame:
+    """Per supplier and client group: numeric success sum, proxied count, latency percentiles.
+
+    With ``corrected``, the count is of calls (proxied or not) and
+    ``success_rate`` is the share of calls whose flag reads ``true``.
+    """
+    if corrected:
+        rate = F.avg(F.when(F.trim(F.lower(F.col("success"))) == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
+        count = F.count(F.lit(1))
+    else:
+        rate = F.sum(F.expr("try_cast(success AS DOUBLE)"))
+        count = F.count("query_uuid")
     out = joined.groupBy(*KS).agg(
-        F.sum(F.expr("try_cast(success AS DOUBLE)")).alias("success_rate"),
-        F.count("query_uuid").alias(count_name),
+        rate.alias("success_rate"),
+        count.alias(count_name),
         approx_percentile("process_time_ms", [0.5, 0.95, 0.99]).alias("_p"),
     )
     out = out.select(

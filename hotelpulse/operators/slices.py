@@ -43,6 +43,23 @@ def metric_window(as_of: int) -> tuple[int, int]:
     return hi - METRIC_SPAN, hi
 
 
+#: Slack on the proxy side of an aligned slice: a proxy row's client request
+#: starts a few seconds before the request it carries.
+PROXY_SLACK = 60
+
+
+def aligned_metric_windows(as_of: int) -> tuple[tuple[int, int], tuple[int, int]]:
+    """One whole five-minute window of requests, and the proxy seconds around it.
+
+    The request slice is the window that starts at or before ``as_of - 600``
+    (``[start, start + 300)``), so consecutive runs tile time without sharing a
+    second or splitting a window; proxy rows are read with slack on both sides.
+    """
+    lo = (as_of - METRIC_LAG - METRIC_SPAN) // METRIC_SPAN * METRIC_SPAN
+    hi = lo + METRIC_SPAN - 1
+    return (lo, hi), (lo - PROXY_SLACK, hi + PROXY_SLACK)
+
+
 def archive_windows(as_of: int) -> tuple[tuple[int, int], tuple[int, int]]:
     """Search seconds ``[as_of-300, as_of]`` and proxy seconds ``[as_of-305, as_of]``."""
     return (as_of - ARCHIVE_SPAN, as_of), (as_of - ARCHIVE_SPAN - ARCHIVE_PROXY_SLACK, as_of)

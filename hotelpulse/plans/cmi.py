@@ -19,14 +19,15 @@ CMI_TABLE = "cmi_request_updated_second"
 BATCH_TABLE = "cmi_batch_request_updated_second"
 
 
-def cmi_calls(spark: SparkSession, tables: str, as_of) -> DataFrame:
+def cmi_calls(spark: SparkSession, tables: str, as_of, corrected: bool = False) -> DataFrame:
     """Current CMI calls of the lagged slice, with latency and 1-minute window."""
-    return cmi_requests(spark, tables, metric_window(resolve_as_of(spark, tables, as_of, CMI_TABLE)))
+    return cmi_requests(spark, tables, metric_window(resolve_as_of(spark, tables, as_of, CMI_TABLE)), corrected)
 
 
-def batch_calls(spark: SparkSession, tables: str, as_of) -> DataFrame:
+def batch_calls(spark: SparkSession, tables: str, as_of, corrected: bool = False) -> DataFrame:
     """Current CMI batch calls of the lagged slice, labelled from their CMI request."""
-    return enrich_cmi_batches(spark, tables, metric_window(resolve_as_of(spark, tables, as_of, BATCH_TABLE)))
+    window = metric_window(resolve_as_of(spark, tables, as_of, BATCH_TABLE))
+    return enrich_cmi_batches(spark, tables, window, corrected)
 
 
 def cmi_request_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
@@ -39,14 +40,19 @@ def cmi_success_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame
     return metrics.cmi_success_count(cmi_calls(spark, tables, as_of))
 
 
-def cmi_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    """Min, max and approximate median of request-minus-response seconds."""
-    return metrics.cmi_response_time(cmi_calls(spark, tables, as_of), "response_time_ms", "response_time_ms")
+def cmi_response_time(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
+    """Min, max and approximate median of request-minus-response seconds.
 
+    ``corrected`` measures response minus request instead, so latencies are
+    positive.
+    """
+    calls = cmi_calls(spark, tables, as_of, corrected)
+    return metrics.cmi_response_time(calls, "response_time_ms", "response_time_ms")
 
-def enrich_cmi_batch(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+
+def enrich_cmi_batch(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Sliced batches labelled from their CMI request, with processing and total times."""
-    return batch_calls(spark, tables, as_of)
+    return batch_calls(spark, tables, as_of, corrected)
 
 
 def cmi_batch_request_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
@@ -59,11 +65,15 @@ def cmi_batch_success_count(spark: SparkSession, tables: str, as_of=None) -> Dat
     return metrics.cmi_success_count(batch_calls(spark, tables, as_of), fill=None)
 
 
-def cmi_batch_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    """Min and max of total time, approximate median of processing time."""
-    return metrics.cmi_response_time(
-        batch_calls(spark, tables, as_of), "total_processing_time_ms", "processing_time_ms", fill=None
-    )
+def cmi_batch_response_time(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
+    """Min and max of total time, approximate median of processing time.
+
+    ``corrected`` falls back to the batch's own labels, leaves a missing total
+    NULL instead of -1, and takes all three statistics over total time.
+    """
+    batches = batch_calls(spark, tables, as_of, corrected)
+    median = "total_processing_time_ms" if corrected else "processing_time_ms"
+    return metrics.cmi_response_time(batches, "total_processing_time_ms", median, fill=None)
 
 
 # -- the same results in SQL ------------------------------------------------

@@ -3,6 +3,12 @@
 The slice is ``[as_of-600, as_of-300]`` in event seconds.  Requests join their
 labels and proxy login (see :mod:`hotelpulse.operators.enrich`), and are
 grouped per five-minute window end and label group.
+
+Every job takes ``corrected=False``.  The default keeps the established
+definitions (any non-NULL success flag or stack trace counts, whole-second
+latency, an unaligned 301-second slice).  ``corrected=True`` counts flags
+reading ``true`` and non-empty stack traces, measures true milliseconds and
+reads one whole aligned window.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hotelpulse.operators import metrics
 from hotelpulse.plans import sqltext as S
 from hotelpulse.operators.enrich import BOOK, PRE_BOOK, SEARCH, Family, enrich_family
-from hotelpulse.operators.slices import as_epoch, latest_second, metric_window
+from hotelpulse.operators.slices import aligned_metric_windows, as_epoch, latest_second, metric_window
 from hotelpulse.sources.dimensions import load_dimensions
 from hotelpulse.sources.tables import read_table
 
@@ -24,26 +30,37 @@ def resolve_as_of(spark: SparkSession, tables: str, as_of, table: str) -> int:
     return as_epoch(as_of)
 
 
-def enriched_slice(spark: SparkSession, tables: str, family: Family, as_of=None) -> DataFrame:
+def enriched_slice(spark: SparkSession, tables: str, family: Family, as_of=None, corrected: bool = False) -> DataFrame:
+    """A family's enriched requests for one run.
+
+    By default the slice is ``[as_of-600, as_of-300]`` for requests and proxy
+    rows alike, with whole-second latency.  ``corrected`` reads one whole
+    aligned window of requests, proxy rows with slack around it, and true
+    millisecond latency.
+    """
     as_of = resolve_as_of(spark, tables, as_of, family.table)
-    return enrich_family(spark, tables, family, metric_window(as_of), load_dimensions(spark, tables))
+    dims = load_dimensions(spark, tables)
+    if corrected:
+        window, proxy_window = aligned_metric_windows(as_of)
+        return enrich_family(spark, tables, family, window, dims, proxy_window=proxy_window, true_ms=True)
+    return enrich_family(spark, tables, family, metric_window(as_of), dims)
 
 
 # -- enrichment -------------------------------------------------------------
 
-def enrich_book(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def enrich_book(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Sliced bookings with labels, login, window and whole-second latency."""
-    return enriched_slice(spark, tables, BOOK, as_of)
+    return enriched_slice(spark, tables, BOOK, as_of, corrected)
 
 
-def enrich_pre_book(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def enrich_pre_book(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Sliced pre-bookings with labels, login, window and whole-second latency."""
-    return enriched_slice(spark, tables, PRE_BOOK, as_of)
+    return enriched_slice(spark, tables, PRE_BOOK, as_of, corrected)
 
 
-def enrich_search(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def enrich_search(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Sliced searches with labels, login, window and whole-second latency."""
-    return enriched_slice(spark, tables, SEARCH, as_of)
+    return enriched_slice(spark, tables, SEARCH, as_of, corrected)
 
 
 def enrich_book_outer(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,74 +72,83 @@ def enrich_book_outer(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- bookings ---------------------------------------------------------------
 
-def book_request_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def book_request_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Bookings per window and label group; NULL labels become ``NullValue``."""
-    return metrics.request_count(enriched_slice(spark, tables, BOOK, as_of), "book_count", fill="NullValue")
+    return metrics.request_count(
+        enriched_slice(spark, tables, BOOK, as_of, corrected), "book_count", fill="NullValue"
+    )
 
 
-def book_success_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def book_success_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Bookings with a non-NULL success flag per window and label group."""
-    return metrics.non_null_count(enriched_slice(spark, tables, BOOK, as_of), "success", "success_count")
+    return metrics.counted(
+        enriched_slice(spark, tables, BOOK, as_of, corrected), metrics.succeeded(corrected), "success_count"
+    )
 
 
-def book_errors_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def book_errors_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Bookings with a non-NULL stack trace per window and label group."""
-    return metrics.non_null_count(
-        enriched_slice(spark, tables, BOOK, as_of), "error_stack_trace", "errors_count"
+    return metrics.counted(
+        enriched_slice(spark, tables, BOOK, as_of, corrected), metrics.errored(corrected), "errors_count"
     )
 
 
-def book_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def book_response_time(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Booking latency min, max and approximate median; groups without latency get -1."""
-    return metrics.response_time(enriched_slice(spark, tables, BOOK, as_of), null_fill=-1)
+    return metrics.response_time(enriched_slice(spark, tables, BOOK, as_of, corrected),
+                                 null_fill=None if corrected else -1)
 
 
 # -- pre-bookings -----------------------------------------------------------
 
-def pre_book_request_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def pre_book_request_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Pre-bookings per window and label group."""
-    return metrics.request_count(enriched_slice(spark, tables, PRE_BOOK, as_of), "pre_book_count")
+    return metrics.request_count(enriched_slice(spark, tables, PRE_BOOK, as_of, corrected), "pre_book_count")
 
 
-def pre_book_success_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def pre_book_success_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Pre-bookings with a non-NULL success flag per window and label group."""
-    return metrics.non_null_count(enriched_slice(spark, tables, PRE_BOOK, as_of), "success", "success_count")
+    return metrics.counted(
+        enriched_slice(spark, tables, PRE_BOOK, as_of, corrected), metrics.succeeded(corrected), "success_count"
+    )
 
 
-def pre_book_errors_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def pre_book_errors_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Pre-bookings with a non-NULL stack trace per window and label group."""
-    return metrics.non_null_count(
-        enriched_slice(spark, tables, PRE_BOOK, as_of), "error_stack_trace", "errors_count"
+    return metrics.counted(
+        enriched_slice(spark, tables, PRE_BOOK, as_of, corrected), metrics.errored(corrected), "errors_count"
     )
 
 
-def pre_book_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def pre_book_response_time(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Pre-booking latency min, max and approximate median per group."""
-    return metrics.response_time(enriched_slice(spark, tables, PRE_BOOK, as_of))
+    return metrics.response_time(enriched_slice(spark, tables, PRE_BOOK, as_of, corrected))
 
 
 # -- searches ---------------------------------------------------------------
 
-def search_request_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def search_request_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Searches per window and label group."""
-    return metrics.request_count(enriched_slice(spark, tables, SEARCH, as_of), "search_count")
+    return metrics.request_count(enriched_slice(spark, tables, SEARCH, as_of, corrected), "search_count")
 
 
-def search_success_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def search_success_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Searches with a non-NULL success flag per window and label group."""
-    return metrics.non_null_count(enriched_slice(spark, tables, SEARCH, as_of), "success", "success_count")
+    return metrics.counted(
+        enriched_slice(spark, tables, SEARCH, as_of, corrected), metrics.succeeded(corrected), "success_count"
+    )
 
 
-def search_errors_count(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def search_errors_count(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Searches with a non-NULL stack trace per window and label group."""
-    return metrics.non_null_count(
-        enriched_slice(spark, tables, SEARCH, as_of), "error_stack_trace", "errors_count"
+    return metrics.counted(
+        enriched_slice(spark, tables, SEARCH, as_of, corrected), metrics.errored(corrected), "errors_count"
     )
 
 
-def search_response_time(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def search_response_time(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
     """Search latency min, max and approximate median per group."""
-    return metrics.response_time(enriched_slice(spark, tables, SEARCH, as_of))
+    return metrics.response_time(enriched_slice(spark, tables, SEARCH, as_of, corrected))
 
 
 # -- the same results in SQL ------------------------------------------------

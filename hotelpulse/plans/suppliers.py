@@ -113,14 +113,22 @@ def enrich_supplier_pre_book(spark: SparkSession, tables: str, as_of=None) -> Da
     return _supplier_booking_joined(spark, tables, calls, PRE_BOOK, as_of)
 
 
-def supplier_book_stats(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    """Per supplier and client group: success sum, proxied book count, latency percentiles."""
-    return metrics.supplier_booking_stats(enrich_supplier_book(spark, tables, as_of), "book_count")
+def supplier_book_stats(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
+    """Per supplier and client group: success sum, proxied book count, latency percentiles.
 
+    ``corrected`` counts every call and reports the share of successful calls.
+    """
+    return metrics.supplier_booking_stats(enrich_supplier_book(spark, tables, as_of), "book_count", corrected)
+
+
+def supplier_pre_book_stats(spark: SparkSession, tables: str, as_of=None, corrected: bool = False) -> DataFrame:
+    """Per supplier and client group: success sum, proxied pre-book count, latency percentiles.
 
-def supplier_pre_book_stats(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    """Per supplier and client group: success sum, proxied pre-book count, latency percentiles."""
-    return metrics.supplier_booking_stats(enrich_supplier_pre_book(spark, tables, as_of), "pre_book_count")
+    ``corrected`` counts every call and reports the share of successful calls.
+    """
+    return metrics.supplier_booking_stats(
+        enrich_supplier_pre_book(spark, tables, as_of), "pre_book_count", corrected
+    )
 
 
 # -- the same results in SQL ------------------------------------------------

@@ -168,3 +168,59 @@ def test_archive_grain_full_timestamp_and_hourly(spark, schema_dir):
     assert archive.trade_search_archive(spark, folder, HI).count() == 2
     hourly = archive.trade_search_archive_hourly(spark, folder).collect()
     assert len(hourly) == 1 and hourly[0].xml_book_login == "unknown" and hourly[0].search_count == 2
+
+
+def test_corrected_success_and_millisecond_latency(spark, schema_dir):
+    rows = [search(u, LO + 10, i, success=s) for i, (u, s) in enumerate(
+        [("a", "true"), ("b", "false"), ("c", ""), ("d", None), ("e", " TRUE ")])]
+    rows.append(search("t", LO + 5, 9, frac=".900", end=utc(LO + 6, ".100")))
+    folder = write_tables(spark, schema_dir, {**DIMENSIONS, "search_request_second": rows,
+                                              "query_proxy_request_second": []})
+    window_start = (AS_OF - 600) // 300 * 300
+    got = requests.search_success_count(spark, folder, window_start + 600, corrected=True).collect()
+    assert [r.success_count for r in got] == [3]
+    latency = {r.query_uuid: r.response_time_ms
+               for r in requests.enrich_search(spark, folder, window_start + 600, corrected=True).collect()}
+    assert latency["t"] == 200 and latency["a"] == 1000
+
+
+def test_aligned_slice_reads_one_whole_window(spark, schema_dir):
+    start = (AS_OF - 600) // 300 * 300
+    rows = [search("a", start - 1, 1), search("b", start, 2), search("c", start + 299, 3), search("d", start + 300, 4)]
+    folder = write_tables(spark, schema_dir, {**DIMENSIONS, "search_request_second": rows,
+                                              "query_proxy_request_second": [proxy("b", start - 8, 5)]})
+    got = requests.enrich_search(spark, folder, AS_OF, corrected=True).collect()
+    assert sorted(r.query_uuid for r in got) == ["b", "c"]
+    assert {r.query_uuid: r.xml_booking_login for r in got}["b"] == "login_a"
+
+
+def test_corrected_cmi_latency_and_batch_labels(spark, schema_dir):
+    cmi_rows = [{"query_second": LO + 10, "query_uuid": "x", "ingest_seq": 1, "login": "L", "property_code": "P",
+                 "cmi_query_type": 2, "success": "true", "client_request_utc_timestamp": utc(LO + 10),
+                 "client_response_utc_timestamp": utc(LO + 13)}]
+    batch = [{"query_second": LO + 10, "query_uuid": "z", "ingest_seq": 9, "cmi_query_type": 3,
+              "request_utc_timestamp": utc(LO + 10), "response_utc_timestamp": utc(LO + 11), "success": None,
+              "login": "own", "property_code": "code"}]
+    folder = write_tables(spark, schema_dir, {"cmi_request_updated_second": cmi_rows,
+                                              "cmi_batch_request_updated_second": batch})
+    assert [r.min_response_time_ms for r in cmi.cmi_response_time(spark, folder, AS_OF, corrected=True).collect()] == [3]
+    e = cmi.enrich_cmi_batch(spark, folder, AS_OF, corrected=True).first()
+    assert (e.login, e.property_code, e.total_processing_time_ms) == ("own", "code", None)
+    r = cmi.cmi_batch_response_time(spark, folder, AS_OF, corrected=True).first()
+    assert (r.min_response_time_ms, r.max_response_time_ms, r.perc_response_time_ms) == (None, None, None)
+
+
+def test_corrected_supplier_booking_counts_every_call(spark, schema_dir):
+    calls = [{"query_second": LO + 5, "query_uuid": "b", "source": "S", "ingest_seq": i,
+              "start_utc_timestamp": utc(LO + 5), "end_utc_timestamp": utc(LO + 9), "success": s}
+             for i, s in [(2, "true")]]
+    calls.append({**calls[0], "query_uuid": "c", "ingest_seq": 3, "success": "false"})
+    folder = write_tables(spark, schema_dir, {
+        **DIMENSIONS,
+        "book_request_second": [booking("b", LO + 5, 1), booking("c", LO + 6, 4)],
+        "supplier_book_request_second": calls,
+        "query_proxy_request_second": [proxy("b", LO + 5, 5)],
+    })
+    rows = suppliers.supplier_book_stats(spark, folder, AS_OF, corrected=True).collect()
+    assert sorted((r.xml_booking_login, r.book_count, r.success_rate) for r in rows) == [
+        ("login_a", 1, 1.0), ("stub", 1, 0.0)]
