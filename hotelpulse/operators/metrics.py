@@ -81,7 +81,7 @@ def response_time(enriched: DataFrame, null_fill: int | None = None, fill: str =
     return fill_null_text(out, LABELS, fill)
 
 
-def family_measures(enriched: DataFrame) -> DataFrame:
+def family_measures(enriched: DataFrame, corrected: bool = False) -> DataFrame:
     """All four measures of a request family in one aggregate.
 
     Used by the monitoring runs, which would otherwise scan and join the same
@@ -89,8 +89,8 @@ def family_measures(enriched: DataFrame) -> DataFrame:
     """
     return enriched.groupBy(*K7).agg(
         F.count(F.lit(1)).alias("request_count"),
-        F.count("success").alias("success_count"),
-        F.count("error_stack_trace").alias("errors_count"),
+        F.count(F.when(succeeded(corrected), F.lit(1))).alias("success_count"),
+        F.count(F.when(errored(corrected), F.lit(1))).alias("errors_count"),
         F.min("response_time_ms").alias("min_response_time_ms"),
         F.max("response_time_ms").alias("max_response_time_ms"),
         approx_percentile("response_time_ms", 0.5).cast("double").alias("perc_response_time_ms"),

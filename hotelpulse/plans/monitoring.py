@@ -45,13 +45,13 @@ def _deliver(points: DataFrame, sink, as_of: int) -> DataFrame:
 
 
 def family_points(enriched: DataFrame, prefix: str, count_field: str, count_fill: str,
-                  abs_min: bool, null_latency: int | None) -> DataFrame:
+                  abs_min: bool, null_latency: int | None, corrected: bool = False) -> DataFrame:
     """Count, success, error and latency points of one request family, from one aggregate.
 
     A group with no successes (or no errors) has a NULL field there, so that
     point has no fields and is dropped, as the filtered count has no row.
     """
-    m = metrics.family_measures(enriched)
+    m = metrics.family_measures(enriched, corrected)
     time = F.col("time")
 
     def labels(fill: str) -> list[tuple[str, Column]]:
@@ -75,27 +75,33 @@ def family_points(enriched: DataFrame, prefix: str, count_field: str, count_fill
     ])
 
 
-def _family_run(spark, tables, family: Family, as_of, sink=DEFAULT_SINK, **kw) -> DataFrame:
+def _family_run(spark, tables, family: Family, as_of, sink=DEFAULT_SINK, corrected: bool = False,
+                **kw) -> DataFrame:
     as_of = resolve_as_of(spark, tables, as_of, family.table)
-    points = family_points(enriched_slice(spark, tables, family, as_of), **kw)
+    if corrected:
+        kw["null_latency"] = None
+    points = family_points(enriched_slice(spark, tables, family, as_of, corrected), corrected=corrected, **kw)
     return _deliver(points, sink, as_of)
 
 
-def book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
+def book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK,
+                        corrected: bool = False) -> DataFrame:
     """Booking count, success, error and latency points for one ``as_of``."""
-    return _family_run(spark, tables, BOOK, as_of, sink, prefix="book", count_field="book_count",
+    return _family_run(spark, tables, BOOK, as_of, sink, corrected, prefix="book", count_field="book_count",
                        count_fill="NullValue", abs_min=False, null_latency=-1)
 
 
-def pre_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
+def pre_book_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK,
+                            corrected: bool = False) -> DataFrame:
     """Pre-booking count, success, error and latency points for one ``as_of``."""
-    return _family_run(spark, tables, PRE_BOOK, as_of, sink, prefix="pre_book", count_field="pre_book_count",
+    return _family_run(spark, tables, PRE_BOOK, as_of, sink, corrected, prefix="pre_book", count_field="pre_book_count",
                        count_fill="stub", abs_min=False, null_latency=None)
 
 
-def search_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK) -> DataFrame:
+def search_monitoring_run(spark: SparkSession, tables: str, as_of=None, sink=DEFAULT_SINK,
+                          corrected: bool = False) -> DataFrame:
     """Search count, success, error and latency points for one ``as_of`` (minimum as absolute value)."""
-    return _family_run(spark, tables, SEARCH, as_of, sink, prefix="search", count_field="search_count",
+    return _family_run(spark, tables, SEARCH, as_of, sink, corrected, prefix="search", count_field="search_count",
                        count_fill="stub", abs_min=True, null_latency=None)
 
 

@@ -103,3 +103,18 @@ def test_cmi_points_match_queries(spark, sf01, kind):
                       [("min_response_time", "min_response_time_ms"), ("max_response_time", "max_response_time_ms")],
                       [("perc_response_time", "perc_response_time_ms")], time=when)
     assert got == want
+
+
+def test_corrected_points_match_corrected_queries(spark, sf01):
+    got = _points(monitoring.search_monitoring_run(spark, sf01, AS_OF, sink=None, corrected=True))
+
+    def q(name):
+        return getattr(requests, f"search_{name}")(spark, sf01, AS_OF, corrected=True).collect()
+
+    want = _expected(q("request_count"), "search_request_count", LABELS, [("search_count", "search_count")])
+    want += _expected(q("success_count"), "search_success_count", LABELS, [("success_count", "success_count")])
+    want += _expected(q("errors_count"), "search_errors_count", LABELS, [("errors_count", "errors_count")])
+    want += _expected(q("response_time"), "search_response_time", LABELS,
+                      [("min_response_time", "min_response_time_ms"), ("max_response_time", "max_response_time_ms"),
+                       ("perc_response_time", "perc_response_time_ms")], abs_min=True)
+    assert got == want
