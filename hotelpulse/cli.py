@@ -1,6 +1,6 @@
 """Command line: run one job and write its result.
 
-    python -m hotelpulse JOB TABLES [--as-of TIME] [--out PATH] [--format parquet]
+    python -m hotelpulse JOB TABLES [--as-of TIME] [--corrected] [--out PATH] [--format parquet]
     spark-submit --py-files hotelpulse.zip hotelpulse/cli.py JOB TABLES [...]
 
 ``JOB`` is a job name (``python -m hotelpulse --list`` prints them).  Jobs run
@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", choices=sorted(registry), metavar="JOB")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet for each table")
     parser.add_argument("--as-of", help="epoch seconds or UTC 'yyyy-MM-dd HH:mm:ss' for scheduled jobs")
+    parser.add_argument("--corrected", action="store_true", help="corrected metric definitions, where a job has them")
     parser.add_argument("--out", help="write the result here instead of printing its row count")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true", help="print the job names")
@@ -59,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.as_of is not None and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = int(args.as_of) if args.as_of.isdigit() else args.as_of
+    if args.corrected:
+        if "corrected" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} has no corrected form")
+        kwargs["corrected"] = True
     spark = SparkSession.builder.appName(f"hotelpulse-{args.job}").getOrCreate()
     result = fn(spark, args.tables, **kwargs)
     if args.out:
