@@ -37,3 +37,23 @@ def test_integer_fields_truncate_toward_zero(spark):
 def test_batches_of_at_most_the_given_size():
     sizes = [len(b) for b in batched((str(i) for i in range(2500)), 1000)]
     assert sizes == [1000, 1000, 500]
+
+
+def test_sender_gets_every_line_in_batches(spark, sf01, tmp_path):
+    import glob
+    import uuid
+
+    from hotelpulse.plans import monitoring
+    from hotelpulse.sinks.points import LineProtocolSender
+
+    folder = str(tmp_path)
+
+    def sender(lines):
+        with open(f"{folder}/{uuid.uuid4().hex}.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines))
+
+    points = monitoring.search_monitoring_run(spark, sf01, 1793587200, sink=LineProtocolSender(sender, batch_size=7))
+    batches = [open(p, encoding="utf-8").read().split("\n") for p in glob.glob(f"{folder}/*.txt")]
+    assert all(1 <= len(b) <= 7 for b in batches)
+    sent = sorted(line for b in batches for line in b)
+    assert sent == sorted(r.line for r in line_protocol(points).collect())
