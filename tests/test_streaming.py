@@ -159,3 +159,29 @@ def test_booking_counts_stream_counts_labelled_bookings_once(spark, sf01):
     # Repeated deliveries count once; windows still open at the end are not emitted.
     assert 0 < total <= labelled <= stored
     assert len({(r.time, *[getattr(r, c) for c in r.__fields__[1:7]]) for r in got}) == len(got)
+
+
+def test_a_row_later_than_the_allowance_is_left_out(spark, sf001):
+    import datetime as dt
+
+    from builders import write_tables
+    from test_cases import search
+
+    base = 1793577600  # 2026-11-02 00:00:00 UTC; rows below are made up for the test
+    batches = [
+        [search(f"a{i}", base + 60 * i, i) for i in range(21)],  # 00:00 .. 00:20: watermark reaches 00:15
+        [search("late1", base + 60, 100)],  # 00:01, one batch later: may still be counted
+        [search("late2", base + 120, 101)],  # 00:02, two batches later: dropped
+    ]
+    root = tempfile.mkdtemp(prefix="hotelpulse-late-")
+    folder = os.path.join(root, "tables", "search_request_second.parquet")
+    os.makedirs(folder)
+    for i, rows in enumerate(batches):
+        src = os.path.join(write_tables(spark, sf001, {"search_request_second": rows}), "search_request_second.parquet")
+        part = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        os.replace(os.path.join(src, part), os.path.join(folder, f"part-{i}.parquet"))
+    got = jobs.stream_late_data(spark, os.path.join(root, "tables"), out=os.path.join(root, "out"),
+                                checkpoint=os.path.join(root, "cp"), max_files_per_trigger=1).collect()
+    first = [r.search_count for r in got if r.time == dt.datetime(2026, 11, 2, 0, 5)]
+    assert len(first) == 1 and first[0] in (5, 6)  # emitted once; the 00:02 row never revises it
+    assert len({r.time for r in got}) == len(got)
