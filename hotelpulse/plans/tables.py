@@ -16,9 +16,14 @@ from hotelpulse.sources.tables import HOUR_COLUMN, REQUEST_TABLES, current_table
 STORED_TABLES = [t for t in REQUEST_TABLES if t != "supplier_pre_book_request_second"]
 
 
-def request_table_scan(spark: SparkSession, tables: str, table: str = "query_proxy_request_second") -> DataFrame:
-    """A stored request table as its current state: the latest stored version of every key."""
-    return current_table(spark, tables, table)
+def request_table_scan(spark: SparkSession, tables: str, table: str = "query_proxy_request_second",
+                       fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """A stored request table as its current state: the latest stored version of every key.
+
+    ``fmt`` and ``options`` read tables kept in another batch format (for
+    example ORC, or JSON with a schema option).
+    """
+    return current_table(spark, tables, table, fmt=fmt, options=options)
 
 
 def _fs(spark: SparkSession, path: str):

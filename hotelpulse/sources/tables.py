@@ -120,6 +120,8 @@ def current_table(
     name: str,
     columns: Iterable[str] | None = None,
     window: tuple[int, int] | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
     """Read a request table's current state, optionally sliced and pruned.
 
@@ -127,7 +129,7 @@ def current_table(
     second is part of every key.  Pruning to ``columns`` before resolution is
     exact too, since the winning row is chosen by key and ``ingest_seq`` only.
     """
-    df = read_table(spark, tables, name)
+    df = read_table(spark, tables, name, fmt, **(options or {}))
     keys = key_of(name)
     if window is not None:
         df = second_slice(df, *window)

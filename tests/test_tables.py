@@ -114,3 +114,15 @@ def test_compaction_folds_ingested_deltas_in(spark, sf01):
     assert compacted.count() > stored * 0.9
     sliced = merged_table(spark, sf01, deltas, "cmi_request_updated_second", (1793586600, 1793586900))
     assert all(1793586600 <= r.query_second <= 1793586900 for r in sliced.collect())
+
+
+def test_scan_reads_other_formats(spark, sf01):
+    from compare import assert_same_rows, rows_of_spark
+
+    folder = tempfile.mkdtemp(prefix="hotelpulse-orc-")
+    spark.read.parquet(os.path.join(sf01, "cmi_batch_request_updated_second.parquet")).write.orc(
+        os.path.join(folder, "cmi_batch_request_updated_second.parquet"))
+    orc = tables.request_table_scan(spark, folder, "cmi_batch_request_updated_second", fmt="orc")
+    parquet = tables.request_table_scan(spark, sf01, "cmi_batch_request_updated_second")
+    assert_same_rows(rows_of_spark(orc.select("query_second", "query_uuid", "ingest_seq")),
+                     rows_of_spark(parquet.select("query_second", "query_uuid", "ingest_seq")))
