@@ -36,9 +36,9 @@ REQUEST_TABLES: dict[str, list[str]] = {
 HOUR_COLUMN = "event_hour"
 
 
-def table_path(tables: str, name: str) -> str:
-    """Location of a named table under a tables folder."""
-    return f"{tables.rstrip('/')}/{name}.parquet"
+def table_path(tables: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a named table under a tables folder: ``<tables>/<name>.<fmt>``."""
+    return f"{tables.rstrip('/')}/{name}.{fmt}"
 
 
 def declared_schema(name: str) -> T.StructType | None:
@@ -82,7 +82,7 @@ def read_table(spark: SparkSession, tables: str, name: str, fmt: str = "parquet"
     schema = declared_schema(name) if fmt == "parquet" else None
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(table_path(tables, name))
+    return reader.load(table_path(tables, name, fmt))
 
 
 def key_of(name: str) -> list[str]:

@@ -121,7 +121,7 @@ def test_scan_reads_other_formats(spark, sf01):
 
     folder = tempfile.mkdtemp(prefix="hotelpulse-orc-")
     spark.read.parquet(os.path.join(sf01, "cmi_batch_request_updated_second.parquet")).write.orc(
-        os.path.join(folder, "cmi_batch_request_updated_second.parquet"))
+        os.path.join(folder, "cmi_batch_request_updated_second.orc"))
     orc = tables.request_table_scan(spark, folder, "cmi_batch_request_updated_second", fmt="orc")
     parquet = tables.request_table_scan(spark, sf01, "cmi_batch_request_updated_second")
     assert_same_rows(rows_of_spark(orc.select("query_second", "query_uuid", "ingest_seq")),
