@@ -38,7 +38,7 @@ def table_state(spark: SparkSession, tables: str | None, out: str, queue: str) -
 
 
 def stream_ingest(spark: SparkSession, tables: str, out: str | None = None, checkpoint: str | None = None,
-                  processing_time: str | None = None) -> DataFrame:
+                  processing_time: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest all nine queues by stream; return the surviving key and ``ingest_seq`` per table.
 
     By default the stream drains what is available and stops; pass
@@ -48,7 +48,8 @@ def stream_ingest(spark: SparkSession, tables: str, out: str | None = None, chec
     root = run_dir(spark, "stream_ingest")
     out = out or f"{root}/tables"
     checkpoint = checkpoint or f"{root}/checkpoint"
-    start_ingest(spark, tables, out, checkpoint, processing_time=processing_time)
+    start_ingest(spark, tables, out, checkpoint, processing_time=processing_time,
+                 max_files_per_trigger=max_files_per_trigger)
     parts = []
     for queue, (_, _, table, key) in QUEUES.items():
         state = table_state(spark, tables, out, queue)
