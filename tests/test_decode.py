@@ -186,3 +186,23 @@ def test_text_that_is_not_utf8_makes_the_body_corrupt(spark):
     assert codec.decode(bytes([0x2A, len(info)]) + info, "SearchRequest") is None
     env = _envelopes(spark, [(1, "CMIRequest", bytes([0x0A, 2, 0xFF, 0xFE]))])
     assert [tuple(r) for r in rejects(env).collect()] == [(1, "CMIRequest", "corrupt")]
+
+
+def test_store_batch_writes_rows_and_rejects_once_per_body(spark, tmp_path):
+    from hotelpulse.decode.ingest import store_batch
+    from hotelpulse.decode.messages import QUEUES
+
+    proxy = codec.message_class("QueryProxyRequest")
+    good = proxy(query_uuid="q1", client_request_utc_timestamp="2026-11-02 00:00:01").SerializeToString()
+    untimed = proxy(query_uuid="q2").SerializeToString()
+    # Made-up envelopes: a good body, one without event time, a truncated one and an unknown queue.
+    env = _envelopes(spark, [(1, "QueryProxyRequest", good), (2, "QueryProxyRequest", untimed),
+                             (3, "QueryProxyRequest", bytes.fromhex("0a05")), (4, "NoSuchQueue", good)])
+    out = str(tmp_path)
+    store_batch(env, 7, out, list(QUEUES))
+    stored = spark.read.parquet(f"{out}/query_proxy_request_second/batch=7").collect()
+    assert [(r.query_uuid, r.event_hour) for r in stored] == [("q1", 1793577601 // 3600)]
+    bad = sorted((r.ingest_seq, r.queue, r.reason, bytes(r.body) == b"") for r in
+                 spark.read.parquet(f"{out}/rejects/batch=7").collect())
+    assert bad == [(2, "QueryProxyRequest", "no_event_time", False), (3, "QueryProxyRequest", "corrupt", False),
+                   (4, "NoSuchQueue", "corrupt", False)]
