@@ -61,29 +61,21 @@ def decoded_queue(spark: SparkSession, tables: str, queue: str) -> DataFrame:
 REJECTS = "rejects"
 
 
-def rejected_rows(decoded: DataFrame, queue: str) -> DataFrame:
-    """Envelopes of one decoded queue that cannot be stored: ``(ingest_seq, queue, reason)``."""
-    reason = F.when(~F.col("decoded"), F.lit("corrupt")).when(F.col("query_second").isNull(), F.lit("no_event_time"))
-    return decoded.select("ingest_seq", F.lit(queue).alias("queue"), reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-
-
 def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) -> None:
     """Decode one batch of envelopes; write each queue's rows and the rejects as batch folders.
 
     Rows go to ``<out>/<table>/batch=<id>``, partitioned by event hour so
     later slices prune, and rejected envelopes, with body and reason, to
     ``<out>/rejects/batch=<id>``.  Each folder is overwritten, so writing the
-    same batch again changes nothing.  Each queue is decoded once and cached
-    for both outputs.  When every queue is ingested, envelopes of an unknown
-    queue are rejected as corrupt.
+    same batch again changes nothing.  The batch is cached once; the rejects
+    come from a lighter pass that only reads each body's event time (caching
+    every decoded queue for both outputs measured slower).  When every queue
+    is ingested, envelopes of an unknown queue are rejected as corrupt.
     """
     batch = batch.persist()
-    decoded = {q: decode_envelopes(batch, q).persist() for q in queues}
 
     def write_queue(queue: str) -> None:
-        rows = stored_rows(decoded[queue], queue)
+        rows = stored_rows(decode_envelopes(batch, queue), queue)
         hour = F.floor(F.col("query_second") / F.lit(3600)).cast("bigint")
         (
             rows.withColumn(HOUR_COLUMN, hour).write.mode("overwrite").partitionBy(HOUR_COLUMN)
@@ -91,21 +83,13 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) ->
         )
 
     def write_rejects() -> None:
-        parts = [rejected_rows(decoded[q], q) for q in queues]
-        if set(queues) == set(QUEUES):
-            unknown = batch.where(~F.col("queue").isin(list(QUEUES)))
-            parts.append(unknown.select("ingest_seq", "queue", F.lit("corrupt").alias("reason")))
-        bad = parts[0]
-        for part in parts[1:]:
-            bad = bad.unionByName(part)
-        bad = bad.join(batch.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"])
+        envelopes = batch if set(queues) == set(QUEUES) else batch.where(F.col("queue").isin(queues))
+        bad = rejects(envelopes).join(batch.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"])
         bad.write.mode("overwrite").parquet(f"{out}/{REJECTS}/batch={batch_id}")
 
     try:
         run_concurrently([lambda q=q: write_queue(q) for q in queues] + [write_rejects])
     finally:
-        for frame in decoded.values():
-            frame.unpersist()
         batch.unpersist()
 
 
