@@ -12,6 +12,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotelpulse.functions.labels import PLATFORM_NAMES
 from hotelpulse.operators.archive import ARCHIVE_KEY, archive_rows, as_archive_types, rollup, rollup_hourly
 from hotelpulse.operators.slices import archive_windows
 from hotelpulse.plans import sqltext as S
@@ -90,8 +91,6 @@ def archive_upsert(spark: SparkSession, tables: str, as_of1=None, as_of2=None, a
     By default ``as_of2`` is the latest stored search second and ``as_of1``
     150 s earlier, so the two slices overlap and the rewrite is exercised.
     """
-    if as_of2 is None:
-        as_of2 = resolve_as_of(spark, tables, None, "search_request_second")
     as_of2 = resolve_as_of(spark, tables, as_of2, "search_request_second")
     as_of1 = as_of2 - 150 if as_of1 is None else resolve_as_of(spark, tables, as_of1, "search_request_second")
     archive = archive or run_dir(spark, "archive_upsert")
@@ -108,9 +107,9 @@ def _archive_sql(as_of: str | None, hourly: bool) -> str:
     else:
         searches = S.latest("search_request_second", S.between(f"{as_of} - 300", as_of))
         proxies = S.latest("query_proxy_request_second", S.between(f"{as_of} - 305", as_of))
-    proc = ("CASE WHEN p.request_processor BETWEEN 0 AND 11 THEN (['UnknownPlatform','Grid','IVector',"
-            "'TravelStudio','TravelStudioAdapter','IVCC','CMIPrice','IVWeb','TSCMQ','IVNative','IVSM',"
-            "'IVOTA'])[p.request_processor + 1] ELSE 'UnknownPlatform' END")
+    names = ", ".join(f"'{n}'" for n in PLATFORM_NAMES)
+    proc = (f"CASE WHEN p.request_processor BETWEEN 0 AND {len(PLATFORM_NAMES) - 1} "
+            f"THEN ([{names}])[p.request_processor + 1] ELSE 'UnknownPlatform' END")
     if hourly:
         login = "coalesce(p.xml_booking_login, 'unknown')"
     else:
