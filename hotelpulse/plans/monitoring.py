@@ -210,3 +210,44 @@ def metric_point_sink(spark: SparkSession, tables: str, as_of=None, folder: str
     as_of = resolve_as_of(spark, tables, as_of, SEARCH.table)
     target = LineProtocolFiles(folder).send(search_monitoring_run(spark, tables, as_of, sink=None), f"as_of={as_of}")
     return spark.read.text(target).withColumnRenamed("value", "line")
+
+
+# -- the same result in SQL ---------------------------------------------------
+
+def _line_sql() -> str:
+    from hotelpulse.plans.requests import (
+        SEARCH_ERRORS_COUNT_SQL,
+        SEARCH_REQUEST_COUNT_SQL,
+        SEARCH_RESPONSE_TIME_SQL,
+        SEARCH_SUCCESS_COUNT_SQL,
+    )
+
+    def esc(x: str) -> str:
+        return f"regexp_replace({x}, '([ ,=])', '\\\\\\1', 'g')"
+
+    # Tag keys in sorted order; empty values are left out of the line.
+    tags = " || ".join(
+        f"CASE WHEN {c} <> '' THEN ',{c}=' || {esc(c)} ELSE '' END" for c in sorted(LABELS)
+    )
+
+    def fields(*pairs: tuple[str, str]) -> str:
+        parts = [f"CASE WHEN {v} IS NOT NULL THEN '{k}=' || CAST({v} AS BIGINT) || 'i' END" for k, v in sorted(pairs)]
+        return f"concat_ws(',', {', '.join(parts)})"
+
+    selects = [
+        ("search_request_count", SEARCH_REQUEST_COUNT_SQL, fields(("search_count", "search_count"))),
+        ("search_success_count", SEARCH_SUCCESS_COUNT_SQL, fields(("success_count", "success_count"))),
+        ("search_errors_count", SEARCH_ERRORS_COUNT_SQL, fields(("errors_count", "errors_count"))),
+        ("search_response_time", SEARCH_RESPONSE_TIME_SQL, fields(
+            ("min_response_time", "abs(min_response_time_ms)"), ("max_response_time", "max_response_time_ms"),
+            ("perc_response_time", "trunc(perc_response_time_ms)"))),
+    ]
+    lines = " UNION ALL ".join(
+        f"SELECT {esc(repr(m))} || {tags} || ' ' || {f} || ' ' || CAST(epoch_us(time) * 1000 AS VARCHAR) AS line, "
+        f"{f} AS f FROM ({q})"
+        for m, q, f in selects
+    )
+    return f"SELECT line FROM ({lines}) WHERE f <> ''"
+
+
+METRIC_POINT_SINK_SQL = _line_sql()

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
-from hotelpulse.plans import archive, backfill, cmi, dimensions, requests, sinks, suppliers, tables
+from hotelpulse.plans import archive, backfill, cmi, dimensions, monitoring, requests, sinks, suppliers, tables
 from hotelpulse.streaming import jobs
 from hotelpulse.plans import sqltext as S
 
@@ -42,6 +42,7 @@ WITH_AS_OF = {
     "cmi_batch_success_count": (cmi, "cmi_batch_request_updated_second"),
     "cmi_batch_response_time": (cmi, "cmi_batch_request_updated_second"),
     "trade_search_archive": (archive, "search_request_second"),
+    "metric_point_sink": (monitoring, "search_request_second"),
 }
 WHOLE_HISTORY = {
     "enrich_book_outer": requests,
