@@ -7,8 +7,8 @@ grouped per five-minute window end and label group.
 Every job takes ``corrected=False``.  The default keeps the established
 definitions (any non-NULL success flag or stack trace counts, whole-second
 latency, an unaligned 301-second slice).  ``corrected=True`` counts flags
-reading ``true`` and non-empty stack traces, measures true milliseconds and
-reads one whole aligned window.
+reading ``true`` and non-empty stack traces, measures true milliseconds,
+reads one whole aligned window and joins one trade row per account.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hotelpulse.operators import metrics
+from hotelpulse.operators.dimensions import dedup_trade
 from hotelpulse.plans import sqltext as S
 from hotelpulse.operators.enrich import BOOK, PRE_BOOK, SEARCH, Family, enrich_family
 from hotelpulse.operators.slices import aligned_metric_windows, as_epoch, latest_second, metric_window
@@ -35,15 +36,15 @@ def enriched_slice(spark: SparkSession, tables: str, family: Family, as_of=None,
 
     By default the slice is ``[as_of-600, as_of-300]`` for requests and proxy
     rows alike, with whole-second latency.  ``corrected`` reads one whole
-    aligned window of requests, proxy rows with slack around it, and true
-    millisecond latency.
+    aligned window of requests, proxy rows with slack around it, true
+    millisecond latency, and labels from one trade row per account.
     """
     as_of = resolve_as_of(spark, tables, as_of, family.table)
-    dims = load_dimensions(spark, tables)
     if corrected:
+        dims = load_dimensions(spark, tables, trade=dedup_trade(read_table(spark, tables, "trade")))
         window, proxy_window = aligned_metric_windows(as_of)
         return enrich_family(spark, tables, family, window, dims, proxy_window=proxy_window, true_ms=True)
-    return enrich_family(spark, tables, family, metric_window(as_of), dims)
+    return enrich_family(spark, tables, family, metric_window(as_of), load_dimensions(spark, tables))
 
 
 # -- enrichment -------------------------------------------------------------

@@ -158,6 +158,8 @@ def test_trade_rows_multiply_and_unknown_channel_drops(spark, schema_dir):
         "query_proxy_request_second": [],
     })
     assert [r.book_count for r in requests.book_request_count(spark, folder, AS_OF).collect()] == [2]
+    corrected = requests.book_request_count(spark, folder, (LO + 5) // 300 * 300 + 600, corrected=True).collect()
+    assert [r.book_count for r in corrected] == [1]
     outer = requests.enrich_book_outer(spark, folder).where("query_uuid = 'c'").collect()
     assert {r.sales_channel for r in outer} == {None} and len(outer) == 2
 
