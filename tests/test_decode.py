@@ -206,3 +206,14 @@ def test_store_batch_writes_rows_and_rejects_once_per_body(spark, tmp_path):
                  spark.read.parquet(f"{out}/rejects/batch=7").collect())
     assert bad == [(2, "QueryProxyRequest", "no_event_time", False), (3, "QueryProxyRequest", "corrupt", False),
                    (4, "NoSuchQueue", "corrupt", False)]
+
+
+def test_ingested_rows_have_the_stored_tables_schemas(spark, sf01, tmp_path):
+    from hotelpulse.decode.ingest import ingest_queue
+    from hotelpulse.decode.messages import QUEUES
+    from hotelpulse.sources.tables import declared_schema
+
+    for queue, (_, _, table, _) in QUEUES.items():
+        got = ingest_queue(spark, sf01, queue, out=str(tmp_path / queue)).schema
+        assert [(f.name, f.dataType) for f in got.fields] == [
+            (f.name, f.dataType) for f in declared_schema(table).fields], queue
