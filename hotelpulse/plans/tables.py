@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hotelpulse.functions.time import elapsed_ms
 from hotelpulse.plans import sqltext as S
 from hotelpulse.session import run_concurrently, run_dir
+from hotelpulse.sources import files
 from hotelpulse.sources.tables import HOUR_COLUMN, REQUEST_TABLES, current_table, key_of, merged_table
 
 #: The stored request tables (supplier pre-book calls have no stored table).
@@ -26,17 +27,8 @@ def request_table_scan(spark: SparkSession, tables: str, table: str = "query_pro
     return current_table(spark, tables, table, fmt=fmt, options=options)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def next_version(spark: SparkSession, table_root: str) -> int:
-    fs, root, _ = _fs(spark, table_root)
-    if not fs.exists(root):
-        return 1
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(root) if s.getPath().getName().startswith("v=")]
+    versions = [int(n[2:]) for n in files.children(spark, table_root) if n.startswith("v=")]
     return max(versions, default=0) + 1
 
 
@@ -46,12 +38,10 @@ def current_version(spark: SparkSession, table_root: str) -> str:
     A version is complete once its ``_SUCCESS`` marker exists, which the
     writer creates last, so readers see either the old or the new state.
     """
-    fs, root, jvm = _fs(spark, table_root)
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
+    done = [
+        int(n[2:]) for n in files.children(spark, table_root)
+        if n.startswith("v=") and files.exists(spark, f"{table_root}/{n}/_SUCCESS")
+    ]
     return f"{table_root}/v={max(done):08d}"
 
 

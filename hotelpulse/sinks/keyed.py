@@ -16,15 +16,12 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hotelpulse.sources import files
+
 
 def _exists(spark: SparkSession, path: str, partition_name: str) -> bool:
     """Whether the table holds any partition yet (dynamic overwrites leave no root marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(s.getPath().getName().startswith(f"{partition_name}=") for s in fs.listStatus(hpath))
+    return any(name.startswith(f"{partition_name}=") for name in files.children(spark, path))
 
 
 def one_row_per_key(rows: DataFrame, key: list[str]) -> DataFrame:

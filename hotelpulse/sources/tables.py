@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hotelpulse.sources import files
+
 REQUEST_KEY = ["query_second", "query_uuid"]
 SUPPLIER_KEY = ["query_second", "query_uuid", "source"]
 
@@ -140,9 +142,7 @@ def current_table(
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return files.exists(spark, path)
 
 
 def merged_table(
