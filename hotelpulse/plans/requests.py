@@ -18,8 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hotelpulse.operators import metrics
 from hotelpulse.operators.dimensions import dedup_trade
 from hotelpulse.plans import sqltext as S
+from hotelpulse.plans.dimensions import TRADE_DIMENSION_DEDUP_SQL
 from hotelpulse.operators.enrich import BOOK, PRE_BOOK, SEARCH, Family, enrich_family
-from hotelpulse.operators.slices import aligned_metric_windows, as_epoch, latest_second, metric_window
+from hotelpulse.operators.slices import (
+    METRIC_LAG,
+    METRIC_SPAN,
+    PROXY_SLACK,
+    aligned_metric_windows,
+    as_epoch,
+    latest_second,
+    metric_window,
+)
 from hotelpulse.sources.dimensions import load_dimensions
 from hotelpulse.sources.tables import read_table
 
@@ -248,3 +257,50 @@ ENRICH_BOOK_OUTER_SQL = f"""
     LEFT JOIN trade t ON t.trade_id = r.trade_id
     LEFT JOIN {S.latest('query_proxy_request_second')} p ON p.query_uuid = r.query_uuid
     WHERE {S.ts('r.start_utc_timestamp')} IS NOT NULL"""
+
+
+def corrected_family_sql(family: str) -> str:
+    """Enriched rows of a family under the corrected definitions, in SQL.
+
+    One aligned window of requests, proxy rows with a minute of slack around
+    it, one trade row per account and true millisecond latency.
+    """
+    table, start, end, brand, channel, trade, success, stack = FAMILY_SQL_ARGS[family]
+    as_of = S.default_as_of(table)
+    lo = f"(({as_of} - {METRIC_LAG + METRIC_SPAN}) // {METRIC_SPAN} * {METRIC_SPAN})"
+    hi = f"({lo} + {METRIC_SPAN - 1})"
+    req = S.latest(table, S.between(lo, hi))
+    proxy = S.latest("query_proxy_request_second", S.between(f"{lo} - {PROXY_SLACK}", f"{hi} + {PROXY_SLACK}"))
+    return f"""
+    SELECT r.query_uuid, {S.wend('r.' + start, 300)} AS time,
+           b.brand_name, c.sales_channel, t.trade_group, t.trade_name, t.trade_parent_group,
+           p.xml_booking_login,
+           (epoch_us({S.ts('r.' + end)}) - epoch_us({S.ts('r.' + start)})) // 1000 AS response_time_ms,
+           r.{stack} AS error_stack_trace, r.{success} AS success
+    FROM {req} r
+    JOIN brand b ON b.brand_id = r.{brand}
+    JOIN sales_channel c ON c.sales_channel_id = r.{channel}
+    JOIN ({TRADE_DIMENSION_DEDUP_SQL}) t ON t.trade_id = r.{trade}
+    LEFT JOIN {proxy} p ON p.query_uuid = r.query_uuid
+    WHERE {S.ts('r.' + start)} IS NOT NULL"""
+
+
+def corrected_metric_sql(family: str, measure: str) -> str:
+    """SQL of a family's corrected count, success, error or latency metric."""
+    rows = corrected_family_sql(family)
+    fill = "NullValue" if (family, measure) == ("book", "request_count") else "stub"
+    if measure == "response_time":
+        return (
+            f"SELECT time, {_labels('stub')}, min(response_time_ms) AS min_response_time_ms, "
+            f"max(response_time_ms) AS max_response_time_ms, "
+            f"quantile_disc(response_time_ms, 0.5)::DOUBLE AS perc_response_time_ms FROM ({rows}) e GROUP BY {_GROUP}"
+        )
+    where = {
+        "request_count": "TRUE",
+        "success_count": "trim(lower(success)) = 'true'",
+        "errors_count": "error_stack_trace IS NOT NULL AND error_stack_trace <> ''",
+    }[measure]
+    name = {"request_count": "book_count" if family == "book" else f"{family}_count"}.get(measure, measure)
+    return (
+        f"SELECT time, {_labels(fill)}, count(*) AS {name} FROM ({rows}) e WHERE {where} GROUP BY {_GROUP}"
+    )

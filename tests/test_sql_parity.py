@@ -113,3 +113,20 @@ def test_whole_history_query_on_odd_tables(spark, odd, con_odd, name):
     module = WHOLE_HISTORY[name]
     got = rows_of_spark(getattr(module, name)(spark, odd))
     assert_same_rows(got, rows_of_sql(con_odd, getattr(module, name.upper() + "_SQL")))
+
+
+@pytest.mark.parametrize("family", ["search", "pre_book", "book"])
+@pytest.mark.parametrize("measure", ["request_count", "success_count", "errors_count", "response_time"])
+@pytest.mark.parametrize("as_of", [None, BURST])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_corrected_metrics_match_sql(spark, data_root, family, measure, as_of, folder):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip("no such tables")
+    table = {"search": "search_request_second", "pre_book": "pre_book_request_second",
+             "book": "book_request_second"}[family]
+    sql = requests.corrected_metric_sql(family, measure)
+    if as_of is not None:
+        sql = sql.replace(S.default_as_of(table), str(as_of))
+    got = rows_of_spark(getattr(requests, f"{family}_{measure}")(spark, base, as_of, corrected=True))
+    assert_same_rows(got, rows_of_sql(duck(base), sql))
