@@ -2,9 +2,10 @@
 
 Each run computes its family's aggregates once (one scan, one join, one
 shuffle), splits the result into measurements and returns the points.  The
-points are checkpointed and sent to the sink (line-protocol files by default,
-or any object with ``send(points, run_key)``), so sending and returning do
-not recompute the plan.
+points are stored once (a points table beside line-protocol files by
+default, or a checkpoint for other sinks) and sent to the sink (any object
+with ``send(points, run_key)``), so sending and returning do not recompute
+the plan.
 """
 
 from __future__ import annotations
@@ -32,15 +33,24 @@ DEFAULT_SINK = "files"
 
 
 def _deliver(points: DataFrame, sink, as_of: int) -> DataFrame:
-    """Send the points (checkpointed first, so sending and returning share one computation)."""
+    """Send the points, computed once for sending and returning.
+
+    A sink that keeps a points table stores them there (overwritten when the
+    same ``as_of`` runs again); otherwise they are checkpointed in the
+    session's shared checkpoint folder.
+    """
     if sink is None:
         return points
     spark = points.sparkSession
-    work_dir(spark)  # checkpointing needs the shared folder
     if sink == DEFAULT_SINK:
         sink = LineProtocolFiles(run_dir(spark, "points"))
-    points = points.checkpoint(eager=True)
-    sink.send(points, f"as_of={as_of}")
+    run_key = f"as_of={as_of}"
+    if hasattr(sink, "keep"):
+        points = sink.keep(points, run_key)
+    else:
+        work_dir(spark)  # checkpointing needs the shared folder
+        points = points.checkpoint(eager=True)
+    sink.send(points, run_key)
     return points
 
 

@@ -30,14 +30,23 @@ def batched(lines: Iterable[str], size: int = BATCH_SIZE):
 
 
 class LineProtocolFiles:
-    """Write points as line-protocol text files under ``path``, one folder per run key."""
+    """Write points as line-protocol text under ``<path>/lines/<run key>``.
+
+    ``keep(points, run_key)`` stores the typed points under
+    ``<path>/points/<run key>`` first; a rerun of the same key overwrites both.
+    """
 
     def __init__(self, path: str, batch_size: int = BATCH_SIZE):
         self.path = path.rstrip("/")
         self.batch_size = batch_size
 
+    def keep(self, points: DataFrame, run_key: str) -> DataFrame:
+        target = f"{self.path}/points/{run_key}"
+        points.write.mode("overwrite").parquet(target)
+        return points.sparkSession.read.parquet(target)
+
     def send(self, points: DataFrame, run_key: str) -> str:
-        target = f"{self.path}/{run_key}"
+        target = f"{self.path}/lines/{run_key}"
         # maxRecordsPerFile keeps each file at one batch of lines.
         (
             line_protocol(points).write.mode("overwrite")

@@ -57,3 +57,15 @@ def test_sender_gets_every_line_in_batches(spark, sf01, tmp_path):
     assert all(1 <= len(b) <= 7 for b in batches)
     sent = sorted(line for b in batches for line in b)
     assert sent == sorted(r.line for r in line_protocol(points).collect())
+
+
+def test_rerunning_an_as_of_rewrites_the_same_points(spark, sf01, tmp_path):
+    from hotelpulse.plans import monitoring
+    from hotelpulse.sinks.points import LineProtocolFiles
+
+    sink = LineProtocolFiles(str(tmp_path))
+    first = sorted(r.line for r in line_protocol(monitoring.search_monitoring_run(spark, sf01, 1793587200, sink=sink)).collect())
+    monitoring.search_monitoring_run(spark, sf01, 1793587200, sink=sink)
+    lines = sorted(r.value for r in spark.read.text(f"{tmp_path}/lines/as_of=1793587200").collect())
+    assert lines == first
+    assert spark.read.parquet(f"{tmp_path}/points/as_of=1793587200").count() == len(first)
