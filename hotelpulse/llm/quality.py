@@ -32,7 +32,7 @@ MAX_LANGUAGES = 256
 MIN_CLASS_CHARS = 200
 MAX_CLASS_DISTANCE = 0.3
 MIN_COMPARED_WORDS = 50
-MAX_WORD_DISTANCE = 0.38
+MAX_WORD_DISTANCE = 0.4
 
 
 def repeated_words(tokens: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -63,14 +63,17 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
+def word_chars(tokens: Column) -> Column:
+    return F.char_length(F.array_join(tokens, "")).cast("long")
+
+
 def removed_chars(text: Column, pattern: str) -> Column:
     return (F.char_length(text) - F.char_length(F.regexp_replace(text, pattern, ""))).cast("long")
 
 
-def short_words(text: Column) -> Column:
-    """Lower-case words of letters only, up to the length of function words."""
-    letters = F.split(F.lower(text), r"[^\p{L}]+")
-    return F.filter(letters, lambda w: F.char_length(w).between(1, MAX_COMMON_WORD_LENGTH))
+def short_words(tokens: Column) -> Column:
+    """The words up to the length of function words, in lower case."""
+    return F.transform(F.filter(tokens, lambda w: F.char_length(w) <= MAX_COMMON_WORD_LENGTH), lambda w: F.lower(w))
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -80,9 +83,9 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(both, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 
 
-def class_counts(text: Column) -> Column:
+def class_counts(text: Column, word_chars: Column) -> Column:
     """Characters by class: those of `CLASSES`, white space, and all others."""
-    named = [removed_chars(text, pattern) for pattern in [*CLASSES.values(), r"[\x20\x09-\x0D]+"]]
+    named = [*[removed_chars(text, pattern) for pattern in CLASSES.values()], F.char_length(text) - word_chars]
     return let(F.array(F.char_length(text).cast("long"), *named), lambda c: F.array(*[c[i + 1] for i in range(len(named))], c[0] - sum(c[i + 1] for i in range(len(named)))))
 
 
@@ -99,10 +102,12 @@ def language_references(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     lang = F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
-    classes = F.transform(class_counts(text), lambda n, i: F.struct(F.concat(F.lit(":"), i.cast("string")).alias("word"), n.alias("n")))
-    total = F.struct(F.lit(":words").alias("word"), F.size(words(text)).cast("long").alias("n"))
-    counted = F.concat(F.transform(short_words(text), lambda w: F.struct(w.alias("word"), F.lit(1).cast("long").alias("n"))), classes, F.array(total))
-    by_word = docs.select(lang.alias("lang"), F.explode(counted).alias("c")).groupBy("lang", "c.word").agg(F.sum("c.n").alias("n"))
+    tokens = F.col("words")
+    classes = F.transform(class_counts(F.col("text"), word_chars(tokens)), lambda n, i: F.struct(F.concat(F.lit(":"), i.cast("string")).alias("word"), n.alias("n")))
+    total = F.struct(F.lit(":words").alias("word"), F.size(tokens).cast("long").alias("n"))
+    counted = F.concat(F.transform(short_words(tokens), lambda w: F.struct(w.alias("word"), F.lit(1).cast("long").alias("n"))), classes, F.array(total))
+    split = docs.select(lang.alias("lang"), text.alias("text")).withColumn("words", words(F.col("text")))
+    by_word = split.select("lang", F.explode(counted).alias("c")).groupBy("lang", "c.word").agg(F.sum("c.n").alias("n"))
     by_word = by_word.select(F.explode(F.array_distinct(F.array("lang", F.lit("")))).alias("lang"), "word", "n").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
     is_class = F.col("word").startswith(":")
@@ -149,12 +154,12 @@ def measured(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         F.size(tokens).cast("long").alias("n_words"),
-        F.char_length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
+        word_chars(tokens).alias("word_chars"),
         removed_chars(text, SYMBOLS).alias("n_symbols"),
         repeated_lines(text).alias("n_dup_lines"),
         let(tokens, repeated_words).alias("n_repeat_words"),
-        class_counts(text).alias("classes"),
-        short_words(text).alias("short"),
+        class_counts(text, word_chars(tokens)).alias("classes"),
+        short_words(tokens).alias("short"),
     )
     n_chars = F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b)
     common = F.array(*[F.size("short") - F.size(F.array_remove("short", F.col("common_words")[i])) for i in range(COMMON_WORDS)])
