@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hotelpulse.llm import boilerplate, privacy, quality
+from hotelpulse.llm import boilerplate, contamination, packing, privacy, quality
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,3 +26,13 @@ def site_line_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data and disclosing words in every document."""
     return privacy.privacy_report(documents(spark, tables))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    return contamination.contamination_report(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents packed into training sequences; `TOKENIZER_DIR` names the vocabulary's folder."""
+    return packing.pack_documents(documents(spark, tables), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
