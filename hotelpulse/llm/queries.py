@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotelpulse.llm import boilerplate, contamination, packing, privacy, quality
+from hotelpulse.llm import boilerplate, contamination, licences, packing, privacy, quality, toxicity
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,3 +36,13 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into training sequences; `TOKENIZER_DIR` names the vocabulary's folder."""
     return packing.pack_documents(documents(spark, tables), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity scores and spans of every document, learned from the `labels` table."""
+    return toxicity.toxicity_report(documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences whose notices stand in a document, for every document that has any."""
+    return licences.licence_matches(documents(spark, tables), licences.known_notices(spark))
