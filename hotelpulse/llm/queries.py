@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotelpulse.llm import boilerplate, contamination, licences, packing, privacy, quality, toxicity
+from hotelpulse.llm import boilerplate, contamination, licences, near_duplicates, packing, privacy, quality, toxicity
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,3 +46,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Licences whose notices stand in a document, for every document that has any."""
     return licences.licence_matches(documents(spark, tables), licences.known_notices(spark))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of similar documents that every document belongs to."""
+    return near_duplicates.duplicate_groups(documents(spark, tables))

@@ -162,14 +162,17 @@ def document_weights(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def trained(docs: DataFrame, labels: DataFrame) -> tuple[Field, np.ndarray]:
-    """Field and document weights from a bounded sample of labelled documents, chosen by a hash of the text."""
+    """Field and document weights from a bounded sample of the labels, chosen by a hash of the id.
+
+    The sample's ids are sent to the documents, so that no text is shuffled.
+    """
     by_doc = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = [by_doc.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS) for k in (0, 1)]
     short = docs.select("doc_id", "text").filter(F.char_length("text").between(1, TRAINING_CHARS))
-    labelled = short.join(by_doc, "doc_id").select("text", "toxic").distinct()
-    sample = [labelled.filter(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS) for k in (0, 1)]
-    rows = sample[0].unionByName(sample[1]).collect()
-    toxic = np.array([r["toxic"] for r in rows], np.int64)
-    raw, starts = joined(pa.array([r["text"] for r in rows], pa.string()))
+    labelled = short.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    rows = sorted({(r["text"], r["toxic"]) for r in labelled.select("text", "toxic").collect()})
+    toxic = np.array([label for _, label in rows], np.int64)
+    raw, starts = joined(pa.array([text for text, _ in rows], pa.string()))
     words = Words.of(raw, starts)
     tags = np.isin(words.buckets, marking_buckets(words, toxic)).any(1) & (toxic[words.doc] == 1) if len(rows) else np.zeros(0, bool)
     field = fitted(words, tags.astype(np.int64))
