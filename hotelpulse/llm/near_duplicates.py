@@ -4,10 +4,14 @@ A document is its set of five-word shingles.  Two sets with a Jaccard similarity
 more differ in at most a seventh of their summed sizes.  Per size band, shingles are dealt by
 their hash into more groups than two such sets can differ in, and each group is sketched by
 the XOR of its hashes: every bit is a parity, and equal groups have equal sketches.  By the
-pigeonhole principle two similar documents share a sketch, so they meet in a join on
-sketches.  Each document is compared with its neighbour and with the first one in every
-place where it meets others, not with all of them; similar documents meet in a third of
-their groups, in ever other company.  The shingles of each candidate pair are then compared.
+pigeonhole principle two similar documents share sketches, on average those of two groups in
+five, so a fixed number of groups is enough to join on: that all of them differ has a
+probability below 1e-8.  Each document is compared with its neighbour and with the first one
+in every place where it meets others, not with all of them.
+
+A second parity sketch holds one bit for each shingle's hash.  The Hamming distance of two
+such sketches is at most the number of shingles in which the sets differ, so it rules out most
+pairs cheaply; the shingles of the others are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ SIMILAR_PERCENT = 75
 #: Sets up to this size use each shingle as a group of its own.
 SMALL_SET = 32
 BAND_RATIO = 1.6
+#: Groups of a band whose sketches are join keys.
+KEY_GROUPS = 40
 
 #: ASCII letters in lower case, white space as zero; a zero byte in a text keeps a value of its own (255 is not UTF-8).
 WORD_BYTES = np.array([0 if b in (32, *range(9, 14)) else b + 32 if 65 <= b <= 90 else b or 255 for b in range(256)], np.uint8)
@@ -65,8 +71,7 @@ def band_of(n: int) -> int:
 def sketch_keys(shingles: np.ndarray) -> np.ndarray:
     """Join keys of one set: a sketch per group in its size band, and in the next one if a similar set may lie there.
 
-    Groups outnumber the possible differences by a margin for empty groups, which have no key.  A set with
-    more empty groups than that also uses its shingles as keys.
+    Empty groups have no key.
     """
     n = len(shingles)
     if not n:
@@ -80,12 +85,12 @@ def sketch_keys(shingles: np.ndarray) -> np.ndarray:
         differences = int(2 * largest * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT))
         groups = int(1.12 * differences) + 4
         group = (shingles >> np.uint64(20)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        filled, first = np.unique(group[order], return_index=True)
-        sketch = np.bitwise_xor.reduceat(shingles[order], first)
-        keys.append(mixed(sketch + filled * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b)))
-        if groups - len(filled) >= groups - differences:
-            keys.append(shingles)
+        used = np.flatnonzero(group < KEY_GROUPS)
+        if len(used):
+            order = used[np.argsort(group[used], kind="stable")]
+            filled, first = np.unique(group[order], return_index=True)
+            sketch = np.bitwise_xor.reduceat(shingles[order], first)
+            keys.append(mixed(sketch + filled * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b)))
     return np.concatenate(keys)
 
 
@@ -95,17 +100,32 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """One bit for each hash value modulo a power of two about as large as the set: the parity of its shingles."""
+    bits = max(64, 1 << len(shingles).bit_length())
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1).tobytes()
+
+
+def fewest_differences(x: np.ndarray, y: np.ndarray) -> int:
+    """Hamming distance of two parity sketches, the longer one folded to the length of the other."""
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, size), axis=0) for z in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def sized_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, signature) of every document."""
+    """(doc_id, n_shingles, signature, parity) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch):
                 shingles, first = shingle_sets(part.column("text"))
-                columns = [part.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(signatures(shingles, first))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "signature"])
+                parity = [parity_bits(shingles[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+                columns = [part.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(signatures(shingles, first)), pa.array(parity)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "signature", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, signature long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, signature long, parity binary")
 
 
 def meeting_places(docs: DataFrame) -> DataFrame:
@@ -131,8 +151,26 @@ def candidate_pairs(places: DataFrame) -> DataFrame:
     return new.select(F.explode(F.array_distinct(F.array("before", "first"))).alias("a"), F.col("signature").alias("b")).distinct()
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The candidate pairs whose shingle sets are similar."""
+def possible_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose sizes and parity sketches allow for similar sets."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint8) for v in batch.column(c)] for c in ("x", "y"))
+            fewest = np.array([fewest_differences(*both) for both in zip(x, y, strict=True)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + SIMILAR_PERCENT) * fewest <= (100 - SIMILAR_PERCENT) * sizes))
+
+    one = sets.groupBy("signature").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
+    left = one.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("x"))
+    right = one.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("y"))
+    sized = pairs.join(left, "a").join(right, "b")
+    close = 100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")
+    return sized.filter(close).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "x", "y").mapInArrow(possible, "a long, b long")
+
+
+def packed_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(signature, shingles) of one document for each set that stands in a pair."""
     one_each = sets.groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct().join(one_each, "signature")
 
@@ -143,6 +181,13 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFra
                 whole = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("signature"), pa.array(whole, pa.binary())], ["signature", "shingles"])
 
+    texts = docs.select("doc_id", "text").join(needed, "doc_id").select("signature", "text")
+    return texts.mapInArrow(packed, "signature long, shingles binary")
+
+
+def similar_pairs(packed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The candidate pairs whose shingle sets are similar."""
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -153,12 +198,9 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFra
                 similar.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    texts = docs.select("doc_id", "text").join(needed, "doc_id").select("signature", "text")
-    found = checkpointed(texts.mapInArrow(packed, "signature long, shingles binary"))
-    left = found.select(F.col("signature").alias("a"), F.col("shingles").alias("x"))
-    right = found.select(F.col("signature").alias("b"), F.col("shingles").alias("y"))
-    likely = (4 * F.length("x") >= 3 * F.length("y")) & (4 * F.length("y") >= 3 * F.length("x"))
-    return pairs.join(left, "a").join(right, "b").filter(likely).select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
+    left = packed.select(F.col("signature").alias("a"), F.col("shingles").alias("x"))
+    right = packed.select(F.col("signature").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -178,14 +220,33 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def pairs_between_groups(families: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that neighbours alone may not have connected.
+
+    `families` are joined by possible links and `groups` by true ones.  Where a family falls into several
+    groups, the members outside its largest group are paired with the members of the other groups.
+    """
+    linked = groups.withColumnRenamed("component", "linked")
+    members = families.join(linked, "node", "left").select(F.col("component").alias("family"), "node", F.coalesce("linked", "node").alias("group"))
+    sizes = members.groupBy("family", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("family").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("n_groups"))
+    split = checkpointed(members.join(largest.filter("n_groups > 1"), "family"))
+    others = split.select("family", F.col("node").alias("b"), F.col("group").alias("group_b"))
+    outside = split.filter(F.col("group") != F.col("largest")).join(others, "family").filter(F.col("group") != F.col("group_b"))
+    return outside.filter((F.col("group_b") == F.col("largest")) | (F.col("node") < F.col("b"))).select(F.col("node").alias("a"), "b")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest id that links of similarity reach.
 
     Texts with fewer than five words are one shingle.  Null and blank texts have none and stand alone.
     """
     sets = checkpointed(sized_sets(docs))
-    pairs = checkpointed(candidate_pairs(meeting_places(docs)))
-    linked = components(similar_pairs(docs, sets, pairs)).withColumnRenamed("node", "signature")
+    pairs = checkpointed(possible_pairs(sets, candidate_pairs(meeting_places(docs))))
+    packed = checkpointed(packed_sets(docs, sets, pairs))
+    links = checkpointed(similar_pairs(packed, pairs))
+    rest = possible_pairs(sets, pairs_between_groups(components(pairs), components(links)))
+    linked = components(links.union(similar_pairs(packed, rest))).withColumnRenamed("node", "signature")
     grouped = sets.filter("n_shingles > 0").join(linked, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
