@@ -34,6 +34,8 @@ SMALL_SET = 32
 BAND_RATIO = 1.6
 #: Groups of a band whose sketches are join keys.
 KEY_GROUPS = 40
+#: Members at a key that are also compared with the one before them.
+FEW = 8
 
 #: ASCII letters in lower case, white space as zero; a zero byte in a text keeps a value of its own (255 is not UTF-8).
 WORD_BYTES = np.array([0 if b in (32, *range(9, 14)) else b + 32 if 65 <= b <= 90 else b or 255 for b in range(256)], np.uint8)
@@ -144,11 +146,16 @@ def meeting_places(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(places: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of signatures: each with the one before it and with the first one at its key."""
+    """Distinct pairs (a, b) of signatures: each with the first one at its key and, where few meet, with the one before it."""
     at_key = Window.partitionBy("key").orderBy("signature")
-    met = places.select("signature", F.lag("signature").over(at_key).alias("before"), F.first("signature").over(at_key).alias("first"))
-    new = met.filter(F.col("before") != F.col("signature"))
-    return new.select(F.explode(F.array_distinct(F.array("before", "first"))).alias("a"), F.col("signature").alias("b")).distinct()
+    met = places.select(
+        "signature",
+        F.lag("signature").over(at_key).alias("before"),
+        F.first("signature").over(at_key).alias("first"),
+        F.dense_rank().over(at_key).alias("rank"),
+    )
+    partners = F.when(F.col("rank") <= FEW, F.array_distinct(F.array("before", "first"))).otherwise(F.array("first"))
+    return met.filter(F.col("before") != F.col("signature")).select(F.explode(partners).alias("a"), F.col("signature").alias("b")).distinct()
 
 
 def possible_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:

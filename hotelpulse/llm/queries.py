@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hotelpulse.llm import boilerplate, contamination, licences, near_duplicates, packing, privacy, quality, toxicity
+from hotelpulse.llm import boilerplate, contamination, licences, near_duplicates, packing, privacy, quality, repeats, toxicity
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,3 +51,8 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return near_duplicates.duplicate_groups(documents(spark, tables))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    return repeats.without_repeats(documents(spark, tables)).drop("kept")
