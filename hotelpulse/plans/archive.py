@@ -7,8 +7,6 @@ archive keys.  The hourly job is the corrected grain over all stored data.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +58,13 @@ def archive_hour(search_date) -> F.Column:
     return F.floor(F.unix_seconds(search_date) / F.lit(3600)).cast("bigint")
 
 
-def write_archive(rows: DataFrame, path: str) -> None:
-    """Upsert archive rollup rows into the keyed archive table at ``path``."""
-    keyed.upsert(as_archive_types(rows), path, ARCHIVE_KEY, ARCHIVE_PARTITION, archive_hour(F.col("search_date")))
+def write_archive(rows: DataFrame, path: str) -> DataFrame:
+    """Upsert archive rollup rows into the keyed archive table at ``path``; return them as written."""
+    return keyed.upsert(as_archive_types(rows), path, ARCHIVE_KEY, ARCHIVE_PARTITION, archive_hour(F.col("search_date")))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return keyed.read_keyed(spark, path, ARCHIVE_PARTITION)
+def read_archive(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    return keyed.read_keyed(spark, path, ARCHIVE_PARTITION, schema)
 
 
 def trade_search_archive_run(spark: SparkSession, tables: str, as_of=None, archive: str | None = None) -> DataFrame:
@@ -77,12 +75,7 @@ def trade_search_archive_run(spark: SparkSession, tables: str, as_of=None, archi
     """
     as_of = resolve_as_of(spark, tables, as_of, "search_request_second")
     archive = archive or run_dir(spark, "trade_search_archive")
-    rows = trade_search_archive(spark, tables, as_of)
-    write_archive(rows, archive)
-    written = as_archive_types(rows).select(*ARCHIVE_KEY)
-    stored = read_archive(spark, archive)
-    cond = [stored[k].eqNullSafe(written[k]) for k in ARCHIVE_KEY]
-    return stored.join(written, functools.reduce(lambda a, b: a & b, cond), "left_semi")
+    return write_archive(trade_search_archive(spark, tables, as_of), archive)
 
 
 def archive_upsert(spark: SparkSession, tables: str, as_of1=None, as_of2=None, archive: str | None = None) -> DataFrame:
@@ -95,8 +88,8 @@ def archive_upsert(spark: SparkSession, tables: str, as_of1=None, as_of2=None, a
     as_of1 = as_of2 - 150 if as_of1 is None else resolve_as_of(spark, tables, as_of1, "search_request_second")
     archive = archive or run_dir(spark, "archive_upsert")
     for when in (as_of1, as_of2, as_of1):
-        write_archive(trade_search_archive(spark, tables, when), archive)
-    return read_archive(spark, archive)
+        written = write_archive(trade_search_archive(spark, tables, when), archive)
+    return read_archive(spark, archive, written.schema)
 
 
 # -- the same results in SQL ------------------------------------------------

@@ -19,6 +19,11 @@ from hotelpulse.session import run_dir
 from hotelpulse.sources.tables import read_table
 
 
+def read_dimension_files(spark: SparkSession, folder: str, infer_schema: bool = False) -> dict[str, DataFrame]:
+    """Brand, sales channel and trade from the header CSV files in ``folder``, by table name."""
+    return {name: read_dimension_csv(spark, f"{folder}/{file}", name, infer_schema) for name, file in CSV_FILES.items()}
+
+
 def csv_dimension_scan(spark: SparkSession, tables: str, folder: str | None = None,
                        infer_schema: bool = False) -> DataFrame:
     """Write the three dimensions as header CSV files, then read them back; returns trade.
@@ -29,7 +34,7 @@ def csv_dimension_scan(spark: SparkSession, tables: str, folder: str | None = No
     folder = folder or run_dir(spark, "dimension_csv")
     for name, file in CSV_FILES.items():
         write_dimension_csv(read_table(spark, tables, name), f"{folder}/{file}")
-    return read_dimension_csv(spark, f"{folder}/{CSV_FILES['trade']}", "trade", infer_schema)
+    return read_dimension_files(spark, folder, infer_schema)["trade"]
 
 
 def dimension_load(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

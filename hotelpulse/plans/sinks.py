@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotelpulse.functions.time import utc_date
 from hotelpulse.operators.metrics import K7
 from hotelpulse.plans import sqltext as S
 from hotelpulse.plans.requests import BOOK_REQUEST_COUNT_SQL, book_request_count, resolve_as_of
@@ -14,7 +15,9 @@ from hotelpulse.sinks import keyed
 
 def utc_text(ts) -> F.Column:
     """A timestamp as UTC ``yyyy-MM-dd HH:mm:ss`` text, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    second = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    parts = second / 3600, second % 3600 / 60, second % 60
+    return F.format_string("%s %02d:%02d:%02d", utc_date(ts).cast("string"), *[F.floor(x) for x in parts])
 
 
 def count_lines(counts: DataFrame) -> DataFrame:
@@ -36,9 +39,9 @@ def text_file_sink(spark: SparkSession, tables: str, as_of=None, folder: str | N
 COUNT_TABLE_PARTITION = "day"
 
 
-def write_counts(counts: DataFrame, path: str) -> None:
-    """Upsert booking counts into a table keyed on window and labels."""
-    keyed.upsert(counts, path, K7, COUNT_TABLE_PARTITION, F.date_format(F.col("time"), "yyyy-MM-dd"))
+def write_counts(counts: DataFrame, path: str) -> DataFrame:
+    """Upsert booking counts into a table keyed on window and labels, stored by UTC day; return them as written."""
+    return keyed.upsert(counts, path, K7, COUNT_TABLE_PARTITION, utc_date(F.col("time")).cast("string"))
 
 
 def count_table_sink(spark: SparkSession, tables: str, as_of=None, table: str | None = None) -> DataFrame:
@@ -49,8 +52,8 @@ def count_table_sink(spark: SparkSession, tables: str, as_of=None, table: str |
     as_of = resolve_as_of(spark, tables, as_of, "book_request_second")
     table = table or run_dir(spark, "booking_counts")
     for when in (as_of, as_of + 300):
-        write_counts(book_request_count(spark, tables, when), table)
-    return keyed.read_keyed(spark, table, COUNT_TABLE_PARTITION)
+        written = write_counts(book_request_count(spark, tables, when), table)
+    return keyed.read_keyed(spark, table, COUNT_TABLE_PARTITION, written.schema)
 
 
 # -- the same results in SQL ------------------------------------------------

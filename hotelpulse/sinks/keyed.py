@@ -15,7 +15,9 @@ import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hotelpulse.session import work_dir
 from hotelpulse.sources import files
 
 
@@ -37,29 +39,36 @@ def one_row_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def upsert(
     new_rows: DataFrame, path: str, key: list[str], partition_name: str, partition_value: Column
-) -> None:
-    """Write ``new_rows`` into the keyed table at ``path``, replacing equal keys."""
+) -> DataFrame:
+    """Write ``new_rows`` into the keyed table at ``path``, replacing equal keys; return them as written.
+
+    The new rows are computed once.  A NULL partition is a partition like any other.
+    """
     spark = new_rows.sparkSession
-    new = one_row_per_key(new_rows, key).withColumn(partition_name, partition_value)
+    work_dir(spark)
+    new = one_row_per_key(new_rows, key).withColumn(partition_name, partition_value).checkpoint(eager=True)
     if _exists(spark, path, partition_name):
         stored = spark.read.parquet(path)
-        touched = new.select(partition_name).distinct()
-        stored = stored.join(touched, partition_name, "left_semi")
+        touched = new.select(F.col(partition_name).alias("touched")).distinct()
+        stored = stored.join(touched, F.col(partition_name).eqNullSafe(F.col("touched")), "left_semi")
         n = new.select(*key).alias("n")
         s = stored.alias("s")
         same_key = functools.reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"n.{k}")) for k in key])
         kept = s.join(n, same_key, "left_anti").select(*new.columns)
-        merged = kept.unionByName(new)
+        merged = kept.unionByName(new).checkpoint(eager=True)
     else:
         merged = new
-    merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_name)
         .parquet(path)
     )
+    return new.drop(partition_name)
 
 
-def read_keyed(spark: SparkSession, path: str, partition_name: str) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, partition_name: str, schema: StructType | None = None) -> DataFrame:
+    """The stored rows.  With ``schema``, a table that never got a row reads as empty."""
+    if schema is not None and not _exists(spark, path, partition_name):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(partition_name)

@@ -157,7 +157,9 @@ def merged_table(
     """
     parts = []
     if path_exists(spark, f"{deltas}/{name}"):
-        delta = spark.read.parquet(f"{deltas}/{name}")
+        # Declared, since a queue without a storable message leaves no file to infer the columns from.
+        schema = declared_schema(name).add("batch", T.LongType()).add(HOUR_COLUMN, T.LongType())
+        delta = spark.read.schema(schema).parquet(f"{deltas}/{name}")
         if window is not None:
             delta = second_slice(delta, *window)
         parts.append(delta.drop("batch", HOUR_COLUMN))

@@ -145,9 +145,10 @@ def refresh_archive_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
                           archive: str, proxy: DataFrame) -> None:
     """Store a batch of searches, then recompute and overwrite every archive hour it touches.
 
-    Touched hours are those of the batch's searches and the hour before each
-    (a proxy row's earlier request time can move a search back an hour).
-    Whole hours are recomputed from all searches stored so far, so the
+    Touched hours are those under which the archive files the batch's searches
+    and their earlier versions, after the proxy join; searches without a
+    readable time share the NULL hour.  A search and its proxy record are at
+    most an hour apart; for the NULL hour all searches are read.  Whole hours are recomputed from all searches stored so far, so the
     archive never holds a partial percentile.  The stored searches are
     partitioned by event hour, so the recompute reads only the hours it needs.
     """
@@ -157,19 +158,21 @@ def refresh_archive_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
         .parquet(f"{state}/batch={batch_id}")
     )
     stored = spark.read.parquet(state)
-    hours = stored.where(F.col("batch") == batch_id).select(F.col(HOUR_COLUMN).alias("h")).distinct()
-    touched = hours.union(hours.select((F.col("h") - 1).alias("h"))).distinct()
-    lo_hi = touched.agg(F.min("h"), F.max("h")).first()
-    if lo_hi[0] is None:
+    filed = archive_hour(F.col("search_date"))
+    key = ["query_second", "query_uuid"]
+    versions = stored.join(stored.where(F.col("batch") == batch_id).select(*key).distinct(), key, "left_semi")
+    found = as_archive_types(rollup(archive_rows(versions.drop("batch", HOUR_COLUMN), proxy)))
+    touched = {row[0] for row in found.select(filed).distinct().collect()}  # one value per hour
+    if not touched:
         return
-    lo, hi = int(lo_hi[0]), int(lo_hi[1])
-    # Searches of the touched range plus the next hour, whose proxy time may fall earlier.
-    searches = stored.where(F.col(HOUR_COLUMN).between(F.lit(lo), F.lit(hi + 1))).drop("batch", HOUR_COLUMN)
-    searches = latest_rows(searches, ["query_second", "query_uuid"])
-    rows = rollup(archive_rows(searches, proxy))
-    rows = as_archive_types(rows).withColumn(ARCHIVE_PARTITION, archive_hour(F.col("search_date")))
-    # ``touched`` has at most two rows per hour of the batch's event-time span.
-    rows = rows.join(F.broadcast(touched.withColumnRenamed("h", ARCHIVE_PARTITION)), ARCHIVE_PARTITION, "left_semi")
+    hours = sorted(h for h in touched if h is not None)
+    searches = stored
+    if None not in touched:
+        searches = stored.where(F.col(HOUR_COLUMN).isin(sorted({h + d for h in hours for d in (-1, 0, 1)})))
+    searches = latest_rows(searches.drop("batch", HOUR_COLUMN), key)
+    rows = as_archive_types(rollup(archive_rows(searches, proxy))).withColumn(ARCHIVE_PARTITION, filed)
+    wanted = F.col(ARCHIVE_PARTITION).isin(hours)
+    rows = rows.where(wanted | F.col(ARCHIVE_PARTITION).isNull() if None in touched else wanted)
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(ARCHIVE_PARTITION).parquet(archive)
@@ -183,12 +186,14 @@ def refresh_archive(spark: SparkSession, tables: str, archive: str, checkpoint:
     ``state`` keeps the searches seen so far, one folder per batch; it belongs
     with the checkpoint and must be reused on restart.
     """
-    proxy = current_table(spark, tables, "query_proxy_request_second", PROXY_COLUMNS)
     searches = stream_named(spark, tables, "search_request_second", max_files_per_trigger).select(
         "query_second", "query_uuid", *SEARCH_COLUMNS, "ingest_seq"
     )
     writer = searches.writeStream.foreachBatch(
-        lambda df, bid: refresh_archive_batch(spark, df, bid, state, archive, proxy)
+        lambda df, bid: refresh_archive_batch(
+            spark, df, bid, state, archive,
+            current_table(spark, tables, "query_proxy_request_second", PROXY_COLUMNS),  # with files added since
+        )
     )
     run(writer, checkpoint, processing_time)
 
