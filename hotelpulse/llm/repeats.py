@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotelpulse.llm.arrays import blocks, joined, span_hashes
+from hotelpulse.llm.arrays import blocks, joined, runs, span_hashes
 
 LENGTH = 100
 ANCHOR = 16
@@ -184,25 +184,31 @@ def content_pieces(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(key, pa.int64()), part.column("doc_id").take(pa.array(doc)), pa.array(first - starts[doc]), pa.array(again, pa.bool_()), text]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "again", "piece"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, start long, again boolean, piece binary")
+    return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()).mapInArrow(run, "key long, doc_id long, start long, again boolean, piece binary")
 
 
 def repeated_ranges(found: DataFrame) -> DataFrame:
     """(doc_id, start, end) of the bytes to remove, from pieces sorted by key within partitions."""
 
     def shard(rows: pa.Table) -> pa.RecordBatch:
-        doc, start = (rows.column(c).to_numpy() for c in ("doc_id", "start"))
+        """Ranges to remove: later copies of a piece as a whole, and repeated windows of the different pieces."""
+        rows = rows.take(pa.array(np.lexsort((rows.column("start").to_numpy(), rows.column("doc_id").to_numpy()))))
+        doc, start, key, again = (rows.column(c).to_numpy() for c in ("doc_id", "start", "key", "again"))
         texts = rows.column("piece").to_pylist()
-        order = np.empty(len(texts), np.int64)
-        order[np.lexsort((start, doc))] = np.arange(len(texts))
-        hit = repeated_windows(texts, order)
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8)))
-        first, last = edges[::2], edges[1::2]
-        begins = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
-        piece = np.searchsorted(begins, first, side="right") - 1
-        at = start[piece] + first - begins[piece]
-        columns = [pa.array(doc[piece]), pa.array(at), pa.array(at + last - first + LENGTH - 1)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end"])
+        first: dict[bytes, int] = {}
+        copies = np.array([first.setdefault(t, i) != i for i, t in enumerate(texts)])
+        one = np.flatnonzero(~copies)
+        _, number, count = np.unique(key[one], return_inverse=True, return_counts=True)
+        one = one[(count[number] > 1) | again[one]]
+        different = [texts[i] for i in one]
+        ranges = [(doc[copies], start[copies], start[copies] + np.array([len(texts[i]) for i in np.flatnonzero(copies)], np.int64))]
+        if different:
+            begin, end = runs(repeated_windows(different, np.arange(len(different))))
+            begins = np.concatenate(([0], np.cumsum([len(t) + 1 for t in different])))
+            piece = np.searchsorted(begins, begin, side="right") - 1
+            at = start[one][piece] + begin - begins[piece]
+            ranges.append((doc[one][piece], at, at + end - begin + LENGTH - 1))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*ranges, strict=True)], ["doc_id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drops pieces whose key stands nowhere else, and sorts the others shard by shard."""
@@ -233,7 +239,7 @@ def repeated_ranges(found: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept (the remaining bytes) and its SHA-256.
 
-    Null text counts as empty.  A string is judged on the whole input; its first occurrence, by document id and
+    Null text counts as empty; documents without an id are left whole.  A string is judged on the whole input; its first occurrence, by document id and
     place, stays.  What stays can end inside a character.
     """
     found = content_pieces(docs).repartition("key").sortWithinPartitions("key")
