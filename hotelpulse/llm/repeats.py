@@ -3,7 +3,8 @@
 Every byte that lies in a 100-byte string which also starts earlier in the corpus is removed.
 The suffix arrays are sharded by content: each 100-byte window goes to the shard of the
 smallest hash among its 16-byte strings, so all occurrences of a string meet in one shard,
-and neighbouring windows travel together as one piece of text.
+and neighbouring windows travel together as one piece of text.  A first pass over these hashes
+alone finds those that stand more than once, and only their pieces travel.
 
 A shard's suffix array is built by induced sorting: suffixes are classified by whether they are
 smaller than their right neighbour, the leftmost smaller ones are sorted first, and all others
@@ -13,14 +14,16 @@ follow from them in two linear passes, one bucket of first bytes at a time.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotelpulse.llm.arrays import blocks, joined, runs, span_hashes
+from hotelpulse.llm.arrays import MULTIPLIER, blocks, joined, mixed, runs, span_hashes
 
 LENGTH = 100
 ANCHOR = 16
@@ -28,6 +31,14 @@ ANCHOR = 16
 PIECE_WINDOWS = 4096
 #: Text per suffix array; the pieces of one key stay together.
 SHARD_BYTES = 2_000_000
+#: Frequent keys and pieces that a task remembers to send less; forgetting them changes no result.
+REMEMBERED = 200_000
+PIECE_COLUMNS = ["key", "doc_id", "version", "start", "size", "again", "piece"]
+
+
+def in_document(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """One hash for each pair of a key and a document's number."""
+    return mixed(key.view(np.uint64) + mixed(doc.astype(np.uint64)))
 
 
 def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -170,45 +181,92 @@ def repeated_windows(texts: list[bytes], order: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def shared_keys(docs: DataFrame) -> DataFrame:
+    """(doc_id, keys): the keys of a document's pieces that stand more than once in the corpus.
+
+    A task sends a frequent key to its meeting place a few times only; further sightings are known to be
+    repeats and are spread over all partitions.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.zeros(0, np.int64)
+        for batch in batches:
+            for part in blocks(batch, size=500_000):
+                doc, _, _, key, again = pieces(*joined(part.column("text")))
+                by = np.argsort(key, kind="stable")
+                number = np.empty(len(key), np.int64)
+                number[by] = np.arange(len(key)) - np.searchsorted(key[by], key[by])
+                known = (number > 1) | np.isin(key, frequent)
+                frequent = np.union1d(frequent if len(frequent) < REMEMBERED else frequent[:0], key[number > 1])
+                spread = np.where(known, np.arange(len(key)) + 1, 0)
+                columns = [part.column("doc_id").take(pa.array(doc)), pa.array(key, pa.int64()), pa.array(again, pa.bool_()), pa.array(spread, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "again", "spread"])
+
+    met = F.count("*").over(Window.partitionBy("key", "spread"))
+    sightings = docs.mapInArrow(run, "doc_id long, key long, again boolean, spread int").withColumn("met", met)
+    return sightings.filter("again or spread > 0 or met > 1").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+
+
 def content_pieces(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, start, again, piece) of all texts of at least `LENGTH` bytes."""
+    """(key, doc_id, version, start, size, again, piece) of the pieces with one of their document's `keys`.
+
+    `version` tells texts with the same id apart.  A piece that the same task has met earlier in the corpus is
+    a repeat as a whole: it goes without its text, and anywhere.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: dict[int, tuple[int, int]] = {}
         for batch in batches:
             for part in blocks(batch, size=500_000):
                 raw, starts = joined(part.column("text"))
                 doc, first, windows, key, again = pieces(raw, starts)
+                keys = part.column("keys")
+                owner = np.repeat(np.arange(len(keys)), pc.list_value_length(keys).to_numpy(zero_copy_only=False))
+                wanted = np.isin(in_document(key, doc), in_document(keys.flatten().to_numpy(), owner))
+                doc, first, windows, key, again = (x[wanted] for x in (doc, first, windows, key, again))
                 size = windows + LENGTH - 1
-                offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
-                text = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(gathered(raw, first, size))])
-                columns = [pa.array(key, pa.int64()), part.column("doc_id").take(pa.array(doc)), pa.array(first - starts[doc]), pa.array(again, pa.bool_()), text]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "again", "piece"])
-
-    return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()).mapInArrow(run, "key long, doc_id long, start long, again boolean, piece binary")
+                ids, start = part.column("doc_id").to_numpy()[doc], first - starts[doc]
+                hashes = span_hashes(raw, first, first + size)
+                if len(met) > REMEMBERED:
+                    met.clear()
+                places = zip(ids.tolist(), start.tolist(), strict=True)
+                later = np.array([met.setdefault(h, place) < place for h, place in zip(hashes.tolist(), places, strict=True)], bool)
+                key = np.where(later, (hashes + np.arange(len(key)).astype(np.uint64) * np.uint64(MULTIPLIER)).view(np.int64), key)
+                shipped = np.where(later, 0, size)
+                offsets = np.concatenate(([0], np.cumsum(shipped))).astype(np.int32)
+                text = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(gathered(raw, first, shipped))])
+                version = np.array([zlib.crc32(raw[a : b - 1]) for a, b in zip(starts[:-1], starts[1:], strict=True)], np.int64)[doc]
+                columns = [pa.array(c, pa.int64()) for c in (key, ids, version, start, size)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(again | later, pa.bool_()), text], PIECE_COLUMNS)
+
+    return docs.mapInArrow(run, "key long, doc_id long, version long, start long, size long, again boolean, piece binary")
 
 
 def repeated_ranges(found: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of the bytes to remove, from pieces sorted by key within partitions."""
+    """(doc_id, version, start, end) of the bytes to remove, from pieces sorted by key within partitions."""
 
     def shard(rows: pa.Table) -> pa.RecordBatch:
         """Ranges to remove: later copies of a piece as a whole, and repeated windows of the different pieces."""
-        rows = rows.take(pa.array(np.lexsort((rows.column("start").to_numpy(), rows.column("doc_id").to_numpy()))))
-        doc, start, key, again = (rows.column(c).to_numpy() for c in ("doc_id", "start", "key", "again"))
+        rows = rows.take(pa.array(np.lexsort([rows.column(c).to_numpy() for c in ("version", "start", "doc_id")])))
+        doc, version, start, size, key, again = (rows.column(c).to_numpy() for c in ("doc_id", "version", "start", "size", "key", "again"))
         texts = rows.column("piece").to_pylist()
         first: dict[bytes, int] = {}
-        copies = np.array([first.setdefault(t, i) != i for i, t in enumerate(texts)])
+        original = np.array([first.setdefault(t, i) if t else -1 for i, t in enumerate(texts)])
+        copies = original != np.arange(len(texts))
         one = np.flatnonzero(~copies)
+        same_row = (original >= 0) & (doc == doc[original]) & (start == start[original]) & (version == version[original])
+        copies &= ~same_row  # a repeated row is not earlier than itself
         _, number, count = np.unique(key[one], return_inverse=True, return_counts=True)
         one = one[(count[number] > 1) | again[one]]
         different = [texts[i] for i in one]
-        ranges = [(doc[copies], start[copies], start[copies] + np.array([len(texts[i]) for i in np.flatnonzero(copies)], np.int64))]
+        ranges = [(doc[copies], version[copies], start[copies], start[copies] + size[copies])]
         if different:
             begin, end = runs(repeated_windows(different, np.arange(len(different))))
             begins = np.concatenate(([0], np.cumsum([len(t) + 1 for t in different])))
             piece = np.searchsorted(begins, begin, side="right") - 1
             at = start[one][piece] + begin - begins[piece]
-            ranges.append((doc[one][piece], at, at + end - begin + LENGTH - 1))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*ranges, strict=True)], ["doc_id", "start", "end"])
+            ranges.append((doc[one][piece], version[one][piece], at, at + end - begin + LENGTH - 1))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*ranges, strict=True)], ["doc_id", "version", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drops pieces whose key stands nowhere else, and sorts the others shard by shard."""
@@ -233,24 +291,30 @@ def repeated_ranges(found: DataFrame) -> DataFrame:
         if sum(x.num_rows for x in held):
             yield shard(pa.concat_tables(held))
 
-    return found.mapInArrow(run, "doc_id long, start long, end long")
+    return found.mapInArrow(run, "doc_id long, version long, start long, end long")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept (the remaining bytes) and its SHA-256.
 
-    Null text counts as empty; documents without an id are left whole.  A string is judged on the whole input; its first occurrence, by document id and
-    place, stays.  What stays can end inside a character.
+    Null text counts as empty; documents without an id are left whole.  A string is judged on the whole input;
+    its first occurrence, by document id and place, stays.  What stays can end inside a character.  A row that
+    is repeated as a whole counts once; different texts with one id are ordered by their checksums.
     """
-    found = content_pieces(docs).repartition("key").sortWithinPartitions("key")
-    ranges = repeated_ranges(found).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    texts = docs.select("doc_id", "text")
+    named = texts.filter("doc_id IS NOT NULL")
+    found = content_pieces(named.join(shared_keys(named), "doc_id")).repartition("key").sortWithinPartitions("key")
+    ranges = repeated_ranges(found).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "version"))).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text, ranges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "ranges")), strict=True):
                 data, kept, at, spans = (text or "").encode(), [], 0, 0
+                version = zlib.crc32(data)
                 for r in ranges or ():
+                    if r["version"] != version:
+                        continue
                     if r["start"] > at or not spans:
                         kept.append(data[at : r["start"]])
                         spans += 1
@@ -262,4 +326,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds], names)
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return docs.select("doc_id", "text").join(ranges, "doc_id", "left").mapInArrow(cut, schema)
+    unnamed = texts.filter("doc_id IS NULL").withColumn("ranges", F.lit(None))
+    return named.join(ranges, "doc_id", "left").unionByName(unnamed).mapInArrow(cut, schema)

@@ -58,6 +58,15 @@ def test_repeated_bytes_are_removed_once_seen(docs, texts):
         assert got[i]["kept_sha256"] == hashlib.sha256(left).hexdigest()
 
 
+def test_repeated_rows_do_not_remove_each_other(spark):
+    once, other = prose(60), prose(60)
+    rows = [(1, once), (1, once), (2, other), (2, once), (None, once)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    size = len(once.encode())
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in got) == sorted(
+        [(1, size, 0), (1, size, 0), (2, len(other.encode()), 0), (2, size, size), (0, size, 0)])
+
+
 def test_suffix_array_orders_suffixes():
     rng = np.random.default_rng(1)
     for n in (1, 2, 9, 200):
