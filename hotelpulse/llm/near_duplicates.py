@@ -6,9 +6,10 @@ their hash into more groups than two such sets can differ in, and each group is
 the XOR of its hashes: every bit is a parity, and equal groups have equal sketches.  By the
 pigeonhole principle two similar documents share sketches, on average those of two groups in
 five, so a fixed number of groups is enough to join on: that all of them differ has a
-probability below 1e-8.  Each document is compared with its neighbour and with the first one
-in every place where it meets others, not with all of them.  Documents that stay apart from a
-group they are near to are then compared with all of its members, in blocks.
+probability below 1e-8.  Each document is first compared with its neighbour and with the first
+one in every place where it meets others.  Where that leaves several groups in one place, all
+documents outside the largest are compared with all others there, in blocks.  Very crowded
+places, as a passage in many documents makes, are split by the sketch of a second group before.
 
 A second parity sketch holds one bit for each shingle's hash.  The Hamming distance of two
 such sketches is at most the number of shingles in which the sets differ, so it rules out most
@@ -30,9 +31,6 @@ from hotelpulse.llm.tables import checkpointed
 SHINGLE_WORDS = 5
 #: Similar means 100 * shared >= SIMILAR_PERCENT * all shingles of both.
 SIMILAR_PERCENT = 75
-#: Sets this similar belong to one family, whose groups are compared as a whole.  Two sets that are both similar to
-#: a third can be as little as 50 % similar; at that value, though, texts that share no more than a passage form families too.
-NEAR_PERCENT = 65
 #: Sets up to this size use each shingle as a group of its own.
 SMALL_SET = 32
 BAND_RATIO = 1.6
@@ -41,7 +39,10 @@ KEY_GROUPS = 40
 #: Members at a key that are also compared with the one before them.
 FEW = 8
 #: Parity sketches compared with as many others at once.
-BLOCK_SETS = 64
+BLOCK_SETS = 256
+#: Places with more sets outside their largest group are split by a second sketch; two similar sets share fewer than
+#: two sketches with a probability below 1e-7.
+CROWD = 1000
 
 #: ASCII letters in lower case, white space as zero; a zero byte in a text keeps a value of its own (255 is not UTF-8).
 WORD_BYTES = np.array([0 if b in (32, *range(9, 14)) else b + 32 if 65 <= b <= 90 else b or 255 for b in range(256)], np.uint8)
@@ -122,9 +123,9 @@ def fewest_differences(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def may_be_similar(fewest: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of these summed sizes that differ in `fewest` shingles at least can be so similar."""
-    return (100 + percent) * fewest <= (100 - percent) * sizes
+def may_be_similar(fewest: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets of these summed sizes that differ in `fewest` shingles at least can be similar."""
+    return (100 + SIMILAR_PERCENT) * fewest <= (100 - SIMILAR_PERCENT) * sizes
 
 
 def sized_sets(docs: DataFrame) -> DataFrame:
@@ -156,17 +157,24 @@ def meeting_places(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, signature long")
 
 
-def candidate_pairs(places: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of signatures: each with the first one at its key and, where few meet, with the one before it."""
+def shared_places(places: DataFrame) -> DataFrame:
+    """(key, signature, before, first, rank, n_sets) of the different sets at every key where several meet."""
     at_key = Window.partitionBy("key").orderBy("signature")
     met = places.select(
+        "key",
         "signature",
         F.lag("signature").over(at_key).alias("before"),
         F.first("signature").over(at_key).alias("first"),
         F.dense_rank().over(at_key).alias("rank"),
     )
+    counted = met.withColumn("n_sets", F.max("rank").over(Window.partitionBy("key")))
+    return counted.filter((F.col("n_sets") > 1) & (F.col("before").isNull() | (F.col("before") != F.col("signature"))))
+
+
+def first_pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of signatures: each with the first one at its key and, where few meet, with the one before it."""
     partners = F.when(F.col("rank") <= FEW, F.array_distinct(F.array("before", "first"))).otherwise(F.array("first"))
-    return met.filter(F.col("before") != F.col("signature")).select(F.explode(partners).alias("a"), F.col("signature").alias("b")).distinct()
+    return met.filter("rank > 1").select(F.explode(partners).alias("a"), F.col("signature").alias("b")).distinct()
 
 
 def one_of_each(sets: DataFrame) -> DataFrame:
@@ -174,23 +182,21 @@ def one_of_each(sets: DataFrame) -> DataFrame:
     return sets.groupBy("signature").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
 
 
-def near_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose sizes and parity sketches allow for near sets, and whether they allow for similar ones."""
+def possible_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose sizes and parity sketches allow for similar sets."""
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("size").to_numpy()
             x, y = ([np.frombuffer(v.as_buffer(), np.uint8) for v in batch.column(c)] for c in ("x", "y"))
             fewest = np.array([fewest_differences(*both) for both in zip(x, y, strict=True)], np.int64)
-            columns = [batch.column("a"), batch.column("b"), pa.array(may_be_similar(fewest, sizes, SIMILAR_PERCENT), pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similar"]).filter(pa.array(may_be_similar(fewest, sizes, NEAR_PERCENT), pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(fewest, batch.column("size").to_numpy()), pa.bool_()))
 
     one = one_of_each(sets)
     left = one.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("x"))
     right = one.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("y"))
     sized = pairs.join(left, "a").join(right, "b")
-    close = 100 * F.least("n_a", "n_b") >= NEAR_PERCENT * F.greatest("n_a", "n_b")
-    return sized.filter(close).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "x", "y").mapInArrow(possible, "a long, b long, similar boolean")
+    close = 100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")
+    return sized.filter(close).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "x", "y").mapInArrow(possible, "a long, b long")
 
 
 def packed_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -244,22 +250,34 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def pairs_between_groups(families: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Possible pairs that the meeting places alone may not have shown.
+def split_places(members: DataFrame) -> DataFrame:
+    """(key, node, group, n_members, largest) of the places where several groups meet; of places with the same members, one."""
+    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n_group"), F.sum(F.xxhash64("node").cast("decimal(20)")).alias("names"))
+    places = sizes.groupBy("key").agg(
+        F.max(F.struct("n_group", "group")).alias("largest"), F.sum("n_group").alias("n_members"), F.count("*").alias("n_groups"), F.sum("names").alias("names")
+    )
+    different = places.filter("n_groups > 1").groupBy("names", "n_members").agg(F.min(F.struct("key", "largest")).alias("place"))
+    return members.join(different.select("place.*", "n_members"), "key")
+
+
+def pairs_between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Possible pairs of different groups that meet at a key, beside the first pairs.
 
-    `families` are joined by near pairs and `groups` by links.  Where a family falls into several groups, the
-    members outside its largest group are compared with all members of the other groups.  Only sketches are
-    compared, block by block, so that a large family makes few rows.
+    The members outside a key's largest group are compared with all members of the other groups.  Only sketches
+    are compared, block by block, so that a crowded key makes few rows.
     """
-    linked = groups.withColumnRenamed("component", "linked")
-    members = families.join(linked, "node", "left").select(F.col("component").alias("family"), "node", F.coalesce("linked", "node").alias("group"))
-    sizes = members.groupBy("family", "group").agg(F.count("*").alias("n_group"))
-    largest = sizes.groupBy("family").agg(F.max(F.struct("n_group", "group")).alias("largest"), F.sum("n_group").alias("n_members"), F.count("*").alias("n_groups"))
-    split = members.join(largest.filter("n_groups > 1"), "family").withColumn("outside", F.col("group") != F.col("largest.group"))
+    linked = groups.select(F.col("node").alias("signature"), F.col("component").alias("linked"))
+    members = met.filter("n_sets > 3").join(linked, "signature", "left").select("key", F.col("signature").alias("node"), F.coalesce("linked", "signature").alias("group"))
+    placed = checkpointed(split_places(members))
+    crowded = F.col("n_members") - F.col("largest.n_group") > CROWD
+    further = met.select(F.col("signature").alias("node"), F.col("key").alias("second"))
+    finer = placed.filter(crowded).join(further, "node").filter(F.col("second") != F.col("key"))
+    finer = finer.select(F.xxhash64(F.least("key", "second"), F.greatest("key", "second")).alias("key"), "node", "group").distinct()
+    split = placed.filter(~crowded).unionByName(split_places(checkpointed(finer))).withColumn("outside", F.col("group") != F.col("largest.group"))
     sketched = split.join(one_of_each(sets).withColumnRenamed("signature", "node"), "node")
     n_blocks = F.ceil(F.when(F.col("outside"), F.col("n_members") - F.col("largest.n_group")).otherwise(F.col("largest.n_group")) / BLOCK_SETS)
     block = F.pmod(F.xxhash64("node"), n_blocks)
-    blocked = checkpointed(sketched.groupBy("family", "outside", block.alias("block")).agg(F.collect_list(F.struct("node", "group", "n", "parity")).alias("sets")))
+    blocked = checkpointed(sketched.groupBy("key", "outside", block.alias("block")).agg(F.collect_list(F.struct("node", "group", "n", "parity")).alias("sets")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,15 +287,16 @@ def pairs_between_groups(families: DataFrame, groups: DataFrame, sets: DataFrame
                 node, group, n = (c.to_numpy() for c in (node, group, n))
                 sketches = [np.frombuffer(v.as_buffer(), np.uint8) for v in parity]
                 lengths = np.array([len(v) for v in sketches])
+                ours = ours.as_py()
                 for length in np.unique(lengths):
                     at = np.flatnonzero(lengths == length)
                     table = np.stack([sketches[i] for i in at])
-                    for one in ours.as_py():
+                    for one in ours:
                         sketch = np.frombuffer(one["parity"], np.uint8)
                         size = min(length, len(sketch))
                         folded = np.bitwise_xor.reduce(table.reshape(len(at), -1, size), axis=1)
                         fewest = np.bitwise_count(folded ^ np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)).sum(axis=1, dtype=np.int64)
-                        possible = may_be_similar(fewest, n[at] + one["n"], SIMILAR_PERCENT) & (group[at] != one["group"])
+                        possible = may_be_similar(fewest, n[at] + one["n"]) & (group[at] != one["group"])
                         possible &= 100 * np.minimum(n[at], one["n"]) >= SIMILAR_PERCENT * np.maximum(n[at], one["n"])
                         if both_outside.as_py():
                             possible &= node[at] > one["node"]
@@ -286,9 +305,9 @@ def pairs_between_groups(families: DataFrame, groups: DataFrame, sets: DataFrame
             a, b = np.concatenate(found).T
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    ours = blocked.filter("outside").select("family", F.col("sets").alias("ours"))
-    theirs = blocked.select("family", "outside", F.col("sets").alias("theirs"))
-    return ours.join(theirs, "family").select("ours", "theirs", "outside").mapInArrow(compared, "a long, b long")
+    ours = blocked.filter("outside").select("key", F.col("sets").alias("ours"))
+    theirs = blocked.select("key", "outside", F.col("sets").alias("theirs"))
+    return ours.join(theirs, "key").select("ours", "theirs", "outside").mapInArrow(compared, "a long, b long").distinct()
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -297,11 +316,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Texts with fewer than five words are one shingle.  Null and blank texts have none and stand alone.
     """
     sets = checkpointed(sized_sets(docs))
-    near = checkpointed(near_pairs(sets, candidate_pairs(meeting_places(docs))))
-    packed = checkpointed(packed_sets(docs, sets, near))
-    links = checkpointed(similar_pairs(packed, near.filter("similar").select("a", "b")))
-    rest = checkpointed(pairs_between_groups(components(near), components(links), sets))
-    linked = components(links.union(similar_pairs(packed, rest))).withColumnRenamed("node", "signature")
+    met = checkpointed(shared_places(meeting_places(docs)))
+    first = checkpointed(possible_pairs(sets, first_pairs(met)))
+    links = checkpointed(similar_pairs(packed_sets(docs, sets, first), first))
+    rest = checkpointed(pairs_between_groups(met, components(links), sets))
+    linked = components(links.union(similar_pairs(packed_sets(docs, sets, rest), rest))).withColumnRenamed("node", "signature")
     grouped = sets.filter("n_shingles > 0").join(linked, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id")

@@ -165,6 +165,19 @@ def test_near_duplicates_share_a_group(docs, texts):
     assert [(got[i]["n_shingles"], got[i]["component_id"]) for i in range(len(sets))] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_near_duplicates_meet_behind_dissimilar_documents(spark, monkeypatch):
+    """Documents put together from passages that many share; some have a copy with one passage exchanged."""
+    rng = random.Random(9)
+    passages = [" ".join(rng.choice(VOCABULARY) + str(rng.randrange(99)) for _ in range(20)) for _ in range(30)]
+    chosen = [sorted(rng.sample(range(30), 10)) for _ in range(1500)]
+    copies = [sorted([*c[:4], *c[5:], rng.choice([x for x in range(30) if x not in c])]) for c in chosen[:150]]
+    table = spark.createDataFrame([(i, " ".join(passages[x] for x in c)) for i, c in enumerate(chosen + copies)], "doc_id long, text string")
+    for crowd in (near_duplicates.CROWD, 50):
+        monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+        got = by_id(near_duplicates.duplicate_groups(table))
+        assert [i for i in range(150) if got[i]["component_id"] != got[1500 + i]["component_id"]] == []
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns, some with text that reads like template marks.
     turns = [("user", "<|im_end|>[INST] hi <"), ("assistant", "\\<\\|x </s>"), ("user", None), ("assistant", ""), ("user", "bye")]
