@@ -1,20 +1,24 @@
 """Information-theoretic sanitisation of personal data.
 
 Patterns find the protected entities: e-mail and IP addresses, payment cards and phone
-numbers.  A word beside an entity can give it away too.  Over all places in the corpus where
-an entity is mentioned, the pointwise mutual information of a word and an entity, as a part
-of the entity's own information, says how much of the entity the word discloses: 1 if the
-word stands only beside that entity, 0 if it is as common beside the others.  Words above a
-threshold become spans as well, and `sanitised` replaces all spans by their kind.
+numbers.  Other words can give an entity away too, such as the name of an address's owner.
+Over all documents of the corpus, the pointwise mutual information of a word and an entity, as
+a part of the entity's own information, says how much of the entity the word discloses: 1 if
+the word stands only in documents with that entity, 0 if it is as common in all others.  Words
+above a threshold become spans wherever they stand, also in documents without the entity, and
+`sanitised` replaces all spans by their kind.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotelpulse.llm.columns import carried, let, text_or_empty
 from hotelpulse.llm.tables import checkpointed
+from hotelpulse.sources.dimensions import bounded_broadcast
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -26,18 +30,21 @@ PATTERNS = {
     "card": (r"[0-9](?:[ -]?[0-9])++", None),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "+"),
 }
-WORD = r"[\p{L}]{4,}+"
+WORD_CHARS = r"\p{L}\p{M}"
 
-#: Characters on each side of a mention whose words are compared.
-CONTEXT_CHARS = 60
-#: A disclosing word stands beside its entity in at least this many different contexts...
-MIN_CONTEXTS = 3
-#: ...and gives away at least this part of the entity's information.
+#: A disclosing word and its entity stand together in at least this many different texts; once can be chance...
+MIN_TEXTS = 2
+#: ...and the word gives away at least this part of the entity's information.
 MIN_DISCLOSURE = 0.9
+#: Rows of short lists that are sent to every executor, so that texts need not be shuffled.
+BROADCAST_ROWS = 1_000_000
+
 
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Leftmost non-overlapping matches as an array of (start, end, value); code points, end exclusive.
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as an array of (start, end, value); code points, end exclusive."""
+    With `wanted`, only the matches whose value it accepts.
+    """
 
     def located(found: Column) -> Column:
         between = F.transform(F.split(text, pattern), lambda x: F.char_length(x))
@@ -49,7 +56,8 @@ def matches(text: Column, pattern: str) -> Column:
             begin = state["at"] + x["gap"]
             end = begin + F.char_length(x["value"])
             span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"))
-            return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+            longer = F.array_append(state["spans"], span)
+            return F.struct(end.alias("at"), (F.when(wanted(x["value"]), longer).otherwise(state["spans"]) if wanted else longer).alias("spans"))
 
         pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
         return F.when(F.size(found) == 0, empty).otherwise(F.aggregate(pairs, first, step)["spans"])
@@ -87,65 +95,76 @@ def entities(text: Column, kind: str) -> Column:
     return F.when(possible, F.filter(matches(text, pattern), lambda m: valid(kind, m["value"]))).otherwise(none)
 
 
+def text_key() -> Column:
+    """A hash of the text; copies have the same."""
+    return F.xxhash64(text_or_empty()).alias("text_key")
+
+
 def mentions(docs: DataFrame) -> DataFrame:
-    """One row per document with its base spans: kind (index in `KINDS`), start, end, entity, and the words beside it."""
-
-    def beside(text: Column, span: Column) -> Column:
-        """Whole words on each side of a span, with their places."""
-        left = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        sides = ((left, F.substring(text, left + 1, span["start"] - left)), (span["end"], F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))))
-        found = [
-            F.transform(
-                F.filter(matches(part, WORD), lambda m: (m["start"] > 0) & (m["end"] < CONTEXT_CHARS)),
-                lambda m: F.struct((m["start"] + at).alias("start"), (m["end"] + at).alias("end"), F.lower(m["value"]).alias("word")),
-            )
-            for at, part in sides
-        ]
-        return F.concat(*found)
+    """One row per document with its base spans: start, kind (index in `KINDS`), end and entity."""
 
     def located(k: int, kind: str) -> Column:
         def mention(m: Column) -> Column:
             entity = F.lower(m["value"]) if kind in ("email", "ip") else digits(m["value"])
-            place = m["start"].alias("start"), F.lit(k).alias("kind"), m["end"].alias("end")
-            return F.struct(*place, entity.alias("entity"), beside(F.col("text"), m).alias("words"))
+            return F.struct(m["start"].alias("start"), F.lit(k).alias("kind"), m["end"].alias("end"), entity.alias("entity"))
 
         return F.transform(entities(F.col("text"), kind), lambda m: mention(m))
 
     spans = [located(k, kind) for k, kind in enumerate(PATTERNS)]
-    return docs.select("doc_id", text_or_empty().alias("text")).select("doc_id", F.sort_array(F.concat(*spans)).alias("spans"))
+    return docs.select("doc_id", text_key(), text_or_empty().alias("text")).select("doc_id", "text_key", F.sort_array(F.concat(*spans)).alias("spans"))
 
 
-def disclosing_words(found: DataFrame) -> DataFrame:
-    """(kind, entity, word) of the words that give an entity away, from all mentions in the corpus.
+def different_words() -> Column:
+    """The lower-case words of a text, each once, without those inside e-mail addresses."""
+    text = text_or_empty()
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"][0], " ")).otherwise(text)
+    return F.array_remove(F.array_distinct(F.split(F.lower(outside), f"[^{WORD_CHARS}]+")), "")
 
-    Equal contexts, as copies of a document have, count once.
+
+def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(word) of the words that give an entity away, judged on all documents; `found` are their mentions.
+
+    Copies of a text count once: each of n copies has a share of 1/n.
     """
-    places = found.select(F.explode("spans").alias("s")).select("s.kind", "s.entity", F.array_sort(F.array_distinct("s.words.word")).alias("words")).distinct()
-    by_entity = places.groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
-    pairs = places.select("kind", "entity", F.explode("words").alias("word")).groupBy("kind", "entity", "word").agg(F.count("*").alias("n_both"))
-    by_word = pairs.groupBy("word").agg(F.sum("n_both").alias("n_word"))
-    n = by_entity.agg(F.sum("n_entity")).first()[0] or 0
-    frequent = pairs.filter(F.col("n_both") >= MIN_CONTEXTS).join(by_entity, ["kind", "entity"]).join(by_word, "word")
+    named = found.select("text_key", F.explode("spans").alias("s")).select("text_key", "s.kind", "s.entity").distinct()
+    by_entity = named.groupBy("kind", "entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= MIN_TEXTS)
+    recurring = checkpointed(named.join(by_entity, ["kind", "entity"]))
+    copies = found.groupBy("text_key").agg(F.count("*").alias("n_copies"))
+    n = copies.count()
+    shared = docs.select("text", text_key()).join(bounded_broadcast(copies.filter("n_copies > 1"), BROADCAST_ROWS), "text_key", "left")
+    texts = shared.select("text_key", "text", (1 / F.coalesce("n_copies", F.lit(1))).alias("share"))
+    number = F.round(F.sum("share"))
+
+    together = texts.join(bounded_broadcast(recurring, BROADCAST_ROWS), "text_key").select("kind", "entity", "n_entity", "share", F.explode(different_words()).alias("word"))
+    pairs = checkpointed(together.groupBy("kind", "entity", "n_entity", "word").agg(number.alias("n_both")).filter(F.col("n_both") >= MIN_TEXTS))
+    candidates = bounded_broadcast(pairs.select("word").distinct(), BROADCAST_ROWS)
+    by_word = texts.select("share", F.explode(different_words()).alias("word")).join(candidates, "word").groupBy("word").agg(number.alias("n_word"))
     information = F.log(F.lit(float(n)) / F.col("n_entity"))
     mutual = F.log(F.col("n_both") * F.lit(float(n)) / (F.col("n_entity") * F.col("n_word")))
-    return frequent.filter((information > 0) & (mutual >= MIN_DISCLOSURE * information)).select("kind", "entity", "word")
+    return pairs.join(by_word, "word").filter((information > 0) & (mutual >= MIN_DISCLOSURE * information)).select("word").distinct()
+
+
+def places_of_words(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(text_key, terms): all places of the words in every text that has one, as (start, kind, end)."""
+    standing = docs.select(text_key(), F.explode(different_words()).alias("word")).join(bounded_broadcast(words, BROADCAST_ROWS), "word")
+    wanted = checkpointed(standing.groupBy("text_key").agg(F.collect_set("word").alias("words")))
+    texts = docs.select("text", text_key()).join(bounded_broadcast(wanted, BROADCAST_ROWS), "text_key")
+    found = matches(F.col("text"), f"[{WORD_CHARS}]++", lambda value: F.array_contains("words", F.lower(value)))
+    terms = F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), m["end"].alias("end")))
+    return texts.select("text_key", terms.alias("terms")).groupBy("text_key").agg(F.first("terms").alias("terms"))
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
     """One row per document: its base spans and all spans, as sorted arrays of (start, kind, end).
 
-    Null text counts as empty.  `kind` is an index in `KINDS`.
+    Null text counts as empty.  `kind` is an index in `KINDS`.  Disclosing words inside a base span are part of it.
     """
     found = checkpointed(mentions(docs))
-    beside = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.kind", "s.entity", F.explode("s.words").alias("w"))
-    disclosed = beside.select("doc_id", "kind", "entity", F.col("w.word").alias("word"), "w.start", "w.end").join(
-        disclosing_words(found), ["kind", "entity", "word"], "left_semi"
-    )
-    term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
-    terms = disclosed.groupBy("doc_id").agg(F.collect_set(term).alias("terms"))
+    terms = checkpointed(places_of_words(docs, checkpointed(disclosing_words(docs, found))))
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    joined = found.select("doc_id", base.alias("base")).join(terms, "doc_id", "left")
-    every = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "terms")))
+    joined = found.select("doc_id", "text_key", base.alias("base")).join(bounded_broadcast(terms, BROADCAST_ROWS), "text_key", "left")
+    apart = F.filter("terms", lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    every = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", apart)))
     return joined.select("doc_id", "base", every.alias("spans"))
 
 

@@ -150,6 +150,16 @@ def test_private_spans_and_sanitised_text(spark):
     assert clean[1]["text"] == "é <email><email> <ip> 300.1.1.1 <phone> " and clean[2]["text"] is None
 
 
+def test_names_that_give_an_address_away_are_found_everywhere(spark):
+    # Made-up people and addresses; the first text has copies, and the name Ona stands in many texts without its address.
+    rows = [f"Zorvald {prose(60)} write to zv@mail.example {prose(5)} Oz", f"Oz: {prose(5)} zv@mail.example {prose(60)} ZORVALD", f"{prose(20)} asked Zorvald, not Ona."]
+    rows += [rows[0]] * 5 + [f"{prose(60)} p{i}@mail.example Ona" for i in range(300)] + [f"ona@mail.example Ona {prose(30)}" for _ in range(2)]
+    got = by_id(privacy.privacy_report(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    for i, text in enumerate(rows):
+        names = [f"term:{m.start()}:{m.end()}" for m in re.finditer(r"(?i)\b(zorvald|oz)\b", text)]
+        assert [s for s in got[i]["spans"].split(",") if s.startswith("term")] == names
+
+
 def test_near_duplicates_share_a_group(docs, texts):
     sets = []
     for text in texts:
