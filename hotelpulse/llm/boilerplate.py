@@ -2,7 +2,8 @@
 
 Menus, footers and notices stand on a large part of a site's pages.  Per site, the pages
 that contain a line are divided by the site's pages; lines above a ratio are dropped from
-every page of that site.  The same line stays where it is rare.
+every page of that site.  The same line stays where it is rare.  Copies of a page count as one
+page, since a text that is stored often is no boilerplate.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ MAX_RATIO = 0.1
 MIN_PAGES = 5
 #: Sites whose boilerplate is sent to every executor; more sites are joined by shuffling.
 BROADCAST_SITES = 20_000
+#: Texts with copies whose numbers are sent to every executor; beyond that, pages are shuffled to them.
+BROADCAST_COPIES = 1_000_000
 
 
 def line_keys(lines: Column) -> Column:
@@ -31,11 +34,15 @@ def boilerplate(docs: DataFrame, site: str, max_ratio: float = MAX_RATIO, min_pa
     """One row per site: the hashes of its boilerplate lines.
 
     A site has at most (mean lines per page / `max_ratio`) such lines, however many pages it has.
-    The null key counts the pages themselves; counting is done per task before the shuffle.
+    The null key counts the pages themselves; counting is done per task before the shuffle.  Each of n copies
+    has a share of 1/n in all counts.
     """
     keys = F.array_append(F.array_compact(F.array_distinct(line_keys(F.split("text", "\n")))), F.lit(None).cast("long"))
-    pages = docs.select(F.col(site).alias("site"), text_or_empty().alias("text")).filter(F.col("site").isNotNull())
-    counted = pages.select("site", F.explode(keys).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+    pages = docs.select(F.col(site).alias("site"), text_or_empty().alias("text")).filter(F.col("site").isNotNull()).withColumn("text_key", F.xxhash64("text"))
+    copies = checkpointed(pages.groupBy("site", "text_key").agg(F.count("*").alias("n_copies")).filter("n_copies > 1"))
+    shared = pages.join(bounded_broadcast(copies, BROADCAST_COPIES), ["site", "text_key"], "left")
+    lines = shared.select("site", (1 / F.coalesce("n_copies", F.lit(1))).alias("share"), F.explode(keys).alias("line"))
+    counted = lines.groupBy("site", "line").agg(F.round(F.sum("share")).alias("n"))
     totals = counted.filter(F.col("line").isNull()).select("site", F.col("n").alias("n_pages"))
     frequent = counted.filter(F.col("line").isNotNull() & (F.col("n") >= min_pages)).join(totals, "site")
     return frequent.filter(F.col("n") > max_ratio * F.col("n_pages")).groupBy("site").agg(F.collect_list("line").alias("boilerplate"))

@@ -131,6 +131,12 @@ def test_boilerplate_is_judged_per_site(spark):
     assert got[3]["text"] == "body 3" and got[100]["text"] == got[200]["text"] == "menu" and got[201]["text"] is None
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    pages = [f"menu\nbody {i}" for i in range(30)] + ["menu\nstored often\nand clean"] * 7
+    got = by_id(boilerplate.drop_boilerplate(spark.createDataFrame([(i, t, "a") for i, t in enumerate(pages)], "doc_id long, text string, source string")))
+    assert [got[i]["text"] for i in range(37)] == [t.removeprefix("menu\n") for t in pages]
+
+
 def test_contamination_marks_the_words_in_benchmark_windows(spark):
     words = [f"w{i}" for i in range(40)]
     items = spark.createDataFrame([(1, " ".join(words[:20])), (2, "Tiny item"), (3, None), (None, "x")], "item_id long, text string")
