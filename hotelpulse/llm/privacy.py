@@ -38,6 +38,8 @@ MIN_TEXTS = 2
 MIN_DISCLOSURE = 0.9
 #: Rows of short lists that are sent to every executor, so that texts need not be shuffled.
 BROADCAST_ROWS = 1_000_000
+#: The same for rows that hold a text's words or their places, which are much longer.
+BROADCAST_TEXTS = 100_000
 
 
 def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
@@ -148,7 +150,7 @@ def places_of_words(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(text_key, terms): all places of the words in every text that has one, as (start, kind, end)."""
     standing = docs.select(text_key(), F.explode(different_words()).alias("word")).join(bounded_broadcast(words, BROADCAST_ROWS), "word")
     wanted = checkpointed(standing.groupBy("text_key").agg(F.collect_set("word").alias("words")))
-    texts = docs.select("text", text_key()).join(bounded_broadcast(wanted, BROADCAST_ROWS), "text_key")
+    texts = docs.select("text", text_key()).join(bounded_broadcast(wanted, BROADCAST_TEXTS), "text_key")
     found = matches(F.col("text"), f"[{WORD_CHARS}]++", lambda value: F.array_contains("words", F.lower(value)))
     terms = F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), m["end"].alias("end")))
     return texts.select("text_key", terms.alias("terms")).groupBy("text_key").agg(F.first("terms").alias("terms"))
@@ -162,7 +164,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     found = checkpointed(mentions(docs))
     terms = checkpointed(places_of_words(docs, checkpointed(disclosing_words(docs, found))))
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    joined = found.select("doc_id", "text_key", base.alias("base")).join(bounded_broadcast(terms, BROADCAST_ROWS), "text_key", "left")
+    joined = found.select("doc_id", "text_key", base.alias("base")).join(bounded_broadcast(terms, BROADCAST_TEXTS), "text_key", "left")
     apart = F.filter("terms", lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     every = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", apart)))
     return joined.select("doc_id", "base", every.alias("spans"))
