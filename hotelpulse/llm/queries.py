@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hotelpulse.llm import boilerplate, contamination, licences, near_duplicates, packing, privacy, quality, repeats, toxicity
+from hotelpulse.llm import alignment, boilerplate, contamination, hard_negatives, licences, near_duplicates, packing, phrases, privacy, quality, repeats, toxicity
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,3 +57,25 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages that stand earlier in the corpus."""
     return repeats.without_repeats(documents(spark, tables)).drop("kept")
+
+
+def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies in `TOKENIZER_DIR` line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    grouped = alignment.token_groups(documents(spark, tables), *(os.path.join(folder, name) for name in names))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_counts(grouped.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def embedding_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh row counts under the next label."""
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.whole_vectors(rows.withColumn("label", label))
+    return hard_negatives.mined(vectors, F.col("vec_id") % 100 == 0)
+
+
+def repeated_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without runs of words that stand earlier in the corpus."""
+    return phrases.without_repeated_phrases(documents(spark, tables)).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
