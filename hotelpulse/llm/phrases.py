@@ -118,7 +118,7 @@ def sightings(docs: DataFrame) -> DataFrame:
                 version = np.array([zlib.crc32(raw[a : b - 1]) for a, b in zip(starts[:-1], starts[1:], strict=True)], np.int64)[text]
                 doc = part.column("doc_id").to_numpy()[text]
                 meet: list[int | None] = []
-                for k, h, *place in zip(*(x.tolist() for x in (key, hashes, doc, version, start)), strict=True):
+                for i, (k, h, *place) in enumerate(zip(*(x.tolist() for x in (key, hashes, doc, version, start)), strict=True)):
                     if met.before(h, tuple(place)):
                         meet.append(None)
                         continue
@@ -127,6 +127,7 @@ def sightings(docs: DataFrame) -> DataFrame:
                         often = often if len(often) < REMEMBERED // 2 else Counter()
                     often[k] += 1
                     meet.append(k if often[k] <= TASK_PIECES else h)
+                    again[i] |= often[k] == TASK_PIECES  # tells the meeting place that more pieces may follow elsewhere
                 columns = [pa.array(x, pa.int64()) for x in (meet, key, hashes, doc, version, start, size)]
                 names = ["meet", "key", "hash", "doc_id", "version", "start", "size", "again"]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(again, pa.bool_())], names)
