@@ -28,6 +28,7 @@ def archive_searches(searches: DataFrame) -> DataFrame:
     ri, rs = "request_info", "response_info"
     return searches.select(
         "query_uuid",
+        "query_second",
         F.col(f"{ri}.start_utc_timestamp").alias("start_utc_timestamp"),
         F.col(f"{ri}.end_utc_timestamp").alias("end_utc_timestamp"),
         F.col(f"{ri}.trade_id").alias("trade_id"),
@@ -59,6 +60,7 @@ def archive_proxies(proxy: DataFrame, defaults_before_join: bool) -> DataFrame:
         proc = F.coalesce(proc, F.lit("UnknownPlatform"))
     return proxy.select(
         F.col("query_uuid").alias("proxy_query_uuid"),
+        F.col("query_second").alias("proxy_second"),
         login.alias("xml_book_login"),
         proc.alias("request_processor"),
         "client_request_utc_timestamp",
@@ -108,7 +110,7 @@ def _measures(with_priced_rooms: bool) -> list[Column]:
     return out
 
 
-def _spread(df: DataFrame, with_priced_rooms: bool) -> DataFrame:
+def _spread(df: DataFrame, with_priced_rooms: bool, parts: tuple[str, ...]) -> DataFrame:
     sums = ["property_reference_count", "property_count"] + (["priced_room_count"] if with_priced_rooms else [])
     return df.select(
         *ARCHIVE_KEY, *sums,
@@ -116,25 +118,29 @@ def _spread(df: DataFrame, with_priced_rooms: bool) -> DataFrame:
         *[F.col("_total_p")[i].alias(f"total_time_p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
         "processing_time",
         *[F.col("_processing_p")[i].alias(f"processing_time_p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
-        "search_count",
+        "search_count", *parts,
     )
 
 
-def rollup(rows: DataFrame) -> DataFrame:
-    """Group on the 15 keys, ``search_date`` at full precision."""
-    return _spread(rows.groupBy(*ARCHIVE_KEY).agg(*_measures(False)), False)
+def rollup(rows: DataFrame, *parts: str) -> DataFrame:
+    """Group on the 15 keys, ``search_date`` at full precision.
+
+    ``parts`` name further columns that follow from the key, such as the table part a row belongs to.
+    """
+    return _spread(rows.groupBy(*ARCHIVE_KEY, *parts).agg(*_measures(False)), False, parts)
 
 
-def rollup_hourly(rows: DataFrame) -> DataFrame:
+def rollup_hourly(rows: DataFrame, *parts: str) -> DataFrame:
     """Group with ``search_date`` cut to its UTC date, summing priced rooms too."""
     rows = rows.withColumn("search_date", utc_date(F.col("search_date")))
-    return _spread(rows.groupBy(*ARCHIVE_KEY).agg(*_measures(True)), True)
+    return _spread(rows.groupBy(*ARCHIVE_KEY, *parts).agg(*_measures(True)), True, parts)
 
 
 def as_archive_types(df: DataFrame) -> DataFrame:
     """Column types of the keyed archive table: a real date for ``arrival_date``.
 
-    The arrival date is NULL unless its text is a valid ``yyyy-MM-dd``.
+    The arrival date is NULL unless its text is a valid ``yyyy-MM-dd``.  Convert rows
+    before their rollup, so that searches with unreadable dates share a row.
     """
     arrival = utc_date(F.try_to_timestamp(F.concat("arrival_date", F.lit(" 00:00:00Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
     return df.withColumn("arrival_date", arrival)

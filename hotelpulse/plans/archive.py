@@ -40,11 +40,9 @@ def trade_search_archive(spark: SparkSession, tables: str, as_of=None) -> DataFr
     return rollup(archive_slice(spark, tables, as_of))
 
 
-def trade_search_archive_all(spark: SparkSession, tables: str) -> DataFrame:
-    """The archive rollup over every stored search, at full ``search_date`` precision."""
-    searches = current_table(spark, tables, "search_request_second", SEARCH_COLUMNS)
-    proxy = current_table(spark, tables, "query_proxy_request_second", PROXY_COLUMNS)
-    return rollup(archive_rows(searches, proxy))
+def typed_archive(spark: SparkSession, tables: str, as_of: int) -> DataFrame:
+    """:func:`trade_search_archive` with the archive table's column types, converted before grouping."""
+    return rollup(as_archive_types(archive_slice(spark, tables, as_of)))
 
 
 def trade_search_archive_hourly(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,8 +57,8 @@ def archive_hour(search_date) -> F.Column:
 
 
 def write_archive(rows: DataFrame, path: str) -> DataFrame:
-    """Upsert archive rollup rows into the keyed archive table at ``path``; return them as written."""
-    return keyed.upsert(as_archive_types(rows), path, ARCHIVE_KEY, ARCHIVE_PARTITION, archive_hour(F.col("search_date")))
+    """Upsert typed rollup rows into the keyed archive table at ``path``; return them as written."""
+    return keyed.upsert(rows, path, ARCHIVE_KEY, ARCHIVE_PARTITION, archive_hour(F.col("search_date")))
 
 
 def read_archive(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -75,7 +73,7 @@ def trade_search_archive_run(spark: SparkSession, tables: str, as_of=None, archi
     """
     as_of = resolve_as_of(spark, tables, as_of, "search_request_second")
     archive = archive or run_dir(spark, "trade_search_archive")
-    return write_archive(trade_search_archive(spark, tables, as_of), archive)
+    return write_archive(typed_archive(spark, tables, as_of), archive)
 
 
 def archive_upsert(spark: SparkSession, tables: str, as_of1=None, as_of2=None, archive: str | None = None) -> DataFrame:
@@ -88,15 +86,15 @@ def archive_upsert(spark: SparkSession, tables: str, as_of1=None, as_of2=None, a
     as_of1 = as_of2 - 150 if as_of1 is None else resolve_as_of(spark, tables, as_of1, "search_request_second")
     archive = archive or run_dir(spark, "archive_upsert")
     for when in (as_of1, as_of2, as_of1):
-        written = write_archive(trade_search_archive(spark, tables, when), archive)
+        written = write_archive(typed_archive(spark, tables, when), archive)
     return read_archive(spark, archive, written.schema)
 
 
 # -- the same results in SQL ------------------------------------------------
 
-def _archive_sql(as_of: str | None, hourly: bool) -> str:
+def _archive_sql(as_of: str | None, hourly: bool, typed: bool = False, until: str = "TRUE") -> str:
     if as_of is None:
-        searches, proxies = S.latest("search_request_second"), S.latest("query_proxy_request_second")
+        searches, proxies = S.latest("search_request_second", until), S.latest("query_proxy_request_second", until)
     else:
         searches = S.latest("search_request_second", S.between(f"{as_of} - 300", as_of))
         proxies = S.latest("query_proxy_request_second", S.between(f"{as_of} - 305", as_of))
@@ -111,6 +109,10 @@ def _archive_sql(as_of: str | None, hourly: bool) -> str:
     sd = f"coalesce({S.ts('p.client_request_utc_timestamp')}, {S.ts('r.request_info.start_utc_timestamp')})"
     resp = f"coalesce({S.ts('p.client_response_utc_timestamp')}, {S.ts('r.request_info.end_utc_timestamp')})"
     date = "search_date::DATE" if hourly else "search_date"
+    arrival = "r.request_info.arrival_date"
+    if typed:  # the archive table's date, made before grouping
+        arrival = (f"CASE WHEN regexp_full_match({arrival}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                   f"THEN try_strptime({arrival}, '%Y-%m-%d')::DATE END")
     priced = "sum(priced_room_count)::BIGINT AS priced_room_count," if hourly else ""
     return f"""
     WITH x AS (
@@ -118,7 +120,7 @@ def _archive_sql(as_of: str | None, hourly: bool) -> str:
              hour({sd})::INT AS search_hour, {proc} AS request_processor,
              r.request_info.brand_id AS brand_id, r.request_info.sales_channel_id AS sales_channel_id,
              r.request_info.search_geo_level AS search_geo_level, r.request_info.geo_level1_id AS geo_level1_id,
-             r.request_info.geo_level2_id AS geo_level2_id, r.request_info.arrival_date AS arrival_date,
+             r.request_info.geo_level2_id AS geo_level2_id, {arrival} AS arrival_date,
              r.request_info.duration AS duration,
              coalesce(list_sum([x.adults FOR x IN r.request_info.rooms]), 0)::INT AS adults,
              coalesce(list_sum([x.children FOR x IN r.request_info.rooms]), 0)::INT AS children,
@@ -146,19 +148,14 @@ TRADE_SEARCH_ARCHIVE_SQL = _archive_sql(S.default_as_of("search_request_second")
 TRADE_SEARCH_ARCHIVE_HOURLY_SQL = _archive_sql(None, hourly=True)
 
 
-def _typed(sql: str) -> str:
-    """The archive table's column types over a rollup statement."""
-    return (
-        "SELECT * REPLACE (CASE WHEN regexp_full_match(arrival_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-        f"THEN try_strptime(arrival_date, '%Y-%m-%d')::DATE END AS arrival_date) FROM ({sql})"
-    )
-
-
 _KEY = ", ".join(ARCHIVE_KEY)
-TRADE_SEARCH_ARCHIVE_RUN_SQL = _typed(TRADE_SEARCH_ARCHIVE_SQL)
-STREAM_ARCHIVE_REFRESH_SQL = _typed(_archive_sql(None, hourly=False))
-_LATER = _typed(TRADE_SEARCH_ARCHIVE_SQL)
-_EARLIER = _typed(_archive_sql(f"({S.default_as_of('search_request_second')} - 150)", hourly=False))
+TRADE_SEARCH_ARCHIVE_RUN_SQL = _archive_sql(S.default_as_of("search_request_second"), hourly=False, typed=True)
+STREAM_ARCHIVE_REFRESH_SQL = _archive_sql(None, hourly=False, typed=True)
+TRADE_SEARCH_ARCHIVE_CORRECTED_RUN_SQL = _archive_sql(
+    None, hourly=True, typed=True, until=f"query_second <= {S.default_as_of('search_request_second')}"
+)
+_LATER = TRADE_SEARCH_ARCHIVE_RUN_SQL
+_EARLIER = _archive_sql(f"({S.default_as_of('search_request_second')} - 150)", hourly=False, typed=True)
 ARCHIVE_UPSERT_SQL = f"""
     SELECT * FROM ({_EARLIER})
     UNION ALL

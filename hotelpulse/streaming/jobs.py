@@ -1,4 +1,4 @@
-"""Streaming jobs other than ingest: replayable scans, proxy readers, late data, sinks, archive refresh."""
+"""Streaming jobs other than ingest: replayable scans, proxy readers, late data, sinks."""
 
 from __future__ import annotations
 
@@ -7,19 +7,10 @@ from pyspark.sql import functions as F
 
 from hotelpulse.decode.ingest import ENVELOPES
 from hotelpulse.functions.time import parse_event_time
-from hotelpulse.operators.archive import archive_rows, as_archive_types, rollup
 from hotelpulse.operators.enrich import LABELS, with_dimensions
-from hotelpulse.plans.archive import (
-    ARCHIVE_PARTITION,
-    PROXY_COLUMNS,
-    SEARCH_COLUMNS,
-    archive_hour,
-    read_archive,
-)
 from hotelpulse.plans import sqltext as S
 from hotelpulse.session import run_dir
 from hotelpulse.sources.dimensions import load_dimensions
-from hotelpulse.sources.tables import HOUR_COLUMN, current_table, latest_rows
 from hotelpulse.streaming.common import run, stream_named
 
 
@@ -141,73 +132,6 @@ def stream_booking_counts(spark: SparkSession, tables: str, delay: str = "5 minu
     return spark.read.parquet(out)
 
 
-def refresh_archive_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str,
-                          archive: str, proxy: DataFrame) -> None:
-    """Store a batch of searches, then recompute and overwrite every archive hour it touches.
-
-    Touched hours are those under which the archive files the batch's searches
-    and their earlier versions, after the proxy join; searches without a
-    readable time share the NULL hour.  A search and its proxy record are at
-    most an hour apart; for the NULL hour all searches are read.  Whole hours are recomputed from all searches stored so far, so the
-    archive never holds a partial percentile.  The stored searches are
-    partitioned by event hour, so the recompute reads only the hours it needs.
-    """
-    hour = F.floor(F.col("query_second") / F.lit(3600)).cast("bigint")
-    (
-        batch.withColumn(HOUR_COLUMN, hour).write.mode("overwrite").partitionBy(HOUR_COLUMN)
-        .parquet(f"{state}/batch={batch_id}")
-    )
-    stored = spark.read.parquet(state)
-    filed = archive_hour(F.col("search_date"))
-    key = ["query_second", "query_uuid"]
-    versions = stored.join(stored.where(F.col("batch") == batch_id).select(*key).distinct(), key, "left_semi")
-    found = as_archive_types(rollup(archive_rows(versions.drop("batch", HOUR_COLUMN), proxy)))
-    touched = {row[0] for row in found.select(filed).distinct().collect()}  # one value per hour
-    if not touched:
-        return
-    hours = sorted(h for h in touched if h is not None)
-    searches = stored
-    if None not in touched:
-        searches = stored.where(F.col(HOUR_COLUMN).isin(sorted({h + d for h in hours for d in (-1, 0, 1)})))
-    searches = latest_rows(searches.drop("batch", HOUR_COLUMN), key)
-    rows = as_archive_types(rollup(archive_rows(searches, proxy))).withColumn(ARCHIVE_PARTITION, filed)
-    wanted = F.col(ARCHIVE_PARTITION).isin(hours)
-    rows = rows.where(wanted | F.col(ARCHIVE_PARTITION).isNull() if None in touched else wanted)
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(ARCHIVE_PARTITION).parquet(archive)
-    )
-
-
-def refresh_archive(spark: SparkSession, tables: str, archive: str, checkpoint: str, state: str,
-                    max_files_per_trigger: int | None = None, processing_time: str | None = None) -> None:
-    """Run the archive refresh stream (drain and stop by default).
-
-    ``state`` keeps the searches seen so far, one folder per batch; it belongs
-    with the checkpoint and must be reused on restart.
-    """
-    searches = stream_named(spark, tables, "search_request_second", max_files_per_trigger).select(
-        "query_second", "query_uuid", *SEARCH_COLUMNS, "ingest_seq"
-    )
-    writer = searches.writeStream.foreachBatch(
-        lambda df, bid: refresh_archive_batch(
-            spark, df, bid, state, archive,
-            current_table(spark, tables, "query_proxy_request_second", PROXY_COLUMNS),  # with files added since
-        )
-    )
-    run(writer, checkpoint, processing_time)
-
-
-def stream_archive_refresh(spark: SparkSession, tables: str, archive: str | None = None,
-                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the search archive current as searches stream in; return the archive afterwards."""
-    root = run_dir(spark, "archive_refresh")
-    archive = archive or f"{root}/archive"
-    checkpoint = checkpoint or f"{root}/checkpoint"
-    refresh_archive(spark, tables, archive, checkpoint, f"{root}/searches", max_files_per_trigger)
-    return read_archive(spark, archive)
-
-
 PARQUET_APPEND_SINK_SQL = "SELECT query_uuid, xml_booking_login FROM query_proxy_request_second"
 # Drained in one pass, every row is counted and a window is emitted once the
 # watermark (latest event time minus five minutes) reaches its end.

@@ -14,6 +14,7 @@ from hotelpulse.decode.messages import QUEUES
 from hotelpulse.plans import archive
 from hotelpulse.sources.tables import latest_rows
 from hotelpulse.streaming import ingest as stream_ingest
+from hotelpulse.streaming import archive as archive_hours
 from hotelpulse.streaming import jobs
 
 
@@ -62,7 +63,7 @@ def test_late_data_counts_within_bounds(spark, sf01):
 
 
 def test_archive_refresh_equals_batch_rollup(spark, sf01):
-    got = rows_of_spark(jobs.stream_archive_refresh(spark, sf01))
+    got = rows_of_spark(archive_hours.stream_archive_refresh(spark, sf01))
     assert_same_rows(got, rows_of_sql(duck(sf01), archive.STREAM_ARCHIVE_REFRESH_SQL))
 
 
@@ -101,12 +102,11 @@ def test_archive_refresh_restarted_over_several_batches_equals_batch(spark, sf01
                os.path.join(tables_dir, "query_proxy_request_second.parquet"))
     root = tempfile.mkdtemp(prefix="hotelpulse-refresh-")
     out, checkpoint = os.path.join(root, "archive"), os.path.join(root, "checkpoint")
-    state = os.path.join(root, "searches")
-    jobs.refresh_archive(spark, tables_dir, out, checkpoint, state, max_files_per_trigger=1)
+    archive_hours.refresh_archive(spark, tables_dir, out, checkpoint, max_files_per_trigger=1)
     for path in held:
         os.replace(path, os.path.join(tables_dir, "search_request_second.parquet", os.path.basename(path)))
-        jobs.refresh_archive(spark, tables_dir, out, checkpoint, state, max_files_per_trigger=1)
-    got = rows_of_spark(archive.read_archive(spark, out))
+        archive_hours.refresh_archive(spark, tables_dir, out, checkpoint, max_files_per_trigger=1)
+    got = rows_of_spark(archive_hours.read_archive_hours(spark, out))
     assert_same_rows(got, rows_of_sql(duck(sf01), archive.STREAM_ARCHIVE_REFRESH_SQL))
 
 
