@@ -99,7 +99,7 @@ def decode_batches(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.
 
 
 def event_time_batches(batches: Iterator[pa.RecordBatch], queues: dict) -> Iterator[pa.RecordBatch]:
-    """For envelopes of any queue: whether the body decodes, and its event-time text.
+    """For envelopes of any queue: the body, whether it decodes, and its event-time text.
 
     ``queues`` maps a queue name to ``(message, event_time_path)``.  An
     envelope of a queue not in the map counts as not decodable.
@@ -113,6 +113,6 @@ def event_time_batches(batches: Iterator[pa.RecordBatch], queues: dict) -> Itera
             times.append(None if record is None else field_at(record, spec[1]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("ingest_seq"), batch.column("queue"), pa.array(decoded, pa.bool_()),
-             pa.array(times, pa.string())],
-            names=["ingest_seq", "queue", "decoded", "event_time"],
+             pa.array(times, pa.string()), batch.column("body")],
+            names=["ingest_seq", "queue", "decoded", "event_time", "body"],
         )

@@ -67,11 +67,13 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) ->
     Rows go to ``<out>/<table>/batch=<id>``, partitioned by event hour so
     later slices prune, and rejected envelopes, with body and reason, to
     ``<out>/rejects/batch=<id>``.  Each folder is overwritten, so writing the
-    same batch again changes nothing.  The batch is cached once; the rejects
+    same batch again changes nothing.  The wanted queues are cached once; the rejects
     come from a lighter pass that only reads each body's event time (caching
     every decoded queue for both outputs measured slower).  When every queue
     is ingested, envelopes of an unknown queue are rejected as corrupt.
     """
+    if set(queues) != set(QUEUES):
+        batch = batch.where(F.col("queue").isin(queues))
     batch = batch.persist()
 
     def write_queue(queue: str) -> None:
@@ -83,9 +85,7 @@ def store_batch(batch: DataFrame, batch_id: int, out: str, queues: list[str]) ->
         )
 
     def write_rejects() -> None:
-        envelopes = batch if set(queues) == set(QUEUES) else batch.where(F.col("queue").isin(queues))
-        bad = rejects(envelopes).join(batch.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"])
-        bad.write.mode("overwrite").parquet(f"{out}/{REJECTS}/batch={batch_id}")
+        rejects(batch).write.mode("overwrite").parquet(f"{out}/{REJECTS}/batch={batch_id}")
 
     try:
         run_concurrently([lambda q=q: write_queue(q) for q in queues] + [write_rejects])
@@ -110,11 +110,12 @@ def ingest_queue(spark: SparkSession, tables: str, queue: str, out: str | None =
 
 
 def rejects(envelopes: DataFrame) -> DataFrame:
-    """Envelopes that cannot be stored, with reason ``corrupt`` or ``no_event_time``."""
+    """Envelopes that cannot be stored, with reason ``corrupt`` or ``no_event_time`` and their body."""
     specs = {q: (v[0], v[1]) for q, v in QUEUES.items()}
     schema = T.StructType([
         T.StructField("ingest_seq", T.LongType()), T.StructField("queue", T.StringType()),
         T.StructField("decoded", T.BooleanType()), T.StructField("event_time", T.StringType()),
+        T.StructField("body", T.BinaryType()),
     ])
     checked = envelopes.select("ingest_seq", "queue", "body").mapInArrow(
         lambda it: codec.event_time_batches(it, specs), schema
@@ -122,7 +123,7 @@ def rejects(envelopes: DataFrame) -> DataFrame:
     reason = F.when(~F.col("decoded"), F.lit("corrupt")).when(
         epoch_second("event_time").isNull(), F.lit("no_event_time")
     )
-    return checked.select("ingest_seq", "queue", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return checked.select("ingest_seq", "queue", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
 
 
 def ingest_book(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -178,6 +179,5 @@ def ingest_rejects(spark: SparkSession, tables: str, out: str | None = None) ->
     """
     out = out or run_dir(spark, "rejects")
     envelopes = read_table(spark, tables, ENVELOPES)
-    bad = rejects(envelopes).join(envelopes.select("ingest_seq", "queue", "body"), ["ingest_seq", "queue"])
-    bad.write.mode("overwrite").parquet(f"{out}/{REJECTS}")
+    rejects(envelopes).write.mode("overwrite").parquet(f"{out}/{REJECTS}")
     return spark.read.parquet(f"{out}/{REJECTS}").select("ingest_seq", "queue", "reason")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotelpulse.sources.dimensions import TRADE_COLUMNS
+from hotelpulse.sources.tables import CSV_OPTIONS
 
 BRAND_SCHEMA = T.StructType([T.StructField("brand_id", T.IntegerType()), T.StructField("brand_name", T.StringType())])
 SALES_CHANNEL_SCHEMA = T.StructType(
@@ -18,18 +19,15 @@ TRADE_SCHEMA = T.StructType([
 CSV_FILES = {"brand": "brand.csv", "trade": "trade.csv", "sales_channel": "saleschannel.csv"}
 SCHEMAS = {"brand": BRAND_SCHEMA, "trade": TRADE_SCHEMA, "sales_channel": SALES_CHANNEL_SCHEMA}
 
-# Spaces are data (padded account names), so neither side trims them.
-_CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 
 def write_dimension_csv(df: DataFrame, path: str) -> None:
     """Write a dimension as header CSV; NULL and empty text both become an empty field."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", "").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
 
 
 def read_dimension_csv(spark: SparkSession, path: str, name: str, infer_schema: bool = False) -> DataFrame:
     """Read a header CSV dimension by column name: declared types, or inferred on request."""
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS)
     if infer_schema:
         return reader.option("inferSchema", "true").csv(path)
     schema = SCHEMAS[name]

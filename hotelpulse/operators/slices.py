@@ -73,8 +73,9 @@ def latest_second(df: DataFrame, column: str = "query_second") -> int:
     a table partitioned by event hour only the newest hour's files are read:
     the hour comes from the file listing Spark already holds.
     """
-    hours = sorted({int(m.group(1)) for f in df.inputFiles() if (m := _HOUR_DIR.search(f))})
-    if HOUR_COLUMN in df.columns and hours:
+    named = [_HOUR_DIR.search(f) for f in df.inputFiles()] if HOUR_COLUMN in df.columns else []
+    hours = sorted({int(m.group(1)) for m in named if m})
+    if hours and all(named):
         # The hour is derived from the second, so the newest non-empty hour holds the latest second.
         for hour in reversed(hours):
             value = df.where(F.col(HOUR_COLUMN) == hour).agg(F.max(column)).first()[0]

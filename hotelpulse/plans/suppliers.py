@@ -26,7 +26,7 @@ from hotelpulse.plans import sqltext as S
 from hotelpulse.plans.requests import resolve_as_of
 from hotelpulse.sources.dimensions import load_dimensions
 from hotelpulse.decode.ingest import decoded_queue
-from hotelpulse.sources.tables import latest_rows, path_exists, read_table, second_slice, table_path
+from hotelpulse.sources.tables import latest_rows, read_table, second_slice, table_exists
 
 
 def _supplier_search_joined(spark: SparkSession, tables: str, as_of, proxy_how: str) -> DataFrame:
@@ -92,7 +92,7 @@ def _supplier_pre_book_calls(spark: SparkSession, tables: str) -> DataFrame:
     """
     columns = ["query_second", "query_uuid", "source", "start_utc_timestamp", "end_utc_timestamp", "success",
                "ingest_seq"]
-    if path_exists(spark, table_path(tables, SUPPLIER_PRE_BOOK_TABLE)):
+    if table_exists(spark, tables, SUPPLIER_PRE_BOOK_TABLE):
         return read_table(spark, tables, SUPPLIER_PRE_BOOK_TABLE).select(*columns)
     return decoded_queue(spark, tables, "SupplierPreBookRequest").select(*columns)
 

@@ -1,11 +1,13 @@
 """File-system questions jobs ask about their own folders: does it exist, is it a file, what is inside.
 
 Answered through the Hadoop FileSystem of the session, so the same calls work
-on local disk, HDFS and object stores.  Jobs only look; they never delete.
+on local disk, HDFS and object stores.  Jobs never delete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +39,26 @@ def parent_and_name(path: str) -> tuple[str, str]:
     stripped = path.rstrip("/")
     head, _, name = stripped.rpartition("/")
     return head or "/", name
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole under its name, and fail if the name is taken."""
+    fs, hpath = _fs(spark, path)
+    _, unfinished = _fs(spark, f"{path}.{uuid.uuid4().hex}.unfinished")
+    stream = fs.create(unfinished, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(hpath) or not fs.rename(unfinished, hpath):
+        raise FileExistsError(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hotelpulse.sources import files
+from hotelpulse.sources import files, store
 
 REQUEST_KEY = ["query_second", "query_uuid"]
 SUPPLIER_KEY = ["query_second", "query_uuid", "source"]
@@ -75,11 +75,21 @@ DIMENSION_SCHEMAS = {
 }
 
 
+#: Spaces are data (padded account names), so neither side trims them.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_table(spark: SparkSession, tables: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read a stored table by name (Parquet by default; any batch format works).
 
-    Tables with a declared schema are read with it; others infer theirs.
+    Tables with a declared schema are read with it; others infer theirs.  A
+    table with a manifest is read as the manifest says, ingested batches included.
     """
+    state = store.manifest(spark, tables, name) if fmt == "parquet" else None
+    if state is not None and name in REQUEST_TABLES:
+        return store.live_rows(spark, tables, name, declared_schema(name), HOUR_COLUMN)
+    if state is not None:
+        return _dimension(spark, state, name)
     reader = spark.read.format(fmt).options(**options)
     schema = declared_schema(name) if fmt == "parquet" else None
     if schema is not None:
@@ -87,6 +97,16 @@ def read_table(spark: SparkSession, tables: str, name: str, fmt: str = "parquet"
     return reader.load(table_path(tables, name, fmt))
 
 
+def _dimension(spark: SparkSession, state: dict, name: str) -> DataFrame:
+    """A dimension from the header CSV files or Parquet table that its manifest names."""
+    reader = spark.read.schema(DIMENSION_SCHEMAS[name])
+    return reader.options(**CSV_OPTIONS).csv(state["base"]) if state["format"] == "csv" else reader.parquet(state["base"])
+
+
+def table_exists(spark: SparkSession, tables: str, name: str) -> bool:
+    return store.manifest(spark, tables, name) is not None or files.exists(spark, table_path(tables, name))
+
+
 def key_of(name: str) -> list[str]:
     return REQUEST_TABLES[name]
 
@@ -138,7 +158,7 @@ def current_table(
     if columns is not None:
         wanted = list(dict.fromkeys([*keys, *columns, "ingest_seq"]))
         df = df.select(*wanted)
-    return latest_rows(df, keys)
+    return latest_rows(df.drop(HOUR_COLUMN), keys)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -164,7 +184,7 @@ def merged_table(
             delta = second_slice(delta, *window)
         parts.append(delta.drop("batch", HOUR_COLUMN))
     if tables is not None and path_exists(spark, table_path(tables, name)):
-        stored = read_table(spark, tables, name)
+        stored = read_table(spark, tables, name).drop(HOUR_COLUMN)
         parts.append(second_slice(stored, *window) if window is not None else stored)
     if not parts:
         raise ValueError(f"no rows for {name}")

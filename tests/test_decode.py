@@ -89,7 +89,7 @@ def test_rejects_and_stored_rows(spark):
         (3, "QueryProxyRequest", bytes.fromhex("0a05")),  # truncated on purpose, made up for the test
         (4, "QueryProxyRequest", good),  # a redelivery
     ])
-    bad = sorted(tuple(r) for r in rejects(env).collect())
+    bad = sorted(tuple(r) for r in rejects(env).drop("body").collect())
     assert bad == [(2, "QueryProxyRequest", "no_event_time"), (3, "QueryProxyRequest", "corrupt")]
     stored = stored_rows(decode_envelopes(env, "QueryProxyRequest"), "QueryProxyRequest")
     assert sorted((r.query_second, r.query_uuid, r.ingest_seq) for r in stored.collect()) == [
@@ -185,7 +185,7 @@ def test_text_that_is_not_utf8_makes_the_body_corrupt(spark):
     info = bytes([0x22, 2, 0xFF, 0xFE])  # suppliers_searched (field 4) of the response
     assert codec.decode(bytes([0x2A, len(info)]) + info, "SearchRequest") is None
     env = _envelopes(spark, [(1, "CMIRequest", bytes([0x0A, 2, 0xFF, 0xFE]))])
-    assert [tuple(r) for r in rejects(env).collect()] == [(1, "CMIRequest", "corrupt")]
+    assert [tuple(r) for r in rejects(env).drop("body").collect()] == [(1, "CMIRequest", "corrupt")]
 
 
 def test_store_batch_writes_rows_and_rejects_once_per_body(spark, tmp_path):
