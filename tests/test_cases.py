@@ -226,3 +226,12 @@ def test_corrected_supplier_booking_counts_every_call(spark, schema_dir):
     rows = suppliers.supplier_book_stats(spark, folder, AS_OF, corrected=True).collect()
     assert sorted((r.xml_booking_login, r.book_count, r.success_rate) for r in rows) == [
         ("login_a", 1, 1.0), ("stub", 1, 0.0)]
+
+
+def test_backfill_multiplies_counts_of_a_shared_id(spark, schema_dir):
+    rows = [search("", LO + i, i, success="true" if i % 2 else "false") for i in range(40)]
+    proxies = [proxy("", LO + i, 100 + i, login="a" if i < 10 else "b") for i in range(30)]
+    folder = write_tables(spark, schema_dir, {**DIMENSIONS, "search_request_second": rows, "query_proxy_request_second": proxies,
+                                              "book_request_second": [], "pre_book_request_second": []})
+    got = {r.xml_booking_login: (r.request_count, r.success_count, r.errors_count) for r in backfill.backfill_counts(spark, folder).collect()}
+    assert got == {"a": (400, 200, 0), "b": (800, 400, 0)}
