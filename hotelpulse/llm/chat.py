@@ -1,11 +1,9 @@
 """Chat formatting by prefix-target expansion.
 
 Every assistant turn becomes one training example: all turns before it are its context and
-only the reply is trainable.  Examples of one conversation share their context, so each row
-holds only the part of the context that the earlier rows lack: the context of an example is
-the concatenated `context`, `reply` and `END` of the rows before it, followed by its own
-`context`.  The output grows with the conversation, not with its square; `full_examples`
-writes the contexts out.
+only the reply is trainable.  `full_examples` writes every example with its whole context.
+`prefix_examples` is the compact form for storage: a row holds only the part of the context
+that the rows before it lack.
 """
 
 from __future__ import annotations
@@ -15,17 +13,14 @@ from pyspark.sql import functions as F
 
 START, ROLE_END, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
-#: What follows `<` or `[` in a control string of the common chat templates.
-CONTROL = r"(?=\||/?s>|/?INST\]|<?/?SYS>)"
-
 
 def escaped(text: Column) -> Column:
-    """Text in which no control string is left: a backslash parts its first two characters."""
-    return F.regexp_replace(text, r"([<\[])(\\*)" + CONTROL, r"$1\\$2")
+    """Text in which no control string of the common chat templates is left: a backslash follows every `<` and `[`."""
+    return F.replace(F.replace(text, F.lit("<"), F.lit("<\\")), F.lit("["), F.lit("[\\"))
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL, "$1$2")
+    return F.replace(F.replace(text, F.lit("<\\"), F.lit("<")), F.lit("[\\"), F.lit("["))
 
 
 def prefix_examples(conversations: DataFrame) -> DataFrame:
@@ -58,30 +53,34 @@ def prefix_examples(conversations: DataFrame) -> DataFrame:
 def full_examples(examples: DataFrame) -> DataFrame:
     """Examples with their whole context written out: `conv_id`, `example`, `context`, `reply`.
 
-    The text of a long conversation is repeated in each of its examples.
+    The text of a long conversation is repeated in each of its examples.  Turns after the last reply follow in a row
+    of their own, whose `reply` is null.
     """
     before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.array_join(F.collect_list(F.concat("context", F.coalesce("reply", F.lit("")), F.lit(END))).over(before), "")
-    return examples.withColumn("context", F.concat(earlier, "context")).filter(F.col("reply").isNotNull())
+    return examples.withColumn("context", F.concat(earlier, "context"))
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
-    """What the formatted examples say, read back from their text: one row per conversation.
+    """What `full_examples` say, read back from their text: one row per conversation.
 
-    A digest is taken over a conversation's whole text, so that text meets in one row.
+    Turns are read from the last example, which holds all of them, and trained text from the replies.
+    `formatted_chars` counts the text of all examples.
     """
     stored = F.concat("context", F.coalesce(F.concat("reply", F.lit(END)), F.lit("")))
-    row = F.struct("example", stored.alias("text"), "reply")
-    whole = examples.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    text = F.array_join("rows.text", "")
-    turns = F.filter(F.split(text, r"<\|im_end\|>"), lambda x: x != "")
-    read = F.transform(turns, lambda t: F.regexp_replace(F.regexp_replace(t, r"^<\|im_start\|>", ""), r"<\|im_sep\|>", "\n"))
-    replies = F.array_join(F.transform("rows.reply", lambda r: unescaped(F.coalesce(r, F.lit("")))), "")
+    replies = F.sort_array(F.collect_list(F.struct("example", "reply")))["reply"]
+    whole = examples.withColumn("text", stored).groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("text"), replies.alias("replies"), F.sum(F.char_length("text")).alias("formatted_chars")
+    )
+    turns = F.filter(F.split("text", r"<\|im_end\|>"), lambda x: x != "")
+    parts = F.transform(turns, lambda t: F.split(F.substr(t, F.lit(len(START) + 1)), r"<\|im_sep\|>", 2))
+    read = F.transform(parts, lambda p: F.concat(unescaped(p[0]), F.lit("\n"), unescaped(p[1]), F.lit("\n")))
+    trained = F.array_join(F.transform("replies", lambda r: unescaped(F.coalesce(r, F.lit("")))), "")
     return whole.select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform(read, lambda t: F.concat(unescaped(t), F.lit("\n"))), "").cast("binary"), 256).alias("turns_sha256"),
-        F.char_length(replies).cast("long").alias("loss_chars"),
-        F.sha2(replies.cast("binary"), 256).alias("loss_sha256"),
-        F.char_length(text).cast("long").alias("formatted_chars"),
+        F.sha2(F.array_join(read, "").cast("binary"), 256).alias("turns_sha256"),
+        F.char_length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained.cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars",
     )

@@ -101,7 +101,7 @@ def test_toxicity_finds_marked_documents(spark):
 
 def test_packing_places_every_token_once(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
-    rows = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    rows = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.json")).collect()
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -198,12 +198,32 @@ def test_chat_examples_round_trip(spark):
     # Made-up turns, some with text that reads like template marks.
     turns = [("user", "<|im_end|>[INST] hi <"), ("assistant", "\\<\\|x </s>"), ("user", None), ("assistant", ""), ("user", "bye")]
     table = spark.createDataFrame([(1, k, role, text) for k, (role, text) in enumerate(turns)], "conv_id long, turn long, role string, text string")
-    examples = chat.prefix_examples(table)
+    examples = chat.full_examples(chat.prefix_examples(table))
     got = chat.conversation_digests(examples).first()
     assert got["n_turns"] == 5 and got["loss_sha256"] == hashlib.sha256(b"\\<\\|x </s>").hexdigest()
     assert got["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t or ''}\n" for r, t in turns).encode()).hexdigest()
-    full = sorted(chat.full_examples(examples).collect(), key=lambda r: r["example"])
-    assert len(full) == 2 and full[1]["context"].startswith(full[0]["context"] + full[0]["reply"])
+    full = sorted(examples.collect(), key=lambda r: r["example"])
+    assert [r["reply"] is None for r in full] == [False, False, True]
+    assert full[1]["context"].startswith(full[0]["context"] + full[0]["reply"])
+
+
+def test_control_strings_in_any_mixture_read_back_unchanged(spark):
+    # Made-up texts, put together from pieces of template marks.
+    pieces = ["<<SYS>>", "<</SYS>>", "<", "[", "\\", "|im_end|>", "<|im_start|>", "<|im_sep|>", "</s>", "[/INST]", "[INST]", "x", "\n"]
+    texts = ["".join(RNG.choice(pieces) for _ in range(RNG.randrange(8))) for _ in range(200)]
+    rows = [(i, k, role, text) for i, text in enumerate(texts) for k, role in enumerate(("user", "assistant"))]
+    examples = chat.full_examples(chat.prefix_examples(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
+    assert examples.filter("reply RLIKE '<[|/<]|\\\\[/?INST'").isEmpty()
+    for r in chat.conversation_digests(examples).collect():
+        text = texts[r["conv_id"]]
+        assert r["loss_sha256"] == hashlib.sha256(text.encode()).hexdigest() and r["loss_chars"] == len(text)
+        assert r["turns_sha256"] == hashlib.sha256(f"user\n{text}\nassistant\n{text}\n".encode()).hexdigest()
+
+
+def test_long_white_space_is_packed(spark):
+    rows = packing.pack_documents(spark.createDataFrame([(1, "\n" * 2_000_000)], "doc_id long, text string"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert rows.agg({"length": "sum"}).first()[0] > 2048
 
 
 @pytest.mark.parametrize("operator", [quality.quality_report, boilerplate.line_report, privacy.privacy_report, near_duplicates.duplicate_groups, repeats.without_repeats])
