@@ -9,20 +9,17 @@ again; the new packing is taken if it needs fewer sequences.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotelpulse.llm.arrays import blocks
 from hotelpulse.llm.tables import checkpointed
+from hotelpulse.llm.vocabularies import byte_level
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -30,18 +27,6 @@ END_OF_DOCUMENT = 0
 GROUP_PIECES = 10_000
 ROUNDS = 3
 
-#: How the vocabulary's training text was split before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE vocabulary from its rank file; loaded once per worker."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def cut(n: int, size: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document: whole sequences, after a shorter first piece if any."""
     first = n % size or size
@@ -52,7 +37,7 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32.  Null text counts as empty."""
 
     def pieces(text: str | None) -> list[dict]:
-        ids = np.array([*tokenizer(vocabulary).encode_ordinary(text or ""), END_OF_DOCUMENT], "<u4")
+        ids = np.array([*byte_level(vocabulary).encode(text or ""), END_OF_DOCUMENT], "<u4")
         return [{"start": a, "length": n, "ids_crc32": zlib.crc32(ids[a : a + n])} for a, n in cut(len(ids))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +116,7 @@ def packed_groups(pieces: DataFrame, n: int, round_number: int) -> DataFrame:
 def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """One row per piece of a document with its sequence and its place there.
 
-    `vocabulary` is the path of a rank file that all workers can read.
+    `vocabulary` is the path of a byte-level vocabulary that all workers can read.  Texts may have any length.
     """
     pieces = checkpointed(tokenised(docs, vocabulary))
     done: list[DataFrame] = []

@@ -36,7 +36,7 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into training sequences; `TOKENIZER_DIR` names the vocabulary's folder."""
-    return packing.pack_documents(documents(spark, tables), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(documents(spark, tables), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
