@@ -7,8 +7,9 @@ the XOR of its hashes: every bit is a parity, and equal groups have equal sketch
 pigeonhole principle two similar documents share sketches, on average those of two groups in
 five, so a fixed number of groups is enough to join on: that all of them differ has a
 probability below 1e-8.  Each document is first compared with its neighbour and with the first
-one in every place where it meets others.  Where that leaves several groups in one place, all
-documents outside the largest are compared with all others there, in blocks.  Very crowded
+one in every place where it meets others.  Where that leaves several groups in one place, the
+documents outside the largest are compared with one of its members, and where groups are still
+apart, with all others there, in blocks.  Very crowded
 places, as a passage in many documents makes, are split by the sketch of a second group before.
 
 A second parity sketch holds one bit for each shingle's hash.  The Hamming distance of two
@@ -36,6 +37,7 @@ SMALL_SET = 32
 BAND_RATIO = 1.6
 #: Groups of a band whose sketches are join keys.
 KEY_GROUPS = 40
+SKETCH_BITS = 8
 #: Members at a key that are also compared with the one before them.
 FEW = 8
 #: Parity sketches compared with as many others at once.
@@ -110,8 +112,11 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
-    """One bit for each hash value modulo a power of two about as large as the set: the parity of its shingles."""
-    bits = max(64, 1 << len(shingles).bit_length())
+    """One bit for each hash value modulo a power of two: the parity of its shingles.
+
+    With `SKETCH_BITS` bits or more for each shingle, few differences fall on the same bit and go unseen.
+    """
+    bits = max(64, SKETCH_BITS << len(shingles).bit_length())
     counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
@@ -260,15 +265,32 @@ def split_places(members: DataFrame) -> DataFrame:
     return members.join(different.select("place.*", "n_members"), "key")
 
 
+def grouped_members(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, node, group) of the sets at keys where more than three meet; a set without links is its own group."""
+    linked = groups.select(F.col("node").alias("signature"), F.col("component").alias("linked"))
+    joined_up = met.filter("n_sets > 3").join(linked, "signature", "left")
+    return joined_up.select("key", F.col("signature").alias("node"), F.coalesce("linked", "signature").alias("group"))
+
+
+def centre_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each set outside the largest group at a key, with one set of that group; keys choose different ones.
+
+    Large families of similar documents grow together this way, with a number of pairs in proportion to the sets.
+    """
+    placed = checkpointed(split_places(grouped_members(met, groups)))
+    inside = F.col("group") == F.col("largest.group")
+    centres = placed.filter(inside).groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("centre"))
+    pairs = placed.filter(~inside).select("key", "node").join(centres, "key")
+    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
 def pairs_between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Possible pairs of different groups that meet at a key, beside the first pairs.
 
     The members outside a key's largest group are compared with all members of the other groups.  Only sketches
     are compared, block by block, so that a crowded key makes few rows.
     """
-    linked = groups.select(F.col("node").alias("signature"), F.col("component").alias("linked"))
-    members = met.filter("n_sets > 3").join(linked, "signature", "left").select("key", F.col("signature").alias("node"), F.coalesce("linked", "signature").alias("group"))
-    placed = checkpointed(split_places(members))
+    placed = checkpointed(split_places(grouped_members(met, groups)))
     crowded = F.col("n_members") - F.col("largest.n_group") > CROWD
     further = met.select(F.col("signature").alias("node"), F.col("key").alias("second"))
     finer = placed.filter(crowded).join(further, "node").filter(F.col("second") != F.col("key"))
@@ -319,6 +341,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     met = checkpointed(shared_places(meeting_places(docs)))
     first = checkpointed(possible_pairs(sets, first_pairs(met)))
     links = checkpointed(similar_pairs(packed_sets(docs, sets, first), first))
+    more = checkpointed(possible_pairs(sets, centre_pairs(met, components(links))))
+    links = checkpointed(links.union(similar_pairs(packed_sets(docs, sets, more), more)))
     rest = checkpointed(pairs_between_groups(met, components(links), sets))
     linked = components(links.union(similar_pairs(packed_sets(docs, sets, rest), rest))).withColumnRenamed("node", "signature")
     grouped = sets.filter("n_shingles > 0").join(linked, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
