@@ -183,7 +183,7 @@ def first_pairs(met: DataFrame) -> DataFrame:
 
 
 def one_of_each(sets: DataFrame) -> DataFrame:
-    """(signature, n, parity) of every different set."""
+    """(signature, n, parity) of every different set.  Joins with it shuffle, so that no sketches pass through the driver."""
     return sets.groupBy("signature").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
 
 
@@ -197,8 +197,8 @@ def possible_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(fewest, batch.column("size").to_numpy()), pa.bool_()))
 
     one = one_of_each(sets)
-    left = one.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("x"))
-    right = one.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("y"))
+    left = one.select(F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("x")).hint("merge")
+    right = one.select(F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("y")).hint("merge")
     sized = pairs.join(left, "a").join(right, "b")
     close = 100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")
     return sized.filter(close).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "x", "y").mapInArrow(possible, "a long, b long")
@@ -233,8 +233,8 @@ def similar_pairs(packed: DataFrame, pairs: DataFrame) -> DataFrame:
                 similar.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    left = packed.select(F.col("signature").alias("a"), F.col("shingles").alias("x"))
-    right = packed.select(F.col("signature").alias("b"), F.col("shingles").alias("y"))
+    left = packed.select(F.col("signature").alias("a"), F.col("shingles").alias("x")).hint("merge")
+    right = packed.select(F.col("signature").alias("b"), F.col("shingles").alias("y")).hint("merge")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
@@ -296,7 +296,7 @@ def pairs_between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame) ->
     finer = placed.filter(crowded).join(further, "node").filter(F.col("second") != F.col("key"))
     finer = finer.select(F.xxhash64(F.least("key", "second"), F.greatest("key", "second")).alias("key"), "node", "group").distinct()
     split = placed.filter(~crowded).unionByName(split_places(checkpointed(finer))).withColumn("outside", F.col("group") != F.col("largest.group"))
-    sketched = split.join(one_of_each(sets).withColumnRenamed("signature", "node"), "node")
+    sketched = split.join(one_of_each(sets).withColumnRenamed("signature", "node").hint("merge"), "node")
     n_blocks = F.ceil(F.when(F.col("outside"), F.col("n_members") - F.col("largest.n_group")).otherwise(F.col("largest.n_group")) / BLOCK_SETS)
     block = F.pmod(F.xxhash64("node"), n_blocks)
     blocked = checkpointed(sketched.groupBy("key", "outside", block.alias("block")).agg(F.collect_list(F.struct("node", "group", "n", "parity")).alias("sets")))
