@@ -80,7 +80,7 @@ def refresh_hours(searches: DataFrame, proxy: DataFrame, changed: DataFrame, pat
     replace_parts((rollup_hourly if hourly else rollup)(rows, ARCHIVE_PARTITION), path, ARCHIVE_PARTITION, hours, marks)
 
 
-def stored_rows(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def _stored_rows(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """All stored versions of searches and proxy records, with the columns that the archive reads."""
     return tuple(
         read_table(spark, tables, name).select(*REQUEST_KEY, *columns, "ingest_seq")
@@ -99,7 +99,7 @@ def run_hourly_archive(spark: SparkSession, tables: str, as_of: int, archive: st
     that of a single run, also when runs repeat or go back in time.
     """
     before = last_marks(spark, archive)
-    every = stored_rows(spark, tables)
+    every = _stored_rows(spark, tables)
     marks = {"as_of": as_of, "searches": newest(every[0]), "proxies": newest(every[1])}
     changed = []
     for rows, mark in zip(every, ("searches", "proxies"), strict=True):
@@ -129,7 +129,7 @@ def read_archive_hours(spark: SparkSession, archive: str, hourly: bool = False)
 
 def refresh_archive_batch(spark: SparkSession, tables: str, batch: DataFrame, archive: str) -> None:
     """Refile the searches of a batch, and all those whose proxy records arrived since the last one."""
-    searches, proxy = stored_rows(spark, tables)
+    searches, proxy = _stored_rows(spark, tables)
     before, arrived = last_marks(spark, archive), newest(proxy)
     late = proxy.where(F.col("ingest_seq") > before.get("proxies", -1)).select("query_uuid")
     changed = batch.select("query_uuid").union(late).distinct()
