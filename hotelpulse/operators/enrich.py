@@ -136,7 +136,7 @@ def supplier_calls(spark: SparkSession, tables: str, table: str, window: tuple[i
     """Current supplier calls (one per request, second and source), pruned to what joins read."""
     cols = [
         "source", "start_utc_timestamp", "end_utc_timestamp", "timeout", "property_count",
-        "success", "error_message", "request_count",
+        "success", "error_message", "error_stack_trace", "request_count",
     ]
     return current_table(spark, tables, table, cols, window)
 
@@ -159,6 +159,7 @@ def enrich_supplier_search_calls(
         F.col("end_utc_timestamp").alias("call_end_utc_timestamp"),
         F.col("success").alias("call_success"),
         F.col("error_message").alias("call_error_message"),
+        F.col("error_stack_trace").alias("call_error_stack_trace"),
     )
     df = with_dimensions(searches, dims).join(calls, "query_uuid").join(proxy, "query_uuid", proxy_how)
     return df.withColumn("time", window_time("start_utc_timestamp", 300)).where(F.col("time").isNotNull())

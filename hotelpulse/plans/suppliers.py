@@ -9,6 +9,7 @@ rows in one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hotelpulse.operators import metrics
 from hotelpulse.operators.enrich import (
@@ -53,6 +54,19 @@ def enrich_supplier_search(spark: SparkSession, tables: str, as_of=None) -> Data
     )
 
 
+def enrich_supplier_search_corrected(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+    """Sliced searches with their supplier calls and labels; each call keeps its own times and outcome.
+
+    A call without a proxy record stays, with a NULL login.
+    """
+    df = _supplier_search_joined(spark, tables, as_of, "left")
+    own = ["start_utc_timestamp", "end_utc_timestamp", "success", "error_message", "error_stack_trace"]
+    return df.select(
+        "query_uuid", "source", "timeout", "property_count", "request_count", *[F.col(f"call_{c}").alias(c) for c in own],
+        "xml_booking_login", "trade_name", "trade_group", "trade_parent_group", "brand_name", "sales_channel", "time",
+    )
+
+
 def supplier_search_stats(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Fan-out statistics per window, supplier and client group (parent search's latency)."""
     return metrics.supplier_search_stats(_supplier_search_joined(spark, tables, as_of, "inner"))
@@ -173,14 +187,14 @@ def _supplier_search_sql(corrected: bool) -> str:
     )"""
 
 
-def _enrich_supplier_search_sql() -> str:
+def _enrich_supplier_search_sql(corrected: bool) -> str:
     as_of = S.default_as_of("search_request_second")
     cond = S.between(f"{as_of} - 600", f"{as_of} - 300")
+    times, outcome = ("k", "k") if corrected else ("r.request_info", "r.response_info")
     return f"""
     SELECT r.query_uuid, k.source, k.timeout, k.property_count, k.request_count,
-           r.request_info.start_utc_timestamp AS start_utc_timestamp,
-           r.request_info.end_utc_timestamp AS end_utc_timestamp, r.response_info.success AS success,
-           r.response_info.error_message AS error_message, r.response_info.error_stack_trace AS error_stack_trace,
+           {times}.start_utc_timestamp, {times}.end_utc_timestamp,
+           {outcome}.success, {outcome}.error_message, {outcome}.error_stack_trace,
            p.xml_booking_login, t.trade_name, t.trade_group, t.trade_parent_group, b.brand_name, c.sales_channel,
            {S.wend('r.request_info.start_utc_timestamp', 300)} AS time
     FROM {S.latest('search_request_second', cond)} r
@@ -189,11 +203,12 @@ def _enrich_supplier_search_sql() -> str:
     JOIN trade t ON t.trade_id = r.request_info.trade_id
     JOIN {S.latest('supplier_search_request_second', cond, 'query_second, query_uuid, source')} k
       ON k.query_uuid = r.query_uuid
-    JOIN {S.latest('query_proxy_request_second', cond)} p ON p.query_uuid = r.query_uuid
+    {'LEFT JOIN' if corrected else 'JOIN'} {S.latest('query_proxy_request_second', cond)} p ON p.query_uuid = r.query_uuid
     WHERE {S.ts('r.request_info.start_utc_timestamp')} IS NOT NULL"""
 
 
-ENRICH_SUPPLIER_SEARCH_SQL = _enrich_supplier_search_sql()
+ENRICH_SUPPLIER_SEARCH_SQL = _enrich_supplier_search_sql(False)
+ENRICH_SUPPLIER_SEARCH_CORRECTED_SQL = _enrich_supplier_search_sql(True)
 SUPPLIER_SEARCH_STATS_SQL = _supplier_search_sql(False)
 SUPPLIER_SEARCH_STATS_CORRECTED_SQL = _supplier_search_sql(True)
 

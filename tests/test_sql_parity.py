@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
-from hotelpulse.plans import archive, backfill, cmi, dimensions, monitoring, requests, sinks, suppliers, tables
+from hotelpulse.plans import archive, backfill, cmi, complete, dimensions, monitoring, requests, sinks, suppliers, tables, watch
 from hotelpulse.streaming import jobs
 from hotelpulse.plans import sqltext as S
 
@@ -30,6 +30,10 @@ WITH_AS_OF = {
     "enrich_book": (requests, "book_request_second"),
     "enrich_pre_book": (requests, "pre_book_request_second"),
     "enrich_search": (requests, "search_request_second"),
+    "search_request_count_corrected": (complete, "search_request_second"),
+    "supplier_book_stats_corrected": (complete, "book_request_second"),
+    "cmi_batch_response_time_corrected": (complete, "cmi_batch_request_updated_second"),
+    "enrich_supplier_search_corrected": (suppliers, "search_request_second"),
     "supplier_search_stats": (suppliers, "search_request_second"),
     "supplier_search_stats_corrected": (suppliers, "search_request_second"),
     "enrich_supplier_book": (suppliers, "book_request_second"),
@@ -57,6 +61,11 @@ WHOLE_HISTORY = {
     "parquet_append_sink": jobs,
     "text_file_sink": sinks,
     "count_table_sink": sinks,
+    "double_bookings": watch,
+    "host_peak_load": watch,
+    "missing_records": watch,
+    "supplier_outages": watch,
+    "traffic_alerts": watch,
 }
 
 
