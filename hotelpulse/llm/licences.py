@@ -1,13 +1,19 @@
 """Licence scan by canonical digests.
 
-A licence notice is recognised as a whole text.  Case, punctuation, white space, copyright
-lines and equivalent spellings are normalised away; the digest of what is left is looked up
-among the digests of known notices by a hash join.  A document is looked up as a whole, and
+A licence or notice is recognised as a whole text.  Case, punctuation, white space, copyright
+statements and equivalent spellings are normalised away; the digest of what is left is looked
+up among the digests of known texts by a hash join.  A document is looked up as a whole, and
 so is each of its lines and paragraphs, since most notices stand inside other text.
+
+`licence_texts` holds the full texts.  They are known as a whole, with and without their title,
+and by each longer paragraph that no other licence has.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +34,16 @@ EQUIVALENT = {
     "distributed under": "licenced under",
 }
 
+TEXTS = Path(__file__).parent / "licence_texts"
+#: Paragraphs of full texts with fewer words say too little to stand for a licence.
+MIN_PARAGRAPH_WORDS = 12
+#: A copyright statement: to the end of its line, or to a notice that follows on the same line.
+COPYRIGHT = (
+    r"(?m)^[^\p{L}\n]*(?:copyright\b(?!\s+(?:notice|holder|owner|law|licen|statement|interest|disclaimer))|\(c\)(?=\s*\d{4})|©)"
+    r"[^\n]*?(?=\b(?:licen[cs]ed|released|distributed) under\b|\bthis (?:work|program|source code form) is\b|\bpermission (?:to|is)\b|$)"
+)
+RIGHTS = r"(?m)^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$"
+
 #: Short notices in common use, by licence identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0."],
@@ -54,8 +70,8 @@ NOTICES = {
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words of a text without its copyright lines, equivalent spellings made one."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    """Lower-case words of a text without its copyright statements, equivalent spellings made one."""
+    lines = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, " "), RIGHTS, " ")
     words = F.trim(F.regexp_replace(F.regexp_replace(lines, r"licens(?=e|ing)", "licenc"), r"[^\p{L}\p{N}]++", " "))
     words = F.concat(F.lit(" "), words, F.lit(" "))
     for spelling, form in EQUIVALENT.items():
@@ -70,9 +86,16 @@ def digest(text: Column) -> Column:
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
-    """(digest, licence) of the notices listed in this module."""
+    """(digest, licence) of the notices and full texts of this package; what several licences share stands for none."""
     rows = [(name, text) for name, texts in NOTICES.items() for text in texts]
-    return spark.createDataFrame(rows, "licence string, notice string").select(digest(F.col("notice")).alias("digest"), "licence").distinct()
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        title, *paragraphs = re.split(r"\n\s*\n", text)
+        whole = [text, text[len(title) :]]
+        rows += [(path.stem, part) for part in [*whole, *(p for p in paragraphs if len(p.split()) >= MIN_PARAGRAPH_WORDS)]]
+    digests = spark.createDataFrame(rows, "licence string, notice string").select(digest(F.col("notice")).alias("digest"), "licence")
+    one = digests.where("digest IS NOT NULL").groupBy("digest").agg(F.collect_set("licence").alias("licences")).where(F.size("licences") == 1)
+    return one.select("digest", F.col("licences")[0].alias("licence"))
 
 
 def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -82,8 +105,8 @@ def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     units = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n"), F.split(text, r"\n\s*\n")))
-    #: Only texts that speak of a licence or of permission can be notices.
-    likely = F.filter(units, lambda u: u.rlike(r"(?i)licen[cs]|permission|copyright"))
+    #: Only texts that speak of a licence, of permission or of warranty can be notices.
+    likely = F.filter(units, lambda u: u.rlike(r"(?i)licen[cs]|permi(?:ssion|tted)|copyright|warrant"))
     places = docs.select("doc_id", F.xxhash64(text).alias("whole"), F.explode(likely).alias("unit"))
     found = places.select("doc_id", digest(F.col("unit")).alias("digest"), (F.xxhash64("unit") == F.col("whole")).alias("is_whole"))
     by_doc = found.join(known, "digest").groupBy("doc_id", "licence")

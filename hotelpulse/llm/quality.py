@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotelpulse.llm.columns import carried, let, text_or_empty, words
+from hotelpulse.llm.tables import checkpointed
+from hotelpulse.sources.dimensions import bounded_broadcast
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -24,10 +26,10 @@ CLASSES = {"upper": r"\p{Lu}+", "digit": r"[0-9]+", "punctuation": r"\p{Punct}+"
 #: Function words are short; a short vocabulary also keeps the counting inside each task.
 MAX_COMMON_WORD_LENGTH = 4
 COMMON_WORDS = 24
-#: A language needs this many words for a reference of its own; others use the reference of the whole corpus.
+#: A language needs this many words for a reference; documents of others are not compared.
 MIN_REFERENCE_WORDS = 5_000
-#: Languages with a reference of their own, by size; bounds the table sent to every executor.
-MAX_LANGUAGES = 256
+#: References sent to every executor; more languages are joined by shuffling.
+BROADCAST_LANGUAGES = 10_000
 
 MIN_CLASS_CHARS = 200
 MAX_CLASS_DISTANCE = 0.3
@@ -130,21 +132,18 @@ def language_references(docs: DataFrame) -> DataFrame:
 
 
 def with_reference(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """`rows` with the reference of their `lang`, or of the whole corpus where the language has none.
+    """`rows` with the reference of their `lang`, or of the whole corpus where they name no language.
 
-    At most `MAX_LANGUAGES` short rows pass through the Spark driver and are broadcast.
+    A language with too little text has no reference: another language's words say nothing about its documents.
     """
-    found = language_references(docs).orderBy(F.col("lang") != "", F.desc("n_words"), "lang").limit(MAX_LANGUAGES).drop("n_words")
-    references = docs.sparkSession.createDataFrame(found.collect(), found.schema)
-    known = [r["lang"] for r in references.select("lang").collect()]
-    lang = F.when(F.col("lang").isin(known), F.col("lang")).otherwise("") if known else F.lit("")
-    return rows.withColumn("lang", lang).join(F.broadcast(references), "lang", "left")
+    references = checkpointed(language_references(docs).drop("n_words"))
+    return rows.withColumn("lang", F.coalesce("lang", F.lit(""))).join(bounded_broadcast(references, BROADCAST_LANGUAGES), "lang", "left")
 
 
 def measured(docs: DataFrame) -> DataFrame:
     """Each document (whole in `row`) with its counts, distances and verdict.
 
-    Null text counts as empty.  Empty and very short texts fail; a corpus too small for any
+    Null text counts as empty.  Empty and very short texts fail; a language too small for a
     reference has null distances, which reject nothing.
     """
     rows = carried(docs, "doc_id", "lang", "text").withColumn("text", text_or_empty())
@@ -166,8 +165,8 @@ def measured(docs: DataFrame) -> DataFrame:
     found = let(common, lambda c: F.concat(c, F.array(F.col("n_words").cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
     distances = with_reference(counted, docs).select(
         *[c for c in counted.columns if c not in ("classes", "short", "lang")],
-        F.when(n_chars >= MIN_CLASS_CHARS, js_distance(shares(F.col("classes")), F.col("class_shares"))).alias("class_distance"),
-        F.when(F.col("n_words") >= MIN_COMPARED_WORDS, js_distance(shares(found), F.col("word_shares"))).alias("word_distance"),
+        F.when(F.col("class_shares").isNotNull() & (n_chars >= MIN_CLASS_CHARS), js_distance(shares(F.col("classes")), F.col("class_shares"))).alias("class_distance"),
+        F.when(F.col("word_shares").isNotNull() & (F.col("n_words") >= MIN_COMPARED_WORDS), js_distance(shares(found), F.col("word_shares"))).alias("word_distance"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     near = lambda distance, most: F.coalesce(F.col(distance) <= most, F.lit(True))

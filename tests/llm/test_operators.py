@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -124,6 +125,33 @@ def test_licence_notices_are_found_in_any_spelling(spark):
     assert {(r["doc_id"], r["licence"]) for r in found} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_full_licence_texts_are_found_alone_and_inside_other_text(spark):
+    texts = {path.stem: path.read_text() for path in licences.TEXTS.glob("*.txt")}
+    names = list(texts)
+    # Made-up holders and surroundings; the wrapped copy has other line breaks than the known text.
+    rows = [(i, f"Copyright (c) 2020, Some One\nAll rights reserved.\n{texts[n].upper()}") for i, n in enumerate(names)]
+    rows += [(100 + i, "import this\n\n" + "\n\n".join(textwrap.fill(p, 60) for p in texts[n].split("\n\n"))) for i, n in enumerate(names)]
+    rows += [(200, "Copyright 2020 X. Released under the MIT License."), (201, "Copyright notice of the day: licensed soldiers"), (202, "Copyright 2020 X Licensed")]
+    found = licences.licence_matches(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_notices(spark)).collect()
+    whole = {(r["doc_id"], r["licence"]) for r in found if r["whole_document"]}
+    assert whole == {*enumerate(names), (200, "MIT")}
+    inside = {(r["doc_id"] - 100, r["licence"]) for r in found if 100 <= r["doc_id"] < 200}
+    # The two-clause text has no paragraph of its own: the three-clause one repeats them all.
+    assert inside == {(i, n) for i, n in enumerate(names) if n != "BSD-2-Clause"}
+    assert not [r for r in found if r["doc_id"] > 200]
+
+
+def test_a_language_without_a_reference_rejects_nothing(spark):
+    common = "the of and to in is it that for was on are as with his they at be this from have or by one had not".split()
+    rng = np.random.default_rng(5)
+    english = [" ".join(rng.choice(common, 300)) + f" number {i}." for i in range(60)]
+    rare = " ".join(f"sanakirja{i} lehmä{i}" for i in range(60))  # made-up words of a language with one document
+    rows = [(i, t, "en") for i, t in enumerate(english)] + [(100, rare, "fi"), (101, rare, "en"), (102, rare, None)]
+    got = by_id(quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert got[100]["kept"] and got[100]["class_distance"] is None and got[100]["word_distance"] is None
+    assert not got[101]["kept"] and not got[102]["kept"]
+
+
 def test_boilerplate_is_judged_per_site(spark):
     rows = [(i, f"menu\nbody {i}", "a") for i in range(20)] + [(100 + i, "menu" if i == 0 else f"text {i}", "b") for i in range(20)] + [(200, "menu", None), (201, None, "a")]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
