@@ -19,6 +19,7 @@ pairs cheaply; the shingles of the others are compared.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,9 @@ BLOCK_SETS = 256
 #: two sketches with a probability below 1e-7.
 CROWD = 1000
 
+#: Links that a task turns into stars at once.
+TASK_LINKS = 1_000_000
+
 #: ASCII letters in lower case, white space as zero; a zero byte in a text keeps a value of its own (255 is not UTF-8).
 WORD_BYTES = np.array([0 if b in (32, *range(9, 14)) else b + 32 if 65 <= b <= 90 else b or 255 for b in range(256)], np.uint8)
 
@@ -238,23 +242,60 @@ def similar_pairs(packed: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
 
 
+def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(nodes, the smallest node that each reaches) for links a[i] - b[i]."""
+    nodes, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    i, j = at[: len(a)], at[len(a) :]
+    label = np.arange(len(nodes))
+    while True:
+        before, least = label, np.minimum(label[i], label[j])
+        label = label.copy()
+        for ends in (i, j, before[i], before[j]):
+            np.minimum.at(label, ends, least)
+        label = label[label]
+        if (label == before).all():
+            return nodes, nodes[label]
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node with a link; the component is its smallest node.
 
-    Each round gives every node the smallest label around it and then that label's own label.
+    Each task first turns its links into stars around their smallest nodes, which leaves few rounds: one is enough
+    where all links of a component met.  A round gives every node the smallest label around it and then that label's
+    own label.
     """
-    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(node, centre), (centre, node) and (node, node) for all nodes in up to `TASK_LINKS` links."""
+        held, size = [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append([batch.column(c).to_numpy() for c in ("a", "b")])
+                size += batch.num_rows
+            if size and (batch is None or size >= TASK_LINKS):
+                node, centre = smallest_reached(*(np.concatenate(c) for c in zip(*held, strict=True)))
+                other = node != centre
+                ends = [(node, node), (node[other], centre[other]), (centre[other], node[other])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*ends, strict=True)], ["a", "b"])
+                held, size = [], 0
+
+    both = checkpointed(links.select("a", "b").distinct().mapInArrow(stars, "a long, b long"))
+    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
     while True:
-        around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("least"))
-        nearer = labels.join(around, labels["node"] == around["a"]).select("node", F.least("component", "least").alias("via"), F.col("component").alias("old"))
-        own = labels.select(F.col("node").alias("via"), F.col("component").alias("next"))
-        moved = checkpointed(nearer.join(own, "via").select("node", F.least("via", "next").alias("component"), "old"))
+        own = F.min(F.when(F.col("a") == F.col("b"), F.col("component")))
+        around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("via"), own.alias("old"))
+        further = labels.select(F.col("node").alias("via"), F.col("component").alias("next"))
+        moved = checkpointed(around.join(further, "via").select(F.col("a").alias("node"), F.least("via", "next").alias("component"), "old"))
         labels = moved.select("node", "component")
         if moved.filter(F.col("component") != F.col("old")).isEmpty():
             return labels
 
 
+def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components of `groups`, themselves (node, component), after further links."""
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def split_places(members: DataFrame) -> DataFrame:
     """(key, node, group, n_members, largest) of the places where several groups meet; of places with the same members, one."""
     sizes = members.groupBy("key", "group").agg(F.count("*").alias("n_group"), F.sum(F.xxhash64("node").cast("decimal(20)")).alias("names"))
@@ -340,11 +381,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = checkpointed(sized_sets(docs))
     met = checkpointed(shared_places(meeting_places(docs)))
     first = checkpointed(possible_pairs(sets, first_pairs(met)))
-    links = checkpointed(similar_pairs(packed_sets(docs, sets, first), first))
-    more = checkpointed(possible_pairs(sets, centre_pairs(met, components(links))))
-    links = checkpointed(links.union(similar_pairs(packed_sets(docs, sets, more), more)))
-    rest = checkpointed(pairs_between_groups(met, components(links), sets))
-    linked = components(links.union(similar_pairs(packed_sets(docs, sets, rest), rest))).withColumnRenamed("node", "signature")
+    groups = components(similar_pairs(packed_sets(docs, sets, first), first))
+    more = checkpointed(possible_pairs(sets, centre_pairs(met, groups)))
+    groups = joined_groups(groups, similar_pairs(packed_sets(docs, sets, more), more))
+    rest = checkpointed(pairs_between_groups(met, groups, sets))
+    linked = joined_groups(groups, similar_pairs(packed_sets(docs, sets, rest), rest)).withColumnRenamed("node", "signature")
     grouped = sets.filter("n_shingles > 0").join(linked, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id")

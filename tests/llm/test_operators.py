@@ -76,6 +76,16 @@ def test_suffix_array_orders_suffixes():
         assert [whole[i:][:100] for i in repeats.suffix_array(text)] == sorted(whole[i:][:100] for i in range(len(whole)))
 
 
+@pytest.mark.parametrize("task_links", [3, 1_000_000])
+def test_components_of_long_chains_and_cycles(spark, monkeypatch, task_links):
+    monkeypatch.setattr(near_duplicates, "TASK_LINKS", task_links)
+    order = np.random.default_rng(3).permutation(60).tolist()
+    links = list(zip(order[:39], order[1:40], strict=True)) + [(order[40 + k], order[40 + (k + 1) % 20]) for k in range(20)] + [(99, 99)]
+    got = near_duplicates.components(spark.createDataFrame(links, "a long, b long").repartition(8)).collect()
+    want = {n: min(order[:40]) for n in order[:40]} | {n: min(order[40:]) for n in order[40:]} | {99: 99}
+    assert len(got) == 61 and {r["node"]: r["component"] for r in got} == want
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     got = by_id(quality.quality_report(docs))
     for i, text in enumerate(texts):
