@@ -17,13 +17,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from hotelpulse.decode import ingest
-from hotelpulse.plans import archive, backfill, cmi, cycle, dimensions, monitoring, reports, requests, sinks, suppliers, tables
+from hotelpulse.plans import archive, backfill, cmi, complete, cycle, dimensions, monitoring, reports, requests, sinks, suppliers, tables, watch
 from hotelpulse.streaming import archive as archive_hours
 from hotelpulse.streaming import ingest as stream_ingest
 from hotelpulse.streaming import jobs as streams
 
 _MODULES = [requests, suppliers, cmi, monitoring, archive, ingest, dimensions, tables, backfill, sinks,
-            stream_ingest, streams, archive_hours, cycle, reports]
+            stream_ingest, streams, archive_hours, cycle, reports, complete, watch]
 
 
 def jobs() -> dict:
