@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotelpulse.llm.arrays import blocks, joined, mixed, runs, span_hashes
-from hotelpulse.llm.tables import checkpointed
+from hotelpulse.llm.tables import stored
 
 SHINGLE_WORDS = 5
 #: Similar means 100 * shared >= SIMILAR_PERCENT * all shingles of both.
@@ -279,13 +279,13 @@ def components(links: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*ends, strict=True)], ["a", "b"])
                 held, size = [], 0
 
-    both = checkpointed(links.select("a", "b").distinct().mapInArrow(stars, "a long, b long"))
-    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
+    both = stored(links.select("a", "b").distinct().mapInArrow(stars, "a long, b long"))
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
     while True:
         own = F.min(F.when(F.col("a") == F.col("b"), F.col("component")))
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("via"), own.alias("old"))
         further = labels.select(F.col("node").alias("via"), F.col("component").alias("next"))
-        moved = checkpointed(around.join(further, "via").select(F.col("a").alias("node"), F.least("via", "next").alias("component"), "old"))
+        moved = stored(around.join(further, "via").select(F.col("a").alias("node"), F.least("via", "next").alias("component"), "old"))
         labels = moved.select("node", "component")
         if moved.filter(F.col("component") != F.col("old")).isEmpty():
             return labels
@@ -318,7 +318,7 @@ def centre_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
 
     Large families of similar documents grow together this way, with a number of pairs in proportion to the sets.
     """
-    placed = checkpointed(split_places(grouped_members(met, groups)))
+    placed = stored(split_places(grouped_members(met, groups)))
     inside = F.col("group") == F.col("largest.group")
     centres = placed.filter(inside).groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("centre"))
     pairs = placed.filter(~inside).select("key", "node").join(centres, "key")
@@ -331,16 +331,16 @@ def pairs_between_groups(met: DataFrame, groups: DataFrame, sets: DataFrame) ->
     The members outside a key's largest group are compared with all members of the other groups.  Only sketches
     are compared, block by block, so that a crowded key makes few rows.
     """
-    placed = checkpointed(split_places(grouped_members(met, groups)))
+    placed = stored(split_places(grouped_members(met, groups)))
     crowded = F.col("n_members") - F.col("largest.n_group") > CROWD
     further = met.select(F.col("signature").alias("node"), F.col("key").alias("second"))
     finer = placed.filter(crowded).join(further, "node").filter(F.col("second") != F.col("key"))
     finer = finer.select(F.xxhash64(F.least("key", "second"), F.greatest("key", "second")).alias("key"), "node", "group").distinct()
-    split = placed.filter(~crowded).unionByName(split_places(checkpointed(finer))).withColumn("outside", F.col("group") != F.col("largest.group"))
+    split = placed.filter(~crowded).unionByName(split_places(stored(finer))).withColumn("outside", F.col("group") != F.col("largest.group"))
     sketched = split.join(one_of_each(sets).withColumnRenamed("signature", "node").hint("merge"), "node")
     n_blocks = F.ceil(F.when(F.col("outside"), F.col("n_members") - F.col("largest.n_group")).otherwise(F.col("largest.n_group")) / BLOCK_SETS)
     block = F.pmod(F.xxhash64("node"), n_blocks)
-    blocked = checkpointed(sketched.groupBy("key", "outside", block.alias("block")).agg(F.collect_list(F.struct("node", "group", "n", "parity")).alias("sets")))
+    blocked = stored(sketched.groupBy("key", "outside", block.alias("block")).agg(F.collect_list(F.struct("node", "group", "n", "parity")).alias("sets")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -378,13 +378,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Texts with fewer than five words are one shingle.  Null and blank texts have none and stand alone.
     """
-    sets = checkpointed(sized_sets(docs))
-    met = checkpointed(shared_places(meeting_places(docs)))
-    first = checkpointed(possible_pairs(sets, first_pairs(met)))
+    sets = stored(sized_sets(docs))
+    met = stored(shared_places(meeting_places(docs)))
+    first = stored(possible_pairs(sets, first_pairs(met)))
     groups = components(similar_pairs(packed_sets(docs, sets, first), first))
-    more = checkpointed(possible_pairs(sets, centre_pairs(met, groups)))
+    more = stored(possible_pairs(sets, centre_pairs(met, groups)))
     groups = joined_groups(groups, similar_pairs(packed_sets(docs, sets, more), more))
-    rest = checkpointed(pairs_between_groups(met, groups, sets))
+    rest = stored(pairs_between_groups(met, groups, sets))
     linked = joined_groups(groups, similar_pairs(packed_sets(docs, sets, rest), rest)).withColumnRenamed("node", "signature")
     grouped = sets.filter("n_shingles > 0").join(linked, "signature", "left").withColumn("component", F.coalesce("component", "signature"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

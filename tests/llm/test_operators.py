@@ -86,6 +86,16 @@ def test_components_of_long_chains_and_cycles(spark, monkeypatch, task_links):
     assert len(got) == 61 and {r["node"]: r["component"] for r in got} == want
 
 
+def test_size_estimates_stay_small_when_groups_are_joined_again(spark):
+    """Sizes that multiply from join to join become numbers too long for the driver."""
+    links = spark.createDataFrame([(1, 2), (2, 3), (8, 9)], "a long, b long")
+    groups = near_duplicates.components(links)
+    for _ in range(2):
+        groups = near_duplicates.joined_groups(groups, links)
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 64
+    assert {r["node"]: r["component"] for r in groups.collect()} == {1: 1, 2: 1, 3: 1, 8: 8, 9: 8}
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     got = by_id(quality.quality_report(docs))
     for i, text in enumerate(texts):
