@@ -260,35 +260,34 @@ def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node with a link; the component is its smallest node.
 
-    Each task first turns its links into stars around their smallest nodes, which leaves few rounds: one is enough
-    where all links of a component met.  A round gives every node the smallest label around it and then that label's
-    own label.
+    Each task first turns its links into stars around their smallest nodes.  Then, round by round, the smallest node
+    around a node is linked with the larger ones there, and the smaller nodes around a node with the smallest of them.
+    Both replace links by as many others, so a round never has more rows than the stars of the tasks.
     """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(node, centre), (centre, node) and (node, node) for all nodes in up to `TASK_LINKS` links."""
+        """(node, centre) for all nodes in up to `TASK_LINKS` links, centres included."""
         held, size = [], 0
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
                 held.append([batch.column(c).to_numpy() for c in ("a", "b")])
                 size += batch.num_rows
             if size and (batch is None or size >= TASK_LINKS):
-                node, centre = smallest_reached(*(np.concatenate(c) for c in zip(*held, strict=True)))
-                other = node != centre
-                ends = [(node, node), (node[other], centre[other]), (centre[other], node[other])]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*ends, strict=True)], ["a", "b"])
+                reached = smallest_reached(*(np.concatenate(c) for c in zip(*held, strict=True)))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in reached], ["a", "b"])
                 held, size = [], 0
 
-    both = stored(links.select("a", "b").distinct().mapInArrow(stars, "a long, b long"))
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
+    a, b, at, other, least = (F.col(c) for c in ("a", "b", "at", "other", "least"))
+    near = stored(links.select("a", "b").distinct().mapInArrow(stars, "a long, b long"))
     while True:
-        own = F.min(F.when(F.col("a") == F.col("b"), F.col("component")))
-        around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("via"), own.alias("old"))
-        further = labels.select(F.col("node").alias("via"), F.col("component").alias("next"))
-        moved = stored(around.join(further, "via").select(F.col("a").alias("node"), F.least("via", "next").alias("component"), "old"))
-        labels = moved.select("node", "component")
-        if moved.filter(F.col("component") != F.col("old")).isEmpty():
-            return labels
+        ends = near.select(F.inline(F.array(F.struct(a.alias("at"), b.alias("other")), F.struct(b.alias("at"), a.alias("other")))))
+        around = ends.withColumn("least", F.least(at, F.min("other").over(Window.partitionBy("at"))))
+        larger = around.filter(other >= at).select(other.alias("a"), least.alias("b"), (least != at).alias("moved"))
+        below = larger.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+        smaller = below.select(F.when(b == least, a).otherwise(b).alias("a"), least.alias("b"), (F.col("moved") | (b != least)).alias("moved"))
+        near = stored(smaller.groupBy("a", "b").agg(F.max("moved").alias("moved")))
+        if near.filter("moved").isEmpty():
+            return near.select(a.alias("node"), b.alias("component"))
 
 
 def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:

@@ -86,6 +86,27 @@ def test_components_of_long_chains_and_cycles(spark, monkeypatch, task_links):
     assert len(got) == 61 and {r["node"]: r["component"] for r in got} == want
 
 
+def test_grouping_makes_no_more_rows_than_link_ends(spark, monkeypatch):
+    """One large group whose links are dealt over many tasks."""
+    rng, rows, stored = random.Random(5), [], near_duplicates.stored
+
+    def counted(df):
+        table = stored(df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    links = [(rng.randrange(n), n) for n in range(1, 1000)]
+    monkeypatch.setattr(near_duplicates, "TASK_LINKS", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        got = near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r["node"], r["component"]) for r in got) == [(n, 0) for n in range(1000)]
+    assert max(rows) <= 2 * len(links)
+
+
 def test_size_estimates_stay_small_when_groups_are_joined_again(spark):
     """Sizes that multiply from join to join become numbers too long for the driver."""
     links = spark.createDataFrame([(1, 2), (2, 3), (8, 9)], "a long, b long")
