Compaction (request_table_compaction): shuffle whole rows once

Symptom: compaction wrote and read far more shuffle data than the tables hold, and its files were not sorted by second as documented.
Evidence: on 0.10 GB each table was shuffled by key and again by time range, and sampling the ranges read the first shuffle once more: 538 MB written, 808 MB read. The writer sorted by hour only, which undid the order of the seconds.
Fix: deal rows out by range of hour and key first, and resolve versions there; keys with about a thousandth of a table's rows or more are reduced before, so that their versions do not meet in one task. The same sort now serves resolution and files.
Effect: at 1 GB of input CPU 715 -> 690 s, shuffle 5.44 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.67 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 319 -> 243 MB; at 6 GB of input CPU 2509 -> 1807 s, shuffle 32.66 -> 16.20 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 16.02 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 671 -> 243 MB; with hot keys, at 1 GB of input CPU 712 -> 696 s, shuffle 5.36 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.64 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 319 -> 243 MB.

@@ -11,7 +11,7 @@ from hotelpulse.functions.time import elapsed_ms
 from hotelpulse.plans import sqltext as S
 from hotelpulse.session import run_concurrently, run_dir
 from hotelpulse.sources import files
-from hotelpulse.sources.tables import HOUR_COLUMN, REQUEST_TABLES, current_table, key_of, merged_table
+from hotelpulse.sources.tables import HOUR_COLUMN, REQUEST_TABLES, current_table, key_of, latest_rows_in_ranges, merged_table
 
 #: The stored request tables (supplier pre-book calls have no stored table).
 STORED_TABLES = [t for t in REQUEST_TABLES if t != "supplier_pre_book_request_second"]
@@ -45,10 +45,16 @@ def current_version(spark: SparkSession, table_root: str) -> str:
     return f"{table_root}/v={max(done):08d}"
 
 
+def latest_rows_by_hour(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest version of every key with its event hour, in the order in which they are written."""
+    hour = F.floor(F.col("query_second") / F.lit(3600)).cast("bigint")
+    return latest_rows_in_ranges(df.withColumn(HOUR_COLUMN, hour), [HOUR_COLUMN, *keys])
+
+
 def compact_table(spark: SparkSession, tables: str, table: str, out: str, deltas: str | None = None) -> str:
     """Rewrite one table as its current state, partitioned by event hour, as a new version.
 
-    Rows are range-partitioned on the event second: Spark samples the data to
+    Rows are range-partitioned on the key, event second first: Spark samples the data to
     cut equal-sized ranges, so a burst hour is split over several tasks while a
     quiet one shares a task, and every file holds a sorted run of seconds whose
     row-group statistics let slices skip the rest.  With ``deltas`` (the
@@ -56,14 +62,12 @@ def compact_table(spark: SparkSession, tables: str, table: str, out: str, deltas
     """
     root = f"{out}/{table}"
     target = f"{root}/v={next_version(spark, root):08d}"
-    rows = current_table(spark, tables, table) if deltas is None else merged_table(spark, tables, deltas, table)
-    rows = rows.withColumn(HOUR_COLUMN, F.floor(F.col("query_second") / F.lit(3600)).cast("bigint"))
-    (
-        rows.repartitionByRange("query_second", "query_uuid")
-        .sortWithinPartitions("query_second")
-        .write.partitionBy(HOUR_COLUMN)
-        .parquet(target)
-    )
+    if deltas is None:
+        rows = current_table(spark, tables, table, latest=latest_rows_by_hour)
+    else:
+        rows = merged_table(spark, tables, deltas, table, latest=latest_rows_by_hour)
+    # The hour comes first as the writer needs that order: it would sort again and lose the order of the seconds.
+    rows.sortWithinPartitions(HOUR_COLUMN, "query_second").write.partitionBy(HOUR_COLUMN).parquet(target)
     return target
 
 

@@ -9,7 +9,7 @@ highest ``ingest_seq``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,6 +124,33 @@ def latest_rows(df: DataFrame, keys: Iterable[str], order: str = "ingest_seq") -
     return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
+#: Rows that stand for a whole table when its crowded keys are looked for, and those of them that make a key crowded.
+SAMPLE_ROWS = 100_000
+CROWDED_ROWS = 100
+
+
+def crowded_keys(df: DataFrame, keys: list[str]) -> list[int]:
+    """Hashes of the keys with about a thousandth of all rows or more, so there are never many."""
+    fraction = min(1.0, SAMPLE_ROWS / max(df.count(), 1))
+    sample = df.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
+    return [row["key"] for row in sample.groupBy("key").count().where(F.col("count") >= CROWDED_ROWS).collect()]
+
+
+def latest_rows_in_ranges(df: DataFrame, keys: Iterable[str], order: str = "ingest_seq") -> DataFrame:
+    """:func:`latest_rows` with each partition holding one range of the keys, for writers of ordered files.
+
+    Whole rows are shuffled once: all versions of a key lie in one range, so they
+    are resolved where the range is written.  Keys with very many versions are
+    resolved before, since their versions would all meet in one task.
+    """
+    keys = list(keys)
+    crowded = crowded_keys(df, keys)
+    if crowded:
+        is_crowded = F.xxhash64(*keys).isin(crowded)
+        df = df.where(~is_crowded).unionByName(latest_rows(df.where(is_crowded), keys, order))
+    return latest_rows(df.repartitionByRange(*keys), keys, order)
+
+
 def second_slice(df: DataFrame, lo: int, hi: int, column: str = "query_second") -> DataFrame:
     """Keep rows whose event second lies in ``[lo, hi]`` (both ends included).
 
@@ -144,12 +171,14 @@ def current_table(
     window: tuple[int, int] | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    latest: Callable[..., DataFrame] = latest_rows,
 ) -> DataFrame:
     """Read a request table's current state, optionally sliced and pruned.
 
     Slicing happens before key resolution; this is exact because the event
     second is part of every key.  Pruning to ``columns`` before resolution is
     exact too, since the winning row is chosen by key and ``ingest_seq`` only.
+    ``latest`` resolves the keys.
     """
     df = read_table(spark, tables, name, fmt, **(options or {}))
     keys = key_of(name)
@@ -158,7 +187,7 @@ def current_table(
     if columns is not None:
         wanted = list(dict.fromkeys([*keys, *columns, "ingest_seq"]))
         df = df.select(*wanted)
-    return latest_rows(df.drop(HOUR_COLUMN), keys)
+    return latest(df.drop(HOUR_COLUMN), keys)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -166,14 +195,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merged_table(
-    spark: SparkSession, tables: str | None, deltas: str, name: str, window: tuple[int, int] | None = None
+    spark: SparkSession, tables: str | None, deltas: str, name: str, window: tuple[int, int] | None = None,
+    latest: Callable[..., DataFrame] = latest_rows,
 ) -> DataFrame:
     """A request table's current state: stored rows plus written delta batches, latest per key.
 
     Deltas live in ``<deltas>/<name>/batch=<id>/event_hour=<h>``; a ``window``
     of event seconds prunes them by hour and the stored rows by pushed
     filters.  A table with no stored rows is made of its deltas alone.
-    Returned columns are the stored table's.
+    Returned columns are the stored table's.  ``latest`` resolves the keys.
     """
     parts = []
     if path_exists(spark, f"{deltas}/{name}"):
@@ -191,4 +221,4 @@ def merged_table(
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)
-    return latest_rows(rows, key_of(name))
+    return latest(rows, key_of(name))

@@ -126,3 +126,43 @@ def test_scan_reads_other_formats(spark, sf01):
     parquet = tables.request_table_scan(spark, sf01, "cmi_batch_request_updated_second")
     assert_same_rows(rows_of_spark(orc.select("query_second", "query_uuid", "ingest_seq")),
                      rows_of_spark(parquet.select("query_second", "query_uuid", "ingest_seq")))
+
+
+def test_rows_in_ranges_are_the_latest_and_shuffled_once(spark):
+    from hotelpulse.sources.tables import latest_rows, latest_rows_in_ranges
+
+    key = ["query_second", "query_uuid"]
+    rows = [(second, uuid, seq) for seq, (second, uuid) in enumerate([(2, "b"), (1, "a"), (2, None), (None, "a"), (2, "b"), (2, None), (None, "a"), (None, None)])]
+    stored = spark.createDataFrame([*rows, rows[4]], "query_second long, query_uuid string, ingest_seq long")
+    got = latest_rows_in_ranges(stored, key)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(latest_rows(stored, key)))
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning" in plan
+    assert latest_rows_in_ranges(stored.limit(0), key).count() == 0
+
+
+def test_versions_of_a_crowded_key_are_dropped_before_they_meet(spark):
+    from pyspark.sql import functions as F
+
+    from hotelpulse.sources.tables import crowded_keys, latest_rows_in_ranges
+
+    key = ["query_second", "query_uuid"]
+    crowded = F.col("id") % 5 == 0
+    stored = spark.range(2000).select(
+        F.when(crowded, 7).otherwise(F.col("id")).alias("query_second"), F.when(crowded, "many").otherwise("one").alias("query_uuid"), F.col("id").alias("ingest_seq")
+    )
+    assert len(crowded_keys(stored, key)) == 1
+    got = latest_rows_in_ranges(stored, key)
+    assert "hashpartitioning" in got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == 1601 and got.where("query_uuid = 'many'").collect() == [(7, "many", 1995)]
+
+
+def test_compacted_files_are_sorted_by_second(spark, sf01):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    version = tables.compact_table(spark, sf01, "search_request_second", os.path.join(tempfile.mkdtemp(), "compacted"))
+    files = glob.glob(f"{version}/*/*.parquet")
+    seconds = [pq.ParquetFile(f).read(["query_second"])["query_second"].to_pylist() for f in files]
+    assert files and all(s == sorted(s) for s in seconds)
