Hard negatives (op12_hard_negatives): spend less Python time on each anchor

Symptom: the search for positives and negatives used most of its CPU time in Python workers.
Evidence: a profile of one bucket showed vectors turned into Python lists one by one, value ranges that took in over 95 % of the rows but were still counted row by row, and each list chosen from all rows.
Fix: read vectors from Arrow as whole arrays, score a bucket whole where each value range takes in more than half of it, and choose the lists only from rows that reach the lowest bound.
Effect: at 0.6 GB of input CPU 242 -> 183 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5430 -> 1133 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 247 -> 42 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 196 -> 174 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,8 @@ Both searches, for an anchor's positives and for its negatives, prune by coordin
 are dealt into buckets of similar length.  A bucket keeps a sorted list of values for each
 coordinate.  A score bound and the bucket's greatest length limit the angle between an anchor
 and a match, and so the values that a match can have in the anchor's largest coordinates.  Only
-rows in all of these value ranges are scored.
+rows in all of these value ranges are scored.  A bucket is scored whole where each range takes
+in most of it: picking rows would cost more than it saves.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ class Bucket:
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         self.length = float(np.sqrt((vectors * vectors).sum(1).max(initial=0)))
-        self.order = np.argsort(vectors, axis=0, kind="stable")
+        self.order = np.argsort(vectors, axis=0)
         self.values = np.take_along_axis(vectors, self.order, axis=0)
 
     def candidates(self, anchor: np.ndarray, bound: float) -> np.ndarray:
@@ -80,22 +82,31 @@ class Bucket:
         if cosine > 1 + 1e-9:
             return np.arange(0)
         reach = np.arccos(np.clip(cosine, -1, 1))
-        focus = np.argsort(-np.abs(anchor), kind="stable")[:FOCUS]
-        met = np.zeros(len(self.vectors), np.int8)
-        for f in focus:
+        ranges = []
+        for f in np.argsort(-np.abs(anchor), kind="stable")[:FOCUS]:
             angle = np.arccos(np.clip(anchor[f] / length, -1, 1))
             low = self.length * np.cos(min(np.pi, angle + reach)) - 1e-6 * self.length
             high = self.length * np.cos(max(0.0, angle - reach)) + 1e-6 * self.length
             start, end = np.searchsorted(self.values[:, f], low, "left"), np.searchsorted(self.values[:, f], high, "right")
-            met[self.order[start:end, f]] += 1
-        return np.flatnonzero(met == len(focus))
+            ranges.append((end - start, start, end, f, low, high))
+        size, start, end, f, *_ = min(ranges)
+        if 2 * size > len(self.vectors):
+            return np.arange(len(self.vectors))
+        rows = self.order[start:end, f]
+        for *_, f, low, high in ranges:
+            values = self.vectors[rows, f]
+            rows = rows[(values >= low) & (values <= high)]
+        return rows
 
 
 def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
     out = np.zeros((len(vectors), width))
-    for i, vector in enumerate(vectors.to_pylist()):
-        out[i, : len(vector)] = vector
+    start = 0
+    for chunk in vectors.chunks:
+        filled = np.arange(width) < pc.list_value_length(chunk).to_numpy(zero_copy_only=False)[:, None]
+        out[start : start + len(chunk)][filled] = chunk.flatten().to_numpy(zero_copy_only=False)
+        start += len(chunk)
     return out
 
 
@@ -115,28 +126,29 @@ def searched(rows: DataFrame, buckets: int, anchors: DataFrame, lists: Callable,
 
     def search(bucket_rows: pa.Table, anchor_rows: pa.Table) -> pa.Table:
         found: list[tuple] = []
-        width = max((len(v) for t in (bucket_rows, anchor_rows) for v in t.column("vector")), default=0)
+        width = max(pc.max(pc.list_value_length(t.column("vector"))).as_py() or 0 for t in (bucket_rows, anchor_rows))
         bucket = Bucket(matrix(bucket_rows.column("vector"), width))
         ids, labels = (bucket_rows.column(c).to_numpy() for c in ("vec_id", "label"))
         vectors = matrix(anchor_rows.column("vector"), width)
         for vector, anchor in zip(vectors, anchor_rows.drop_columns("vector").to_pylist(), strict=True):
             wanted, same_label = lists(anchor)
             allowed = ((labels == anchor["label"]) == same_label) & (ids != anchor["vec_id"])
-            scores = np.full(len(ids), -np.inf)
+            scores = np.full(len(ids), np.nan)  # rows without a score fit no list
 
             def best(checked: np.ndarray, low: float, high: float) -> np.ndarray:
-                fitting = checked[allowed[checked] & (scores[checked] >= low) & (scores[checked] <= high)]
-                return first_of(fitting, scores, ids, n)
+                return first_of(checked[(scores[checked] >= low) & (scores[checked] <= high)], scores, ids, n)
 
-            start = np.arange(min(FIRST_ROWS, len(ids)))
-            scores[start] = bucket.vectors[start] @ vector
+            scores[:FIRST_ROWS] = bucket.vectors[:FIRST_ROWS] @ vector
+            start = np.flatnonzero(allowed[:FIRST_ROWS])
             bounds = []
             for _, low, high in wanted:
                 top = best(start, low, high)
                 bounds.append(max(low, scores[top[-1]]) if len(top) == n else low)
-            checked = bucket.candidates(vector, min(bounds, default=np.inf))
-            scores[checked] = bucket.vectors[checked] @ vector
-            checked = np.union1d(start, checked)
+            bound = min(bounds, default=np.inf)
+            checked = bucket.candidates(vector, bound)
+            whole = len(checked) == len(ids)
+            scores[checked] = (bucket.vectors if whole else bucket.vectors[checked]) @ vector
+            checked = np.flatnonzero(allowed & (scores >= bound))
             for number, low, high in wanted:
                 found += [(anchor["vec_id"], number, int(ids[i]), int(scores[i])) for i in best(checked, low, high)]
         columns = list(zip(*found, strict=True)) or [()] * 4

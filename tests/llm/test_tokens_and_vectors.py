@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -145,3 +146,22 @@ def test_hard_negatives_equal_brute_force(spark, bucket_rows, monkeypatch):
 def test_no_vectors_give_no_negatives(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert hard_negatives.mined(hard_negatives.whole_vectors(table), F.lit(True)).count() == 0
+
+
+def test_a_bucket_picks_rows_only_where_its_value_ranges_leave_many_out():
+    vectors = np.floor(np.random.default_rng(7).normal(size=(400, 8)) * 256)
+    bucket = hard_negatives.Bucket(vectors)
+    for anchor in vectors[:40]:
+        scores = vectors @ anchor
+        for bound in (np.sort(scores)[-2], np.sort(scores)[-20], 0.0, -np.inf):
+            rows = bucket.candidates(anchor, bound)
+            assert len(set(rows)) == len(rows) and set(np.flatnonzero(scores >= bound)) <= set(rows)
+            assert len(rows) <= 200 or len(rows) == 400
+    assert any(len(bucket.candidates(anchor, anchor @ anchor)) < 200 for anchor in vectors)
+
+
+def test_vectors_of_any_length_fill_a_matrix():
+    lists = [[1.0, 2.0], [], [3.0], [4.0, 5.0, 6.0]]
+    column = pa.chunked_array([pa.array([[9.0], *lists[:2]])[1:], pa.array(lists[2:])])
+    assert hard_negatives.matrix(column, 3).tolist() == [[1, 2, 0], [0, 0, 0], [3, 0, 0], [4, 5, 6]]
+    assert hard_negatives.matrix(column[:0], 0).shape == (0, 0)
