Missing records (missing_records): read and resolve each table once

Symptom: the query shuffled about three times as much as its tables hold, and read most tables several times.
Evidence: the plan had 17 scans for six tables, each with its own shuffle to find the latest rows, then separate shuffles for expected and stored ids and for their join: 288 MB written, 312 MB read on 0.10 GB.
Fix: each table's latest rows are found once and give all their links, both to the ids they hold and to the ids they expect. Links are counted per hour, then those of one id meet in one window, which replaces the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 302 s, shuffle 3.12 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.29 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 1956 -> 1177 s, shuffle 18.99 -> 12.02 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.74 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 563 -> 322 s, shuffle 2.97 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.29 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 638 -> 453 MB.

@@ -89,45 +89,53 @@ def host_peak_load(spark: SparkSession, tables: str) -> DataFrame:
 def missing_records(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour, how many records that stored records point to were never stored.
 
-    Expectations are counted per hour and id before they meet the stored ids.
+    Each table is resolved once.  Its rows give links: a link names an id, the table that should hold a record with it,
+    and whether the row itself is a record with that id.  Links are counted per hour before all links of an id meet, so
+    an id that many rows point to has few rows there.
     """
-    none = F.lit(None).cast("string")
-
-    def expected(rows: DataFrame, name: str, table: str, uuid: str = "query_uuid", source: Column = none) -> DataFrame:
-        hour = F.floor(F.col("query_second") / 3600)
-        return rows.where(F.col(uuid) != "").select(
-            F.lit(name).alias("table_name"), F.lit(table).alias("expected_table"), hour.alias("hour"), F.col(uuid).alias("id"), source.alias("source")
-        )
-
     search, pre_book, book = FAMILY_TABLES.values()
     proxy, search_calls, book_calls = "query_proxy_request_second", "supplier_search_request_second", "supplier_book_request_second"
-    columns = {
-        search: ["response_info"], pre_book: ["search_query_uuid"], book: ["search_query_uuid", "pre_book_query_uuid"],
-        proxy: ["search_query_type"], search_calls: [], book_calls: [],
+    stored_tables = [search, pre_book, book, proxy, search_calls, book_calls]
+    number = {name: F.lit(i) for i, name in enumerate(stored_tables)}  # links hold numbers for names, as there are many links
+    none = F.lit(None).cast("string")
+
+    def link(expected: Column, uuid: str = "query_uuid", source: Column = none, stored: bool = False) -> Column:
+        return F.struct(F.col(uuid).alias("id"), source.alias("source"), expected.alias("expected"), F.lit(stored).alias("stored"))
+
+    def record(expected: Column, source: Column = none) -> Column:
+        return link(expected, source=source, stored=True)
+
+    proxied = F.coalesce(*[F.when(F.col("search_query_type") == kind, number[name]) for kind, name in PROXIED.items()])
+    suppliers = F.filter(F.array_distinct("response_info.suppliers_searched"), lambda name: name != "")
+    asked = F.transform(F.coalesce(suppliers, F.array().cast("array<string>")), lambda name: link(number[search_calls], source=name))
+    to_search, to_pre_book = link(number[search], "search_query_uuid"), link(number[pre_book], "pre_book_query_uuid")
+    links = {
+        search: (["response_info"], F.concat(F.array(record(number[proxy])), asked)),
+        pre_book: (["search_query_uuid"], F.array(record(number[proxy]), to_search)),
+        book: (["search_query_uuid", "pre_book_query_uuid"], F.array(record(number[proxy]), to_search, to_pre_book)),
+        proxy: (["search_query_type"], F.array(record(proxied))),
+        search_calls: ([], F.array(record(number[search], F.col("source")))),
+        book_calls: ([], F.array(record(number[book]))),
     }
-    rows = {name: current_table(spark, tables, name, wanted) for name, wanted in columns.items()}
-    asked = rows[search].select("query_second", "query_uuid", F.explode(F.array_distinct("response_info.suppliers_searched")).alias("name"))
-    wanted = [
-        *[expected(rows[name], name, proxy) for name in (search, pre_book, book)],
-        *[expected(rows[proxy].where(F.col("search_query_type") == kind), proxy, name) for kind, name in PROXIED.items()],
-        expected(rows[search_calls], search_calls, search),
-        expected(rows[book_calls], book_calls, book),
-        *[expected(rows[name], name, search, "search_query_uuid") for name in (pre_book, book)],
-        expected(rows[book], book, pre_book, "pre_book_query_uuid"),
-        expected(asked.where("name <> ''"), search, search_calls, source=F.col("name")),
-    ]
-    key = ["expected_table", "id", "source"]
-    counted = functools.reduce(DataFrame.unionByName, wanted).groupBy("table_name", "hour", *key).agg(F.count(F.lit(1)).alias("n"))
-    stored = [
-        rows[name].select(F.lit(name).alias("expected_table"), F.col("query_uuid").alias("id"), (F.col("source") if name == search_calls else none).alias("source"))
-        for name in (search, pre_book, book, proxy, search_calls)
+    hour = F.floor(F.col("query_second") / 3600).alias("hour")
+    linked = [
+        current_table(spark, tables, name, columns).select(number[name].alias("table"), hour, F.inline(found))
+        for name, (columns, found) in links.items()
     ]
-    met = functools.reduce(DataFrame.unionByName, stored).distinct().select(*[F.col(c).alias(f"met_{c}") for c in key])
-    same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"met_{c}")) for c in key])
-    totals = counted.join(met, same, "left").groupBy("table_name", "expected_table", F.timestamp_seconds(F.col("hour") * 3600).alias("hour")).agg(
-        F.sum("n").alias("expected_count"), F.sum(F.when(F.col("met_id").isNull(), F.col("n")).otherwise(0)).alias("missing_count")
+    key = ["table", "hour", "id", "source", "expected", "stored"]
+    counted = functools.reduce(DataFrame.unionByName, linked).where("id <> ''").groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    # Only a supplier search call is expected from a certain source.
+    wanted = F.struct(F.col("expected").alias("table"), F.when(F.col("expected") == number[search_calls], F.col("source")).alias("source"))
+    records = F.collect_set(F.when(F.col("stored"), F.struct("table", "source"))).over(Window.partitionBy("id"))
+    met = counted.withColumn("records", records).where(F.col("expected").isNotNull()).withColumn("met", F.array_contains("records", wanted))
+    totals = met.groupBy("table", "expected", "hour").agg(
+        F.sum("n").alias("expected_count"), F.sum(F.when(F.col("met"), 0).otherwise(F.col("n"))).alias("missing_count")
+    )
+    names = F.array(*[F.lit(name) for name in stored_tables])
+    return totals.select(
+        names[F.col("table")].alias("table_name"), names[F.col("expected")].alias("expected_table"), F.timestamp_seconds(F.col("hour") * 3600).alias("hour"),
+        "expected_count", "missing_count", (F.col("missing_count") / F.col("expected_count")).alias("missing_share"),
     )
-    return totals.withColumn("missing_share", F.col("missing_count") / F.col("expected_count"))
 
 
 def supplier_outages(spark: SparkSession, tables: str, min_calls: int = 3) -> DataFrame:

@@ -75,6 +75,28 @@ def test_missing_records_count_what_nobody_stored(spark, sf001):
     }
 
 
+def test_missing_records_read_each_table_once_and_take_repeated_and_empty_ids(spark, sf001):
+    unasked = search("s", HOUR, 1)
+    unasked["response_info"]["suppliers_searched"] = None
+    asked = [search("s", HOUR + second, 2 + second) for second in (1, 3600)]
+    for row in asked:
+        row["response_info"]["suppliers_searched"] = ["S"]
+    tables = write_tables(spark, sf001, {
+        "search_request_second": [unasked, *asked, search(None, HOUR, 1)], "pre_book_request_second": [], "book_request_second": [],
+        "supplier_search_request_second": [call("s", HOUR, 1, None), call("s", HOUR, 2, "T"), call(None, HOUR, 3, "S"), {**call("s", LO, 4, "T"), "query_second": None}],
+        "supplier_book_request_second": [], "query_proxy_request_second": [{**proxy("s", HOUR + 7200, 1), "search_query_type": 5}],
+    })
+    missing = watch.missing_records(spark, tables)
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 6
+    first = dt.datetime.fromtimestamp(HOUR, dt.timezone.utc).replace(tzinfo=None)
+    second, searches, calls = first + dt.timedelta(hours=1), "search_request_second", "supplier_search_request_second"
+    assert {tuple(r)[:5] for r in missing.collect()} == {
+        (searches, "query_proxy_request_second", first, 2, 0), (searches, "query_proxy_request_second", second, 1, 0),
+        (searches, calls, first, 1, 1), (searches, calls, second, 1, 1), (calls, searches, first, 2, 0), (calls, searches, None, 1, 0),
+    }
+
+
 def test_outages_run_over_quiet_stretches_and_end_with_one_success(spark, sf001):
     calls = [
         call("a", LO, 1), call("b", LO + 1, 2, success=None), call("c", LO + 900, 3, timeout=1), call("c", LO + 901, 4, success="no"),
